@@ -95,3 +95,24 @@ def catalogue_dims(paths: DataFrame) -> list[str]:
 def catalogue_kinds(paths: DataFrame) -> list[str]:
     """Lesson types that have a path catalogue (a handful of values)."""
     return sorted(r.lesson_type for r in paths.select("lesson_type").distinct().collect())
+
+
+# Reference SQL (DuckDB).  Catalogue rows with their canonical id, whether the
+# path is the first of its dims, and the canonical id of the parent path.
+LINKED_PATHS_SQL = """
+SELECT p.path_id, p.lesson_type, p.lvl, p.dims,
+       (SELECT min(q.path_id) FROM attribution_paths q
+         WHERE q.lesson_type = p.lesson_type AND q.dims = p.dims) AS first_path_id,
+       CASE WHEN p.lvl = 1 THEN 0 ELSE
+         (SELECT min(q.path_id) FROM attribution_paths q
+           WHERE q.lesson_type = p.lesson_type AND q.dims = p.dims[1:len(p.dims) - 1]) END AS parent_path_id
+FROM attribution_paths p
+"""
+
+PATH_CATALOGUE_CHECK_SQL = f"""
+SELECT l.path_id, l.lesson_type,
+       (l.lvl = 1 OR l.parent_path_id IS NOT NULL) AS has_parent,
+       (l.lvl = len(l.dims)) AS lvl_ok,
+       l.first_path_id
+FROM ({LINKED_PATHS_SQL}) l
+"""

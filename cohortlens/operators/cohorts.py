@@ -261,3 +261,146 @@ def approx_money_quantiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("transfer_money", 0.5, accuracy).alias("p50"),
         F.percentile_approx("transfer_money", 0.9, accuracy).alias("p90"),
     )
+
+
+# Reference SQL (DuckDB) over the newest snapshot.
+_NEWEST = "(SELECT * FROM camp_enrolments WHERE ftime = (SELECT max(ftime) FROM camp_enrolments))"
+_DETAIL = "(CASE WHEN json_valid(learning_detail) THEN learning_detail END)"
+_COMPLETED = f"""(coalesce(TRY_CAST(json_extract_string({_DETAIL}, '$.lessons') AS BIGINT) > 0
+  AND TRY_CAST(json_extract_string({_DETAIL}, '$.attended') AS BIGINT)
+      >= TRY_CAST(json_extract_string({_DETAIL}, '$.lessons') AS BIGINT), false))"""
+_READABLE = f"""(coalesce(json_type({_DETAIL}) = 'OBJECT'
+  AND json_type({_DETAIL}, '$.attended') IN ('UBIGINT', 'BIGINT')
+  AND json_type({_DETAIL}, '$.lessons') IN ('UBIGINT', 'BIGINT'), false))"""
+
+COHORT_TOTALS_SQL = f"""
+SELECT school_subject, lesson_type, start_dayno, count(*) AS users,
+       sum(coalesce(is_transfer, 0)) AS transfers,
+       CAST(sum(coalesce(is_transfer, 0)) AS DOUBLE) / count(*) AS rate
+FROM {_NEWEST} GROUP BY ALL
+"""
+
+COHORT_REVENUE_SQL = f"""
+SELECT school_subject, lesson_type, start_dayno, count(*) AS users,
+       coalesce(sum(transfer_money), 0.0) AS revenue,
+       coalesce(sum(transfer_money), 0.0) / count(*) AS revenue_per_user
+FROM {_NEWEST} GROUP BY ALL
+"""
+
+COMPLETION_COUNTS_SQL = f"""
+SELECT school_subject, lesson_type, start_dayno, count(*) AS users,
+       sum(coalesce(is_transfer, 0)) AS transfers,
+       sum(CASE WHEN {_READABLE} AND {_COMPLETED} THEN 1 ELSE 0 END) AS completed,
+       sum(CASE WHEN {_READABLE} THEN 0 ELSE 1 END) AS unreadable
+FROM {_NEWEST} GROUP BY ALL
+"""
+
+COHORT_RATE_SERIES_SQL = """
+SELECT ftime, school_subject, lesson_type, start_dayno,
+       CAST(floor(date_diff('day', strptime(start_dayno, '%Y%m%d'), strptime(ftime, '%Y%m%d')) / 7) AS INTEGER)
+         AS weeks_since_start,
+       count(*) AS users, sum(coalesce(is_transfer, 0)) AS transfers,
+       CAST(sum(coalesce(is_transfer, 0)) AS DOUBLE) / count(*) AS rate
+FROM camp_enrolments GROUP BY ALL
+"""
+
+WEEKS_LEVEL_TOTALS_SQL = f"""
+SELECT school_subject, lesson_type, start_dayno,
+       CASE lesson_level WHEN 's110' THEN 's1' WHEN 's210' THEN 's2' ELSE lesson_level END AS lesson_level,
+       CASE WHEN lesson_level IN ('s110', 's210') THEN 2 WHEN lesson_type = 'train' THEN 1 ELSE 3 END AS lesson_weeks,
+       count(*) AS users, sum(coalesce(is_transfer, 0)) AS transfers
+FROM {_NEWEST} GROUP BY ALL
+"""
+
+DEPART_ROLLUP_SQL = rf"""
+WITH cur AS (
+  SELECT school_subject, lesson_type,
+         CASE WHEN father_depart_id = '\N' THEN '-1' ELSE father_depart_id END AS father_depart_id,
+         CASE WHEN depart_id = '\N' THEN '-1' ELSE depart_id END AS depart_id,
+         coalesce(is_transfer, 0) AS conv
+  FROM {_NEWEST} e
+  WHERE start_dayno = (SELECT max(start_dayno) FROM {_NEWEST} x
+                        WHERE x.school_subject = e.school_subject AND x.lesson_type = e.lesson_type))
+SELECT school_subject, lesson_type, father_depart_id, depart_id, false AS is_group_total,
+       count(*) AS users, sum(conv) AS transfers, CAST(sum(conv) AS DOUBLE) / count(*) AS rate
+FROM cur GROUP BY school_subject, lesson_type, father_depart_id, depart_id
+UNION ALL
+SELECT school_subject, lesson_type, father_depart_id, NULL, true,
+       count(*), sum(conv), CAST(sum(conv) AS DOUBLE) / count(*)
+FROM cur GROUP BY school_subject, lesson_type, father_depart_id
+"""
+
+CAMP_FUNNEL_SQL = f"""
+SELECT camp_id, count(*) AS users,
+       sum(CASE WHEN add_friend = 1 THEN 1 ELSE 0 END) AS friends,
+       sum(CASE WHEN add_group = 1 THEN 1 ELSE 0 END) AS groups,
+       sum(CASE WHEN {_READABLE} AND {_COMPLETED} THEN 1 ELSE 0 END) AS completed,
+       sum(CASE WHEN is_transfer = 1 THEN 1 ELSE 0 END) AS transfers
+FROM {_NEWEST} GROUP BY ALL
+"""
+
+TEACHER_CONVERSION_SQL = f"""
+SELECT e.teacher_id, e.school_subject, e.lesson_type, e.start_dayno, any_value(r.teacher_name) AS teacher_name,
+       count(*) AS users, sum(coalesce(e.is_transfer, 0)) AS transfers,
+       CAST(sum(coalesce(e.is_transfer, 0)) AS DOUBLE) / count(*) AS rate
+FROM {_NEWEST} e LEFT JOIN teacher_roster r ON r.teacher_id = e.teacher_id
+WHERE e.teacher_id IS NOT NULL GROUP BY e.teacher_id, e.school_subject, e.lesson_type, e.start_dayno
+"""
+
+ROSTER_DRIFT_SQL = f"""
+SELECT e.teacher_id, count(*) AS rows,
+       sum(CASE WHEN r.teacher_id IS NULL THEN 1 ELSE 0 END) AS missing,
+       sum(CASE WHEN r.teacher_id IS NOT NULL AND (
+             e.person_id IS DISTINCT FROM r.person_id OR e.teacher_name IS DISTINCT FROM r.teacher_name
+             OR e.teacher_location IS DISTINCT FROM r.teacher_location
+             OR e.teacher_priority IS DISTINCT FROM r.teacher_priority
+             OR e.father_depart_id IS DISTINCT FROM r.father_depart_id
+             OR e.depart_id IS DISTINCT FROM r.depart_id) THEN 1 ELSE 0 END) AS mismatched
+FROM {_NEWEST} e LEFT JOIN teacher_roster r ON r.teacher_id = e.teacher_id
+WHERE e.teacher_id IS NOT NULL GROUP BY e.teacher_id
+"""
+
+LABEL_COVERAGE_SQL = f"""
+WITH used AS (
+  SELECT 'channel_level_1' AS domain, channel_level_1 AS code FROM {_NEWEST}
+  UNION ALL SELECT 'channel_level_2', channel_level_2 FROM {_NEWEST}
+  UNION ALL SELECT 'teacher_location', teacher_location FROM {_NEWEST})
+SELECT u.domain, u.code, count(*) AS rows,
+       EXISTS (SELECT 1 FROM dim_labels l WHERE l.domain = u.domain AND l.code = u.code) AS has_label
+FROM used u WHERE u.code IS NOT NULL GROUP BY u.domain, u.code
+"""
+
+MEMBER_REPEAT_ENROLMENT_SQL = f"""
+SELECT member_id, count(DISTINCT camp_id) AS camps,
+       count(DISTINCT CASE WHEN is_transfer = 1 THEN camp_id END) AS converted_camps,
+       count(DISTINCT school_subject) AS subjects
+FROM {_NEWEST} GROUP BY member_id HAVING count(DISTINCT camp_id) >= 2
+"""
+
+CHANNEL_MIX_SHIFT_SQL = """
+WITH rows AS (SELECT * FROM camp_enrolments WHERE ftime = (SELECT max(ftime) FROM camp_enrolments)),
+c AS (
+  SELECT school_subject, lesson_type, start_dayno,
+         dense_rank() OVER (PARTITION BY school_subject, lesson_type ORDER BY start_dayno) AS ord,
+         count(*) OVER (PARTITION BY school_subject, lesson_type) AS k
+  FROM (SELECT DISTINCT school_subject, lesson_type, start_dayno FROM rows WHERE lesson_type IN ('exp', 'train'))),
+p AS (
+  SELECT school_subject, lesson_type, start_dayno, CASE WHEN ord = k THEN 'cur' ELSE 'hist' END AS period
+  FROM c WHERE k >= 5 AND ord >= k - 4),
+t AS (SELECT r.*, p.period FROM rows r JOIN p USING (school_subject, lesson_type, start_dayno)),
+tot AS (SELECT school_subject, lesson_type,
+               sum(CASE WHEN period = 'cur' THEN 1 ELSE 0 END) AS cur_total,
+               sum(CASE WHEN period = 'hist' THEN 1 ELSE 0 END) AS hist_total
+        FROM t GROUP BY ALL),
+v AS (SELECT school_subject, lesson_type, channel_level_1,
+             sum(CASE WHEN period = 'cur' THEN 1 ELSE 0 END) AS cr,
+             sum(CASE WHEN period = 'cur' THEN coalesce(is_transfer, 0) ELSE 0 END) AS cc,
+             sum(CASE WHEN period = 'hist' THEN 1 ELSE 0 END) AS hr,
+             sum(CASE WHEN period = 'hist' THEN coalesce(is_transfer, 0) ELSE 0 END) AS hc
+      FROM t WHERE channel_level_1 IS NOT NULL GROUP BY ALL)
+SELECT v.school_subject, v.lesson_type, v.channel_level_1,
+       CAST(cr AS DOUBLE) / cur_total AS cur_share, CAST(hr AS DOUBLE) / hist_total AS hist_share,
+       CASE WHEN cr > 0 THEN CAST(cc AS DOUBLE) / cr END AS cur_rate,
+       CASE WHEN hr > 0 THEN CAST(hc AS DOUBLE) / hr END AS hist_rate
+FROM v JOIN tot USING (school_subject, lesson_type)
+"""

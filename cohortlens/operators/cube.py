@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.metrics import path_parent
-from cohortlens.operators.catalogue import ROOT_PATH_ID, catalogue_dims
+from cohortlens.operators.catalogue import LINKED_PATHS_SQL, ROOT_PATH_ID, catalogue_dims
+from cohortlens.operators.prepare import PREPARED_ROWS_SQL
 from cohortlens.sources.tables import COHORT, SEGMENT
 from cohortlens.stages import broadcast_if_small
 
@@ -156,3 +157,82 @@ def parent_child_pairs(cells: DataFrame) -> DataFrame:
         .select(*SEGMENT, "path_id", path_parent(F.col("key")).alias("parent_key"), "key")
         .distinct()
     )
+
+
+# Reference SQL (DuckDB).  CTEs shared by the cube, history and evaluation
+# statements: cleaned rows, linked paths, keyed rows, cells, cohort totals
+# and cells with their parent counts (root cells included, their own parent).
+def _key_case(var: str, dims=("buy_camp_money", "channel_level_1", "channel_level_2", "channel_level_3",
+                              "channel_level_4", "teacher_priority", "teacher_location",
+                              "father_depart_id", "depart_id")) -> str:
+    whens = " ".join(f"WHEN '{d}' THEN r.{d}" for d in dims)
+    return f"CASE {var} {whens} END"
+
+
+def _cube_ctes() -> str:
+    return f"""
+prepared AS ({PREPARED_ROWS_SQL}),
+paths AS ({LINKED_PATHS_SQL}),
+keyed AS (
+  SELECT r.school_subject, r.lesson_type, r.start_dayno, r.is_transfer, c.path_id, c.lvl,
+         c.parent_path_id, list_transform(c.dims, lambda d: {_key_case('d')}) AS key
+  FROM prepared r JOIN paths c ON c.lesson_type = r.lesson_type),
+cells AS (
+  SELECT school_subject, lesson_type, start_dayno, path_id, lvl, parent_path_id, key,
+         count(*) AS n, sum(is_transfer) AS t
+  FROM keyed WHERE len(list_filter(key, lambda x: x IS NULL)) = 0
+  GROUP BY ALL),
+roots AS (
+  SELECT school_subject, lesson_type, start_dayno, count(*) AS n, sum(is_transfer) AS t
+  FROM prepared WHERE lesson_type IN (SELECT lesson_type FROM attribution_paths)
+  GROUP BY ALL),
+shares AS (
+  SELECT c.school_subject, c.lesson_type, c.start_dayno, c.path_id, c.lvl, c.parent_path_id, c.key,
+         c.key[1:len(c.key) - 1] AS pkey, c.n, c.t,
+         coalesce(p.n, r.n) AS parent_n, coalesce(p.t, r.t) AS parent_t
+  FROM cells c
+  LEFT JOIN cells p ON p.school_subject = c.school_subject AND p.lesson_type = c.lesson_type
+        AND p.start_dayno = c.start_dayno AND p.path_id = c.parent_path_id AND p.key = c.key[1:len(c.key) - 1]
+  LEFT JOIN roots r ON c.lvl = 1 AND r.school_subject = c.school_subject
+        AND r.lesson_type = c.lesson_type AND r.start_dayno = c.start_dayno),
+all_shares AS (
+  SELECT school_subject, lesson_type, start_dayno, path_id, lvl, parent_path_id, key, pkey, n, t, parent_n, parent_t
+  FROM shares
+  UNION ALL
+  SELECT school_subject, lesson_type, start_dayno, 0, 0, NULL, []::VARCHAR[], []::VARCHAR[], n, t, n, t
+  FROM roots)"""
+
+
+CUBE_CTES_SQL = _cube_ctes()
+
+PATH_CUBE_SQL = f"""
+WITH {CUBE_CTES_SQL}
+SELECT school_subject, lesson_type, start_dayno, path_id, lvl, key, n, t FROM cells
+"""
+
+CELL_SHARES_SQL = f"""
+WITH {CUBE_CTES_SQL}
+SELECT school_subject, lesson_type, start_dayno, path_id, key, n, t, parent_n, parent_t,
+       n / greatest(parent_n, 1) AS n_share, t / greatest(parent_t, 1) AS t_share
+FROM shares
+"""
+
+PARENT_CHILD_PAIRS_SQL = f"""
+WITH {CUBE_CTES_SQL}
+SELECT DISTINCT school_subject, lesson_type, path_id, key[1:len(key) - 1] AS parent_key, key FROM cells
+"""
+
+CUBE_NULL_KEYS_SQL = f"""
+WITH {CUBE_CTES_SQL}
+SELECT school_subject, lesson_type, start_dayno, path_id, count(*) AS rows_total,
+       sum(CASE WHEN len(list_filter(key, lambda x: x IS NULL)) > 0 THEN 1 ELSE 0 END) AS rows_dropped
+FROM keyed GROUP BY ALL
+"""
+
+COHORT_ORDER_SQL = """
+SELECT school_subject, lesson_type, start_dayno,
+       CAST(dense_rank() OVER (PARTITION BY school_subject, lesson_type ORDER BY start_dayno) AS INTEGER) AS cohort_ord,
+       CAST(count(*) OVER (PARTITION BY school_subject, lesson_type) AS INTEGER) AS n_cohorts
+FROM (SELECT DISTINCT school_subject, lesson_type, start_dayno FROM camp_enrolments
+      WHERE ftime = (SELECT max(ftime) FROM camp_enrolments))
+"""

@@ -31,6 +31,7 @@ from cohortlens.functions.metrics import (
     trunc4,
 )
 from cohortlens.operators.catalogue import ROOT_PATH_ID
+from cohortlens.operators.history import HISTORY_CTES_SQL
 from cohortlens.sources.tables import SEGMENT
 from cohortlens.stages import broadcast_if_small
 
@@ -179,3 +180,90 @@ def ratio_attribution(current: DataFrame) -> DataFrame:
         f2.alias("hist_users"),
         contribution.alias("contribution"),
     )
+
+
+# Reference SQL (DuckDB).  Fallback rates, per-child terms, split sums and
+# contributions, built on the history CTEs.
+def _js_sql(p: str, q: str) -> str:
+    pp = f"(CASE WHEN ({p}) = 0 THEN 0.000001 ELSE ({p}) END)"
+    qq = f"(CASE WHEN ({q}) = 0 THEN 0.000001 ELSE ({q}) END)"
+    return f"50 * ({pp} * log10(2 * {pp} / ({pp} + {qq})) + {qq} * log10(2 * {qq} / ({pp} + {qq})))"
+
+
+def _evaluation_ctes(root_rate: str = "0.0") -> str:
+    hpn = "(CASE WHEN c.hpn > 0 THEN c.hpn ELSE 1 END)"
+    hpt = "(CASE WHEN c.hpt > 0 THEN c.hpt ELSE 1 END)"
+    return f"""{HISTORY_CTES_SQL},
+fb AS (
+  SELECT c.*, c.pkey AS parent_key,
+         CASE WHEN c.hn >= 30 THEN CAST(c.ht AS DOUBLE) / c.hn
+              WHEN c.lvl = 1 THEN {root_rate}
+              ELSE coalesce(CAST(ph.ht AS DOUBLE) / ph.hn, 0.0) END AS f_rate,
+         c.hn < 30 AS used_parent,
+         c.n_share AS c0, CAST(c.t AS DOUBLE) / c.n AS t0, c.hn / {hpn} AS c1,
+         {_js_sql('c.n_share', f'c.hn / ({hpn} + 0.000001)')} AS js_u,
+         {_js_sql('c.t_share', f'c.ht / ({hpt} + 0.000001)')} AS js_t
+  FROM cvh c
+  LEFT JOIN hist ph ON ph.school_subject = c.school_subject AND ph.lesson_type = c.lesson_type
+   AND ph.n_hist = c.n_hist AND ph.path_id = c.parent_path_id AND ph.key = c.pkey
+  WHERE c.path_id <> 0),
+sums AS (
+  SELECT fb.*,
+         round(sum(c0 * t0) OVER g, 9) AS actual,
+         round(sum(c0 * f_rate) OVER g, 9) AS expected,
+         round(CASE WHEN sum(c1 * f_rate) OVER g = 0 THEN max_by(f_rate, key) OVER g
+                    ELSE sum(c1 * f_rate) OVER g END, 9) AS forecast,
+         sum(js_u) OVER g AS js_u_sum, sum(js_t) OVER g AS js_t_sum
+  FROM fb
+  WINDOW g AS (PARTITION BY school_subject, lesson_type, n_hist, path_id, parent_key)),
+contrib AS (
+  SELECT sums.*,
+         f_rate * (c0 - c1) / (expected - forecast + 0.000001) AS mix_raw,
+         (t0 - f_rate) * c0 / (actual - expected + 0.000001) AS rate_raw
+  FROM sums)"""
+
+
+EVALUATION_CTES_SQL = _evaluation_ctes()
+
+SUPPORT_FALLBACK_SQL = f"""
+WITH {EVALUATION_CTES_SQL}
+SELECT school_subject, lesson_type, n_hist, path_id, key, hn, f_rate, used_parent FROM fb
+"""
+
+ROOT_FALLBACK_OVERALL_SQL = f"""
+WITH {_evaluation_ctes("coalesce(CAST(ph.ht AS DOUBLE) / ph.hn, 0.0)")}
+SELECT school_subject, lesson_type, n_hist, path_id, key, hn, f_rate, used_parent FROM fb
+"""
+
+RATE_TRIPLET_SQL = f"""
+WITH {EVALUATION_CTES_SQL}
+SELECT DISTINCT school_subject, lesson_type, n_hist, path_id, parent_key, actual, expected, forecast FROM sums
+"""
+
+JS_TERM_SQL = f"""
+WITH {EVALUATION_CTES_SQL}
+SELECT school_subject, lesson_type, n_hist, path_id, key, js_u, js_t FROM fb
+"""
+
+JS_SURPRISE_SQL = f"""
+WITH {EVALUATION_CTES_SQL}
+SELECT school_subject, lesson_type, n_hist, path_id, parent_key, sum(js_u) AS js_u, sum(js_t) AS js_t,
+       sum(js_u) + sum(js_t) AS js_all
+FROM fb GROUP BY ALL
+"""
+
+JS_GATE_SQL = f"""
+SELECT school_subject, lesson_type, n_hist, path_id, parent_key, js_all
+FROM ({JS_SURPRISE_SQL}) WHERE round(js_all, 9) > 0.4295
+"""
+
+CONTRIBUTIONS_SQL = f"""
+WITH {EVALUATION_CTES_SQL}
+SELECT school_subject, lesson_type, n_hist, path_id, key,
+       trunc(mix_raw * 10000) / 10000 AS mix, trunc(rate_raw * 10000) / 10000 AS rate,
+       trunc(c0 * 10000) / 100 AS cur_share, trunc(c1 * 10000) / 100 AS hist_share,
+       trunc(f_rate * (c0 - c1) * 10000) / 100 AS mix_pp, trunc(mix_raw * 10000) / 100 AS mix_pct,
+       trunc(t0 * 10000) / 100 AS cur_rate, trunc(f_rate * 10000) / 100 AS hist_rate,
+       trunc((t0 - f_rate) * c0 * 10000) / 100 AS rate_pp, trunc(rate_raw * 10000) / 100 AS rate_pct
+FROM contrib
+"""

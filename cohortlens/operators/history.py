@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.metrics import change_rate, direction, pct2, safe_div
 from cohortlens.operators.catalogue import ROOT_PATH_ID
+from cohortlens.operators.cube import CUBE_CTES_SQL
 from cohortlens.sources.tables import COHORT, SEGMENT
 from cohortlens.stages import broadcast_if_small
 
@@ -165,3 +166,108 @@ def new_and_vanished_values(shares: DataFrame, membership: DataFrame) -> DataFra
         F.when(F.col("hn").isNull(), F.lit("new")).otherwise(F.lit("vanished")).alias("status"),
         F.coalesce(F.col("cur_n"), F.col("hn")).alias("n"),
     )
+
+
+# Reference SQL (DuckDB).  Cohort numbering and end-mode windows of the
+# newest snapshot for the lesson types with a catalogue, then history sums
+# and the newest cohort beside them.
+def _numbering_sql(rows: str) -> str:
+    return f"""
+SELECT school_subject, lesson_type, start_dayno,
+       dense_rank() OVER (PARTITION BY school_subject, lesson_type ORDER BY start_dayno) AS ord,
+       count(*) OVER (PARTITION BY school_subject, lesson_type) AS k,
+       max(start_dayno) OVER (PARTITION BY school_subject, lesson_type) AS current_dayno
+FROM (SELECT DISTINCT school_subject, lesson_type, start_dayno FROM {rows})"""
+
+
+def _windows_sql(numbering: str) -> str:
+    return f"""
+SELECT c.school_subject, c.lesson_type, CAST(w.n_hist AS INTEGER) AS n_hist, c.current_dayno, c.start_dayno
+FROM ({numbering}) c JOIN range(1, 9) w(n_hist)
+  ON w.n_hist <= least(c.k - 1, 8) AND c.ord BETWEEN c.k - w.n_hist AND c.k - 1"""
+
+
+NEWEST_ROWS_SQL = """(SELECT * FROM camp_enrolments WHERE ftime = (SELECT max(ftime) FROM camp_enrolments)
+   AND lesson_type IN ('exp', 'train'))"""
+
+HISTORY_WINDOWS_SQL = _windows_sql(_numbering_sql(NEWEST_ROWS_SQL))
+
+HISTORY_START_MODE_SQL = f"""
+WITH c AS ({_numbering_sql(NEWEST_ROWS_SQL)}),
+s AS (SELECT school_subject, lesson_type, ord AS s FROM c WHERE start_dayno = '20260302')
+SELECT c.school_subject, c.lesson_type, CAST(w.n_hist AS INTEGER) AS n_hist, c.start_dayno
+FROM c JOIN s USING (school_subject, lesson_type) JOIN range(1, 9) w(n_hist)
+  ON w.n_hist <= least(c.k - 1, 8) AND c.ord BETWEEN s.s AND s.s + w.n_hist - 1
+"""
+
+HEADLINE_SQL = f"""
+WITH rows AS {NEWEST_ROWS_SQL},
+w AS ({HISTORY_WINDOWS_SQL}),
+tot AS (SELECT school_subject, lesson_type, start_dayno, count(*) AS n,
+               sum(coalesce(is_transfer, 0)) AS t FROM rows GROUP BY ALL),
+h AS (SELECT w.school_subject, w.lesson_type, w.n_hist, w.current_dayno, sum(tot.n) AS hn, sum(tot.t) AS ht
+      FROM w JOIN tot USING (school_subject, lesson_type, start_dayno) GROUP BY ALL),
+r AS (SELECT h.school_subject, h.lesson_type, h.n_hist, h.current_dayno,
+             CAST(cur.t AS DOUBLE) / cur.n AS a_rate, CAST(h.ht AS DOUBLE) / h.hn AS f_rate
+      FROM h JOIN tot cur ON cur.school_subject = h.school_subject AND cur.lesson_type = h.lesson_type
+       AND cur.start_dayno = h.current_dayno)
+SELECT *, a_rate / (f_rate + 0.000001) - 1 AS change_rate,
+       CASE WHEN a_rate / (f_rate + 0.000001) - 1 > 0.000001 THEN 'up'
+            WHEN a_rate / (f_rate + 0.000001) - 1 < -0.000001 THEN 'down' ELSE 'flat' END AS direction
+FROM r
+"""
+
+CHANGE_TRIGGER_SQL = f"""
+SELECT school_subject, lesson_type, a_rate, f_rate, change_rate, direction
+FROM ({HEADLINE_SQL}) WHERE n_hist = 4 AND abs(change_rate) >= 0.1
+"""
+
+
+def _history_ctes() -> str:
+    return f"""{CUBE_CTES_SQL},
+wins AS ({_windows_sql(_numbering_sql('roots'))}),
+hist AS (
+  SELECT s.school_subject, s.lesson_type, w.n_hist, s.path_id, s.key,
+         sum(s.n) AS hn, sum(s.t) AS ht, sum(s.parent_n) AS hpn, sum(s.parent_t) AS hpt
+  FROM all_shares s JOIN wins w ON w.school_subject = s.school_subject
+   AND w.lesson_type = s.lesson_type AND w.start_dayno = s.start_dayno
+  GROUP BY ALL),
+cvh AS (
+  SELECT s.*, w.n_hist, coalesce(h.hn, 0) AS hn, coalesce(h.ht, 0) AS ht,
+         coalesce(h.hpn, 0) AS hpn, coalesce(h.hpt, 0) AS hpt,
+         s.n / greatest(s.parent_n, 1) AS n_share, s.t / greatest(s.parent_t, 1) AS t_share
+  FROM all_shares s
+  JOIN (SELECT DISTINCT school_subject, lesson_type, n_hist, current_dayno FROM wins) w
+    ON w.school_subject = s.school_subject AND w.lesson_type = s.lesson_type AND w.current_dayno = s.start_dayno
+  LEFT JOIN hist h ON h.school_subject = s.school_subject AND h.lesson_type = s.lesson_type
+   AND h.n_hist = w.n_hist AND h.path_id = s.path_id AND h.key = s.key)"""
+
+
+HISTORY_CTES_SQL = _history_ctes()
+
+HISTORY_ROLLUP_SQL = f"""
+WITH {HISTORY_CTES_SQL}
+SELECT school_subject, lesson_type, n_hist, path_id, key, hn, ht, hpn, hpt FROM hist
+"""
+
+CURRENT_VS_HISTORY_SQL = f"""
+WITH {HISTORY_CTES_SQL}
+SELECT school_subject, lesson_type, n_hist, path_id, key, n, t, n_share, t_share, hn, ht, hpn, hpt
+FROM cvh WHERE path_id <> 0
+"""
+
+NEW_AND_VANISHED_VALUES_SQL = f"""
+WITH {HISTORY_CTES_SQL},
+cur AS (SELECT school_subject, lesson_type, n_hist, path_id, key, n FROM cvh WHERE path_id <> 0),
+old AS (SELECT school_subject, lesson_type, n_hist, path_id, key, hn FROM hist WHERE path_id <> 0)
+SELECT coalesce(cur.school_subject, old.school_subject) AS school_subject,
+       coalesce(cur.lesson_type, old.lesson_type) AS lesson_type,
+       coalesce(cur.n_hist, old.n_hist) AS n_hist,
+       coalesce(cur.path_id, old.path_id) AS path_id,
+       coalesce(cur.key, old.key) AS key,
+       CASE WHEN old.hn IS NULL THEN 'new' ELSE 'vanished' END AS status,
+       coalesce(cur.n, old.hn) AS n
+FROM cur FULL JOIN old ON cur.school_subject = old.school_subject AND cur.lesson_type = old.lesson_type
+ AND cur.n_hist = old.n_hist AND cur.path_id = old.path_id AND cur.key = old.key
+WHERE cur.n IS NULL OR old.hn IS NULL
+"""

@@ -125,3 +125,60 @@ def order_reconciliation(rows: DataFrame, events: DataFrame, snapshot: str) -> D
         "member_id", "camp_id", status.alias("status"),
         F.coalesce(F.col("orders"), F.lit(0)).cast("long").alias("orders"),
     )
+
+
+# Reference SQL (DuckDB) over the payment log.
+ORDER_NET_AMOUNTS_SQL = """
+WITH ev AS (SELECT DISTINCT order_id, event_type, member_id, camp_id, event_ts, amount FROM transfer_orders)
+SELECT order_id, min(member_id) AS member_id, min(camp_id) AS camp_id,
+       coalesce(sum(CASE WHEN event_type = 'paid' THEN amount END), 0.0) AS paid,
+       coalesce(-sum(CASE WHEN event_type = 'refunded' THEN amount END), 0.0) AS refunded,
+       coalesce(sum(CASE WHEN event_type = 'paid' THEN amount END), 0.0)
+         - coalesce(-sum(CASE WHEN event_type = 'refunded' THEN amount END), 0.0) AS net,
+       bool_or(event_type = 'refunded') AS is_refunded,
+       min(CASE WHEN event_type = 'paid' THEN event_ts END) AS paid_ts
+FROM ev GROUP BY order_id
+"""
+
+COHORT_NET_SALES_SQL = f"""
+WITH o AS ({ORDER_NET_AMOUNTS_SQL})
+SELECT s.school_subject, s.lesson_type, s.start_dayno,
+       sum(CASE WHEN o.paid_ts IS NOT NULL THEN 1 ELSE 0 END) AS orders,
+       sum(o.paid) AS gross, sum(o.refunded) AS refunds, sum(o.paid) - sum(o.refunded) AS net,
+       sum(CASE WHEN o.is_refunded THEN 1 ELSE 0 END) AS refunded_orders
+FROM o JOIN camp_schedule s ON s.camp_id = o.camp_id GROUP BY ALL
+"""
+
+CONVERSION_LAG_SQL = """
+WITH p AS (SELECT order_id, min(camp_id) AS camp_id, min(event_ts) AS event_ts
+           FROM transfer_orders WHERE event_type = 'paid' GROUP BY order_id),
+l AS (SELECT s.school_subject, s.lesson_type, s.start_dayno,
+             date_diff('day', strptime(s.start_dayno, '%Y%m%d')::DATE, CAST(p.event_ts AS DATE)) AS lag_days
+      FROM p JOIN camp_schedule s ON s.camp_id = p.camp_id)
+SELECT school_subject, lesson_type, start_dayno, count(*) AS orders, CAST(min(lag_days) AS INTEGER) AS min_lag,
+       CAST(max(lag_days) AS INTEGER) AS max_lag, avg(lag_days) AS avg_lag
+FROM l GROUP BY ALL
+"""
+
+ORDER_RECONCILIATION_SQL = """
+WITH p AS (SELECT max(ftime) AS day FROM camp_enrolments),
+f AS (SELECT DISTINCT member_id, camp_id FROM camp_enrolments
+      WHERE ftime = (SELECT day FROM p) AND is_transfer = 1),
+o AS (SELECT member_id, camp_id, count(DISTINCT order_id) AS orders FROM transfer_orders
+      WHERE event_type = 'paid' AND camp_id IS NOT NULL
+        AND CAST(event_ts AS DATE) <= strptime((SELECT day FROM p), '%Y%m%d')::DATE
+      GROUP BY ALL)
+SELECT coalesce(f.member_id, o.member_id) AS member_id, coalesce(f.camp_id, o.camp_id) AS camp_id,
+       CASE WHEN f.member_id IS NOT NULL AND o.member_id IS NOT NULL THEN 'both'
+            WHEN f.member_id IS NOT NULL THEN 'flag_only' ELSE 'order_only' END AS status,
+       coalesce(o.orders, 0) AS orders
+FROM f FULL JOIN o ON f.member_id = o.member_id AND f.camp_id = o.camp_id
+"""
+
+ORDER_STREAM_DEDUP_SQL = """
+SELECT order_id, event_type, min(member_id) AS member_id, min(camp_id) AS camp_id, min(event_ts) AS event_ts,
+       min(amount) AS amount, min(pay_channel) AS pay_channel, min(ingest_ts) AS first_ingest_ts
+FROM transfer_orders GROUP BY order_id, event_type
+"""
+
+ORDER_STREAM_NET_SALES_SQL = COHORT_NET_SALES_SQL

@@ -102,3 +102,78 @@ def prepare_enrolments(rows: DataFrame, labels: DataFrame, keep=()) -> DataFrame
         "is_transfer", F.coalesce(F.col("is_transfer"), F.lit(0)).cast("int")
     )
     return out.select(*PREPARED_COLUMNS, *[c for c in keep if c not in PREPARED_COLUMNS])
+
+
+# Reference SQL (DuckDB, tables as views under their names).  The newest
+# snapshot is the default parameter.
+NEWEST_SNAPSHOT_SQL = "(SELECT max(ftime) FROM camp_enrolments)"
+
+SNAPSHOT_ROWS_SQL = f"""
+SELECT * FROM camp_enrolments WHERE ftime = {NEWEST_SNAPSHOT_SQL}
+"""
+
+# Cleaned rows of the newest snapshot, as a CTE body.
+PREPARED_ROWS_SQL = rf"""
+SELECT e.ftime, e.member_id, e.school_subject, e.lesson_type, e.start_dayno,
+       CASE e.lesson_level WHEN 's110' THEN 's1' WHEN 's210' THEN 's2' ELSE e.lesson_level END AS lesson_level,
+       coalesce(CAST(e.buy_camp_money AS VARCHAR), 'None') AS buy_camp_money,
+       CAST(coalesce(e.is_transfer, 0) AS INTEGER) AS is_transfer,
+       coalesce(l.label, e.teacher_location) AS teacher_location,
+       e.channel_level_1, e.channel_level_2,
+       CASE WHEN e.channel_level_1 = 'adv' THEN e.adv_channel_level_4 ELSE e.channel_level_3 END AS channel_level_3,
+       e.channel_level_4,
+       CASE WHEN e.teacher_priority = '\N' THEN '-1' ELSE e.teacher_priority END AS teacher_priority,
+       CASE WHEN e.father_depart_id = '\N' THEN '-1' ELSE e.father_depart_id END AS father_depart_id,
+       CASE WHEN e.depart_id = '\N' THEN '-1' ELSE e.depart_id END AS depart_id,
+       CASE WHEN e.sku = '\N' THEN '-1' ELSE e.sku END AS sku,
+       1 AS user_cnt,
+       CASE WHEN e.lesson_level IN ('s110', 's210') THEN 2 WHEN e.lesson_type = 'train' THEN 1 ELSE 3 END AS lesson_weeks
+FROM ({SNAPSHOT_ROWS_SQL}) e
+LEFT JOIN (SELECT DISTINCT code, label FROM dim_labels WHERE domain = 'teacher_location') l
+       ON l.code = e.teacher_location
+"""
+
+PREPARE_ENROLMENTS_SQL = PREPARED_ROWS_SQL
+
+RECODE_LOCATION_SQL = f"""
+SELECT e.buy_order_id, e.teacher_id, coalesce(l.label, e.teacher_location) AS teacher_location
+FROM ({SNAPSHOT_ROWS_SQL}) e
+LEFT JOIN (SELECT DISTINCT code, label FROM dim_labels WHERE domain = 'teacher_location') l
+       ON l.code = e.teacher_location
+"""
+
+CLEAN_SENTINELS_SQL = rf"""
+SELECT buy_order_id,
+       CASE WHEN teacher_priority = '\N' THEN '-1' ELSE teacher_priority END AS teacher_priority,
+       CASE WHEN father_depart_id = '\N' THEN '-1' ELSE father_depart_id END AS father_depart_id,
+       CASE WHEN depart_id = '\N' THEN '-1' ELSE depart_id END AS depart_id,
+       CASE WHEN sku = '\N' THEN '-1' ELSE sku END AS sku
+FROM ({SNAPSHOT_ROWS_SQL})
+"""
+
+OVERRIDE_CHANNEL_SQL = f"""
+SELECT buy_order_id, channel_level_1,
+       CASE WHEN channel_level_1 = 'adv' THEN adv_channel_level_4 ELSE channel_level_3 END AS channel_level_3
+FROM ({SNAPSHOT_ROWS_SQL})
+"""
+
+LESSON_WEEKS_SQL = f"""
+SELECT buy_order_id, lesson_type,
+       CASE lesson_level WHEN 's110' THEN 's1' WHEN 's210' THEN 's2' ELSE lesson_level END AS lesson_level,
+       CASE WHEN lesson_level IN ('s110', 's210') THEN 2 WHEN lesson_type = 'train' THEN 1 ELSE 3 END AS lesson_weeks
+FROM ({SNAPSHOT_ROWS_SQL})
+"""
+
+STRINGIFY_MONEY_SQL = f"""
+SELECT buy_order_id, coalesce(CAST(buy_camp_money AS VARCHAR), 'None') AS buy_camp_money
+FROM ({SNAPSHOT_ROWS_SQL})
+"""
+
+SCAN_PARTITION_SQL = f"""
+SELECT ftime, member_id, school_subject, lesson_type, start_dayno, lesson_level, camp_id, chan_name,
+       sku, buy_camp_money, transfer_money, is_transfer, learning_detail, add_friend, add_group,
+       teacher_id, person_id, teacher_name, teacher_location, buy_order_id, adtag, channel_level_1,
+       channel_level_2, channel_level_3, channel_level_4, adv_channel_level_4, teacher_priority,
+       father_depart_id, depart_id
+FROM ({SNAPSHOT_ROWS_SQL})
+"""

@@ -139,3 +139,48 @@ def merge_state(state: DataFrame, update: DataFrame) -> DataFrame:
         F.col("_l.is_transfer").alias("is_transfer"),
         F.col("_l.transfer_money").alias("transfer_money"),
     )
+
+
+# Reference SQL (DuckDB) across all snapshots.
+DUPLICATE_ROWS_REPORT_SQL = """
+WITH d AS (SELECT ftime, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM camp_enrolments) GROUP BY ftime)
+SELECT e.ftime, count(*) AS rows, count(DISTINCT e.buy_order_id) AS enrolments,
+       count(*) - count(DISTINCT e.buy_order_id) AS repeated_rows,
+       count(*) - any_value(d.distinct_rows) AS exact_repeats
+FROM camp_enrolments e JOIN d USING (ftime) GROUP BY e.ftime
+"""
+
+LATE_ENROLMENTS_SQL = """
+WITH snaps AS (SELECT DISTINCT ftime FROM camp_enrolments),
+enr AS (SELECT buy_order_id, min(ftime) AS first_seen, min(camp_id) AS camp_id, min(start_dayno) AS start_dayno
+        FROM camp_enrolments GROUP BY buy_order_id),
+x AS (SELECT enr.*, (SELECT min(ftime) FROM snaps WHERE snaps.ftime >= enr.start_dayno) AS expected_first FROM enr)
+SELECT buy_order_id, camp_id, start_dayno, expected_first, first_seen,
+       CAST((SELECT count(*) FROM snaps WHERE snaps.ftime >= x.expected_first AND snaps.ftime < x.first_seen)
+            AS INTEGER) AS snapshots_late
+FROM x WHERE first_seen > expected_first
+"""
+
+SNAPSHOT_CHANGES_SQL = """
+WITH s AS (SELECT ftime, buy_order_id, max(CASE WHEN is_transfer = 1 THEN 1 ELSE 0 END) AS conv,
+                  min(member_id) AS member_id, min(camp_id) AS camp_id
+           FROM camp_enrolments GROUP BY ftime, buy_order_id),
+cal AS (SELECT ftime, lag(ftime) OVER (ORDER BY ftime) AS prev_ftime FROM (SELECT DISTINCT ftime FROM camp_enrolments))
+SELECT s.ftime, cal.prev_ftime, s.buy_order_id, s.member_id, s.camp_id
+FROM s JOIN cal USING (ftime)
+WHERE cal.prev_ftime IS NOT NULL AND s.conv = 1
+  AND NOT EXISTS (SELECT 1 FROM s p WHERE p.ftime = cal.prev_ftime AND p.buy_order_id = s.buy_order_id AND p.conv = 1)
+"""
+
+ENROLMENT_LATEST_STATE_SQL = """
+WITH per AS (
+  SELECT buy_order_id, ftime, min(member_id) AS member_id, min(camp_id) AS camp_id,
+         min(school_subject) AS school_subject, min(lesson_type) AS lesson_type, min(start_dayno) AS start_dayno,
+         max(CASE WHEN is_transfer = 1 THEN 1 ELSE 0 END) AS is_transfer, max(transfer_money) AS transfer_money
+  FROM camp_enrolments GROUP BY buy_order_id, ftime),
+ranked AS (SELECT *, min(ftime) OVER (PARTITION BY buy_order_id) AS first_ftime,
+                  row_number() OVER (PARTITION BY buy_order_id ORDER BY ftime DESC) AS rn FROM per)
+SELECT buy_order_id, member_id, camp_id, school_subject, lesson_type, start_dayno, first_ftime,
+       ftime AS last_ftime, CAST(is_transfer AS INTEGER) AS is_transfer, transfer_money
+FROM ranked WHERE rn = 1
+"""
