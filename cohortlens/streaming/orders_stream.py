@@ -84,19 +84,40 @@ def run_order_dedup(spark: SparkSession, source_path: str, schema, sink_path: st
     return spark.read.schema(clean.schema).parquet(sink_path)
 
 
-def _sales_by_cohort(events: DataFrame, schedule: DataFrame) -> DataFrame:
-    camps = broadcast_if_small(schedule.select("camp_id", *SEGMENT, COHORT))
+def _order_state(events: DataFrame) -> DataFrame:
+    """Per order: its camp and its paid and refunded amounts.
+
+    An order's events may name its camp on only one of them, so the camp is
+    taken over all of the order's events.  An order has at most one event of
+    each type and repeats are equal, so max/min over repeats is exact: a
+    repeat that slips past the redelivery window is still counted once.
+    """
     is_paid = F.col("event_type") == F.lit(PAID)
     is_ref = F.col("event_type") == F.lit(REFUNDED)
+    return events.groupBy("order_id").agg(
+        F.min("camp_id").alias("camp_id"),
+        F.coalesce(F.max(F.when(is_paid, F.col("amount"))), F.lit(0.0)).alias("paid"),
+        F.coalesce(-F.min(F.when(is_ref, F.col("amount"))), F.lit(0.0)).alias("refunded"),
+        F.max(is_ref).alias("is_refunded"),
+        F.max(is_paid).alias("has_paid"),
+    )
+
+
+def _sales_by_cohort(orders: DataFrame, schedule: DataFrame) -> DataFrame:
+    camps = broadcast_if_small(schedule.select("camp_id", *SEGMENT, COHORT))
     return (
-        events.where(F.col("camp_id").isNotNull())
+        orders.where(F.col("camp_id").isNotNull())
         .join(camps, "camp_id")
         .groupBy(*SEGMENT, COHORT)
         .agg(
-            F.sum(is_paid.cast("long")).alias("orders"),
-            F.sum(F.when(is_paid, F.col("amount")).otherwise(F.lit(0.0))).alias("gross"),
-            F.sum(F.when(is_ref, -F.col("amount")).otherwise(F.lit(0.0))).alias("refunds"),
-            F.sum(is_ref.cast("long")).alias("refunded_orders"),
+            F.sum(F.col("has_paid").cast("long")).alias("orders"),
+            F.sum("paid").alias("gross"),
+            F.sum("refunded").alias("refunds"),
+            F.sum(F.col("is_refunded").cast("long")).alias("refunded_orders"),
+        )
+        .select(
+            *SEGMENT, COHORT, "orders", "gross", "refunds",
+            (F.col("gross") - F.col("refunds")).alias("net"), "refunded_orders",
         )
     )
 
@@ -105,21 +126,19 @@ def run_net_sales(spark: SparkSession, source_path: str, schema, schedule: DataF
                   table_path: str, checkpoint_path: str) -> DataFrame:
     """Maintain net sales per camp cohort from the event stream.
 
-    The camp schedule is a small static table joined to the stream.  The
-    aggregation state lives in the checkpoint; each micro-batch rewrites the
-    whole (small, one row per cohort) result table.
+    The per-order state (camp, paid, refunded) lives in the streaming
+    aggregation's state store, keyed by order_id and so spread over the
+    shuffle partitions.  Each micro-batch receives that state and rolls it up
+    per cohort against the small camp schedule, rewriting the (one row per
+    cohort) result table, so a rerun of a batch after a failure is harmless.
     """
-    events = deduplicated(event_stream(spark, source_path, schema))
-    sales = _sales_by_cohort(events, schedule)
+    orders = _order_state(deduplicated(event_stream(spark, source_path, schema)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(
-            *SEGMENT, COHORT, "orders", "gross", "refunds",
-            (F.col("gross") - F.col("refunds")).alias("net"), "refunded_orders",
-        ).write.mode("overwrite").parquet(table_path)
+        _sales_by_cohort(batch, schedule).write.mode("overwrite").parquet(table_path)
 
     query = (
-        sales.writeStream.outputMode("complete")
+        orders.writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
