@@ -91,7 +91,8 @@ class AttributionRun:
                 )
             ).distinct()
             rows = rows.join(broadcast_if_small(needed), [*SEGMENT, COHORT], "left_semi")
-        cells = cube.cube_with_totals(rows, self.paths, self.success, self.dims)
+        # the cube feeds both sides of the parent join, so it is written once
+        cells = self.stages.cut(cube.cube_with_totals(rows, self.paths, self.success, self.dims), "cells")
         return self.stages.cut(cube.cell_shares(cells, self.links), "shares")
 
     @cached_property
