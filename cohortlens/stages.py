@@ -57,6 +57,13 @@ class StageWriter:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop(self, *names: str) -> None:
+        """Delete stages of this run that nothing will read again; all of them when none is named."""
+        sc = self.spark.sparkContext
+        for where in [os.path.join(self.root, n) for n in names] or [self.root]:
+            path = sc._jvm.org.apache.hadoop.fs.Path(where)
+            path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
 
 def cut(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """One-off plan cut for a stage that is not part of a larger run."""
