@@ -12,6 +12,9 @@ work near-linear where many documents resemble each other:
   comparison, and for the others the overlap with a common, highly similar set
   bounds their own from both sides; only what the bounds leave open is counted.
 
+Before sets are counted in full, a parity of each set in a few words bounds the
+overlap from above and rules out nearly all chance candidates.
+
 Only connections are wanted, so the pairs of a group of copies are never listed.
 """
 
@@ -36,6 +39,8 @@ _CHUNKS = 64
 FILTER_BITS = 1 << 26
 #: Positions of one block of an index list.
 BAND = 8
+#: Longs of a set's parity: bit i tells whether an odd number of its shingles hash to i.
+PARITY_LONGS = 8
 
 
 def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
@@ -72,21 +77,29 @@ def _digest(found: np.ndarray) -> int:
     return int(mix(np.array([mix(found).sum() + np.uint64(len(found))], np.uint64)).view(np.int64)[0])
 
 
+def _parity(found: np.ndarray) -> np.ndarray:
+    bits = 64 * PARITY_LONGS
+    odd = np.bincount((found >> np.uint64(32) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _prefixes(levels: np.ndarray, words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, bounds in slices(batch.column(1)):
-                sizes, nodes, prefixes = [], [], []
+                sizes, nodes, prefixes, parities = [], [], [], []
                 for found in shingle_sets(data, bounds, words):
                     n = len(found)
                     sizes.append(n)
                     nodes.append(_digest(found) if n else None)
+                    parities.append(_parity(found))
                     # Frequent shingles last; the hash orders those alike.
                     order = (levels[(found & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(58)) | (found >> np.uint64(6))
                     prefixes.append(found[np.argsort(order, kind="stable")[: n - -(-percent * n // 100) + 1 if n else 0]].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, last - first), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                    names=["doc_id", "n", "node", "prefix"])
+                    [batch.column(0).slice(first, last - first), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
+                     pa.array(parities, pa.list_(pa.int64()))],
+                    names=["doc_id", "n", "node", "prefix", "parity"])
 
     return run
 
@@ -127,6 +140,17 @@ class _Comparison:
         return (rest >= self.need(n, m)) & (F.least(n, m) * 100 >= F.greatest(n, m) * self.percent)
 
 
+def _plausible(pairs: DataFrame, parities: DataFrame, rule: _Comparison) -> DataFrame:
+    """``pairs`` whose parities allow the overlap they need: every differing bit takes a shingle that only one set has."""
+    differ = sum((F.bit_count(F.col("p")[i].bitwiseXOR(F.col("q")[i])) for i in range(PARITY_LONGS)), F.lit(0))
+    return (
+        pairs.join(parities.select(F.col("node").alias("a"), F.col("parity").alias("p")), "a")
+        .join(parities.select(F.col("node").alias("b"), F.col("parity").alias("q")), "b")
+        .where(F.col("n") + F.col("m") - differ >= rule.need(F.col("n"), F.col("m")) * 2)
+        .select("a", "b", "n", "m")
+    )
+
+
 def _overlaps(docs: DataFrame, pairs: DataFrame, words: int) -> DataFrame:
     """``pairs`` (``a, b, n, m``) with ``shared``, the exact size of the intersection.
 
@@ -167,9 +191,10 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     levels = spark.sparkContext.broadcast(shingle_levels(docs, words))
     sets = stages.cut(
         docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-            lambda batches: _prefixes(levels.value, words, percent)(batches), "doc_id long, n long, node long, prefix array<long>"), "sets")
+            lambda batches: _prefixes(levels.value, words, percent)(batches), "doc_id long, n long, node long, prefix array<long>, parity array<long>"), "sets")
     # Equal sets are one node.
     unique = sets.where("n > 0").groupBy("node", "n").agg(F.first("prefix").alias("prefix"))
+    parities = sets.where("n > 0").groupBy("node").agg(F.first("parity").alias("parity"))
     postings = unique.select("node", "n", F.posexplode("prefix").alias("pos", "token"))
     repeated = postings.groupBy("token").agg(F.count("*").alias("c")).where("c > 1").select("token")
     lists = stages.cut(
@@ -185,9 +210,8 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
             F.when(F.col("x.node") < F.col("y.node"), F.col("x.n")).otherwise(F.col("y.n")).alias("n"),
             F.when(F.col("x.node") < F.col("y.node"), F.col("y.n")).otherwise(F.col("x.n")).alias("m")]
     on_list = (F.col("x.token") == F.col("y.token")) & (F.col("x.size_class") == F.col("y.size_class"))
-    first = stages.cut(
-        lists.alias("x").join(heads.alias("y"), on_list & (F.col("x.node") != F.col("y.node")) & rule.may_link("x", "y"))
-        .select(*pair).distinct(), "first_pairs")
+    met = lists.alias("x").join(heads.alias("y"), on_list & (F.col("x.node") != F.col("y.node")) & rule.may_link("x", "y"))
+    first = stages.cut(_plausible(met.select(*pair).distinct(), parities, rule), "first_pairs")
     linked = F.col("shared") >= rule.need(F.col("n"), F.col("m"))
     answers = stages.cut(_overlaps(docs, first, words), "answers")
     links = answers.where(linked).select("a", "b")
@@ -209,12 +233,11 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     hope = F.least(F.col("x.n") - F.col("x.pos"), F.col("y.most") - F.col("y.pos")) >= rule.need(F.col("x.n"), F.col("y.least"))
     hits = probes.alias("x").join(blocks.alias("y"), on_list & hope).select("x.*", "y.band")
     once = (F.col("y.component") == F.col("x.main")) | (F.col("x.node") < F.col("y.node"))
-    second = (
+    second = _plausible(
         hits.alias("x").join(placed.alias("y"), on_list & (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
                              & once & rule.may_link("x", "y"))
         .select(*pair).distinct()
-        .join(answers.select("a", "b"), ["a", "b"], "left_anti")
-    )
+        .join(answers.select("a", "b"), ["a", "b"], "left_anti"), parities, rule)
 
     # Their overlaps follow within bounds from those with a common, highly similar set.
     known = answers.select(F.explode(F.array(
