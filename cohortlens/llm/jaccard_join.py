@@ -40,7 +40,9 @@ FILTER_BITS = 1 << 26
 #: Positions of one block of an index list.
 BAND = 8
 #: Longs of a set's parity: bit i tells whether an odd number of its shingles hash to i.
-PARITY_LONGS = 8
+#: Index lists carry it folded to a quarter.
+PARITY_LONGS = 16
+FOLDED = [f"parity_{i}" for i in range(PARITY_LONGS // 4)]
 
 
 def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
@@ -137,16 +139,21 @@ class _Comparison:
         """Whether the sets can link if the shared shingle is the first that they share."""
         n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
         rest = F.least(n - F.col(f"{a}.pos"), m - F.col(f"{b}.pos"))
-        return (rest >= self.need(n, m)) & (F.least(n, m) * 100 >= F.greatest(n, m) * self.percent)
+        differ = sum((F.bit_count(F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}"))) for c in FOLDED), F.lit(0))
+        return (rest >= self.need(n, m)) & (F.least(n, m) * 100 >= F.greatest(n, m) * self.percent) & self.allows(n, m, differ)
+
+    def allows(self, n: Column, m: Column, differ: Column) -> Column:
+        """Whether sets whose parities differ in so many bits can link: each takes a shingle that only one of them has."""
+        return n + m - differ >= self.need(n, m) * 2
 
 
 def _plausible(pairs: DataFrame, parities: DataFrame, rule: _Comparison) -> DataFrame:
-    """``pairs`` whose parities allow the overlap they need: every differing bit takes a shingle that only one set has."""
+    """``pairs`` that the whole parities allow."""
     differ = sum((F.bit_count(F.col("p")[i].bitwiseXOR(F.col("q")[i])) for i in range(PARITY_LONGS)), F.lit(0))
     return (
         pairs.join(parities.select(F.col("node").alias("a"), F.col("parity").alias("p")), "a")
         .join(parities.select(F.col("node").alias("b"), F.col("parity").alias("q")), "b")
-        .where(F.col("n") + F.col("m") - differ >= rule.need(F.col("n"), F.col("m")) * 2)
+        .where(rule.allows(F.col("n"), F.col("m"), differ))
         .select("a", "b", "n", "m")
     )
 
@@ -197,13 +204,16 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     parities = sets.where("n > 0").groupBy("node").agg(F.first("parity").alias("parity"))
     postings = unique.select("node", "n", F.posexplode("prefix").alias("pos", "token"))
     repeated = postings.groupBy("token").agg(F.count("*").alias("c")).where("c > 1").select("token")
+    folded = parities.select("node", *[
+        F.col("parity")[i].bitwiseXOR(F.col("parity")[i + 4]).bitwiseXOR(F.col("parity")[i + 8]).bitwiseXOR(F.col("parity")[i + 12]).alias(c)
+        for i, c in enumerate(FOLDED)])
     lists = stages.cut(
-        postings.join(repeated, "token", "left_semi").withColumn("size_class", rule.size_class(F.col("n"))), "lists")
+        postings.join(repeated, "token", "left_semi").withColumn("size_class", rule.size_class(F.col("n"))).join(folded, "node"), "lists")
 
     # First answers: each set against the foremost of each block of its lists.
     near_classes = F.explode(F.array(*[F.col("size_class") + k for k in (-1, 0, 1)]))
     heads = (
-        lists.groupBy("token", "size_class").agg(F.min(F.struct("pos", "n", "node")).alias("h"))
+        lists.groupBy("token", "size_class").agg(F.min(F.struct("pos", "n", "node", *FOLDED)).alias("h"))
         .select("token", near_classes.alias("size_class"), "h.*")
     )
     pair = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"),
@@ -226,7 +236,7 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
         .groupBy("token").agg(F.max(F.struct("c", "component"))["component"].alias("main"), F.count("*").alias("k")).where("k > 1")
     )
     probes = placed.join(mixed, "token").where("component <> main").select(
-        "token", near_classes.alias("size_class"), "node", "n", "pos", "component", "main")
+        "token", near_classes.alias("size_class"), "node", "n", "pos", "component", "main", *FOLDED)
     blocks = placed.join(mixed, "token", "left_semi").groupBy("token", "size_class", "band").agg(
         F.min("pos").alias("pos"), F.min("n").alias("least"), F.max("n").alias("most"))
     # The best that a block offers: its smallest position, its largest set for the overlap and its smallest for the need.
