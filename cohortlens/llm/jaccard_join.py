@@ -43,6 +43,8 @@ BAND = 8
 #: Index lists carry it folded to a quarter.
 PARITY_LONGS = 16
 FOLDED = [f"parity_{i}" for i in range(PARITY_LONGS // 4)]
+#: Sets of this size and more also have a parity of ``WIDE_LONGS``: the larger the sets, the more bits chance pairs differ in.
+WIDE_FROM, WIDE_LONGS = 1500, 128
 
 
 def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
@@ -79,8 +81,8 @@ def _digest(found: np.ndarray) -> int:
     return int(mix(np.array([mix(found).sum() + np.uint64(len(found))], np.uint64)).view(np.int64)[0])
 
 
-def _parity(found: np.ndarray) -> np.ndarray:
-    bits = 64 * PARITY_LONGS
+def _parity(found: np.ndarray, longs: int) -> np.ndarray:
+    bits = 64 * longs
     odd = np.bincount((found >> np.uint64(32) & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -89,19 +91,20 @@ def _prefixes(levels: np.ndarray, words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, bounds in slices(batch.column(1)):
-                sizes, nodes, prefixes, parities = [], [], [], []
+                sizes, nodes, prefixes, parities, wide = [], [], [], [], []
                 for found in shingle_sets(data, bounds, words):
                     n = len(found)
                     sizes.append(n)
                     nodes.append(_digest(found) if n else None)
-                    parities.append(_parity(found))
+                    parities.append(_parity(found, PARITY_LONGS))
+                    wide.append(_parity(found, WIDE_LONGS) if n >= WIDE_FROM else None)
                     # Frequent shingles last; the hash orders those alike.
                     order = (levels[(found & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(58)) | (found >> np.uint64(6))
                     prefixes.append(found[np.argsort(order, kind="stable")[: n - -(-percent * n // 100) + 1 if n else 0]].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
-                     pa.array(parities, pa.list_(pa.int64()))],
-                    names=["doc_id", "n", "node", "prefix", "parity"])
+                     pa.array(parities, pa.list_(pa.int64())), pa.array(wide, pa.list_(pa.int64()))],
+                    names=["doc_id", "n", "node", "prefix", "parity", "wide"])
 
     return run
 
@@ -149,11 +152,12 @@ class _Comparison:
 
 def _plausible(pairs: DataFrame, parities: DataFrame, rule: _Comparison) -> DataFrame:
     """``pairs`` that the whole parities allow."""
-    differ = sum((F.bit_count(F.col("p")[i].bitwiseXOR(F.col("q")[i])) for i in range(PARITY_LONGS)), F.lit(0))
+    differ = lambda p, q: F.aggregate(F.zip_with(p, q, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+    allows = lambda p, q: F.coalesce(rule.allows(F.col("n"), F.col("m"), differ(F.col(p), F.col(q))), F.lit(True))
     return (
-        pairs.join(parities.select(F.col("node").alias("a"), F.col("parity").alias("p")), "a")
-        .join(parities.select(F.col("node").alias("b"), F.col("parity").alias("q")), "b")
-        .where(rule.allows(F.col("n"), F.col("m"), differ))
+        pairs.join(parities.select(F.col("node").alias("a"), F.col("parity").alias("p"), F.col("wide").alias("pw")), "a")
+        .join(parities.select(F.col("node").alias("b"), F.col("parity").alias("q"), F.col("wide").alias("qw")), "b")
+        .where(allows("p", "q") & allows("pw", "qw"))
         .select("a", "b", "n", "m")
     )
 
@@ -198,12 +202,17 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     levels = spark.sparkContext.broadcast(shingle_levels(docs, words))
     sets = stages.cut(
         docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-            lambda batches: _prefixes(levels.value, words, percent)(batches), "doc_id long, n long, node long, prefix array<long>, parity array<long>"), "sets")
+            lambda batches: _prefixes(levels.value, words, percent)(batches), "doc_id long, n long, node long, prefix array<long>, parity array<long>, wide array<long>"), "sets")
     # Equal sets are one node.
     unique = sets.where("n > 0").groupBy("node", "n").agg(F.first("prefix").alias("prefix"))
-    parities = sets.where("n > 0").groupBy("node").agg(F.first("parity").alias("parity"))
+    parities = sets.where("n > 0").groupBy("node").agg(F.first("parity").alias("parity"), F.first("wide").alias("wide"))
     postings = unique.select("node", "n", F.posexplode("prefix").alias("pos", "token"))
-    repeated = postings.groupBy("token").agg(F.count("*").alias("c")).where("c > 1").select("token")
+    # Most shingles in two sets are there by chance; if these two can't link, the list goes.
+    repeated = (
+        postings.groupBy("token").agg(F.count("*").alias("c"), F.min("n").alias("n"), F.max("n").alias("m"), F.min(F.col("n") - F.col("pos")).alias("rest"))
+        .where((F.col("c") > 2) | ((F.col("c") == 2) & (F.col("rest") >= rule.need(F.col("n"), F.col("m"))) & (F.col("n") * 100 >= F.col("m") * percent)))
+        .select("token")
+    )
     folded = parities.select("node", *[
         F.col("parity")[i].bitwiseXOR(F.col("parity")[i + 4]).bitwiseXOR(F.col("parity")[i + 8]).bitwiseXOR(F.col("parity")[i + 12]).alias(c)
         for i, c in enumerate(FOLDED)])
