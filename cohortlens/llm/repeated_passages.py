@@ -19,17 +19,18 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.suffix_arrays import permuted_common_prefixes, suffix_array
-from cohortlens.llm.text_arrays import PrefixHash, slices
+from cohortlens.llm.text_arrays import PrefixHash, mix, slices
 from cohortlens.sources.tables import read_table
 from cohortlens.stages import StageWriter
 
 LENGTH = 100
 SEED = 32
-#: Surroundings in one shard, about; each has up to ``2 * length - SEED`` bytes.
+#: Surroundings in one shard, about; each has ``length`` to ``2 * length - SEED`` bytes.
 SHARD_ROWS = 20_000
 #: A seed with more different surroundings than this is compared string by string instead.
 CROWD = 20_000
@@ -39,34 +40,48 @@ FILTER_BITS = 1 << 26
 _KEY = "doc_id long, text_key long"
 
 
-def _sliding(x: np.ndarray, width: int, least: bool) -> np.ndarray:
-    """Smallest or largest of ``width`` neighbours, for each place that has as many."""
-    pick = np.minimum if least else np.maximum
+def _sliding_least(x: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of ``width`` neighbours, for each place that has as many."""
     reach = 1
     while reach * 2 <= width:
-        x = pick(x[:-reach], x[reach:])
+        x = np.minimum(x[:-reach], x[reach:])
         reach *= 2
-    return pick(x[: len(x) - (width - reach)], x[width - reach :]) if width > reach else x
-
-
-def seeds(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, PrefixHash]:
-    """Places of the seeds of all strings of ``length`` bytes, their hashes and their documents."""
-    text = PrefixHash(data)
-    none = np.zeros(0, np.int64)
-    if len(data) < length:
-        return none, none.view(np.uint64), none, text
-    width = length - SEED + 1
-    start = np.arange(len(data) - SEED + 1)
-    # 0 stands for strings that cross documents, so no hash may be 0.
-    hashes = text.of(start, start + SEED) | np.uint64(1)
-    least = _sliding(hashes, width, True)
-    crosses = np.zeros(len(least) + 1, np.int64)
-    for b in bounds[1:-1]:
-        crosses[max(0, b - length + 1) : b] = 1
-    least[crosses[: len(least)] > 0] = 0
-    edge = np.zeros(width - 1, np.uint64)
-    at = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), width, False) == hashes)
-    return at, hashes[at], np.searchsorted(bounds, at, "right") - 1, text
+    return np.minimum(x[: len(x) - (width - reach)], x[width - reach :]) if width > reach else x
+
+
+class Seeds:
+    """Seeds of a slice of texts: for each its hash, its document and the strings that have it.
+
+    The strings start at ``low`` to ``high - length``; a string of ``length``
+    bytes belongs to the first of its smallest seeds alone.
+    """
+
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, length: int):
+        self.text = PrefixHash(data)
+        self.hashes, self.doc, self.low, self.high = np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
+        if len(data) < length:
+            return
+        start = np.arange(len(data) - SEED + 1)
+        hashes = self.text.rolling(SEED)
+        # The place in the lowest bits breaks ties and tells where the smallest one stands.
+        bits = np.uint64(max(1, len(data)).bit_length())
+        at = _sliding_least((hashes >> bits << bits) | start.astype(np.uint64), length - SEED + 1) & ((np.uint64(1) << bits) - np.uint64(1))
+        inside = np.zeros(len(at) + 1, np.int64)
+        size = np.diff(bounds)
+        long = np.flatnonzero(size >= length)
+        np.add.at(inside, bounds[long], 1)
+        np.add.at(inside, bounds[long] + size[long] - length + 1, -1)
+        whole = np.flatnonzero(np.cumsum(inside[:-1]))
+        if not len(whole):
+            return
+        at = at[whole].astype(np.int64)
+        new = np.flatnonzero(np.concatenate([[True], (at[1:] != at[:-1]) | (whole[1:] != whole[:-1] + 1)]))
+        self.hashes, self.low = mix(hashes[at[new]]), whole[new]
+        self.high = whole[np.append(new[1:], len(whole)) - 1] + length
+        self.doc = np.searchsorted(bounds, self.low, "right") - 1
+
+    def keep(self, some: np.ndarray) -> None:
+        self.hashes, self.doc, self.low, self.high = self.hashes[some], self.doc[some], self.low[some], self.high[some]
 
 
 def _in_filter(bits: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -83,26 +98,22 @@ def _filter(rows: DataFrame, column: str) -> np.ndarray:
     return bits
 
 
-def _scan(docs: DataFrame, length: int, schema: str, make: Callable) -> DataFrame:
-    """Rows that ``make`` builds from the seeds of each slice of texts."""
+def _scan(docs: DataFrame, firsts: Broadcast, length: int, schema: str, make: Callable) -> DataFrame:
+    """Rows that ``make`` builds from the seeds of each slice of texts, exact copies left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            place = _place(batch.column(0).to_numpy(), batch.column(1).to_numpy(), np.zeros(len(batch), np.int64))
+            batch = batch.filter(pa.array(_in_filter(firsts.value, place.view(np.uint64))))
             for first, last, data, bounds in slices(batch.column(2)):
-                at, found, doc, text = seeds(data, bounds, length)
-                keys = [batch.column(i).slice(first, last - first) for i in (0, 1)]
-                yield make(keys, data, bounds, at, found, doc, text)
+                yield make([batch.column(i).slice(first, last - first) for i in (0, 1)], data, bounds, Seeds(data, bounds, length))
 
     return docs.mapInArrow(run, schema)
 
 
-def _place_hash(keys: list[pa.Array], doc: np.ndarray, place: np.ndarray) -> np.ndarray:
-    return keys[1].to_numpy()[doc].view(np.uint64) * np.uint64(31) + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-
-
-def _surroundings(bounds: np.ndarray, at: np.ndarray, doc: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where the strings of ``length`` bytes around a seed begin and end, within its document."""
-    return np.maximum(at - (length - SEED), bounds[doc]), np.minimum(at + length, bounds[doc + 1])
+def _place(ids, keys, low):
+    """One number for a place of a document, from columns or arrays alike."""
+    return keys ^ (ids << 13) ^ low if isinstance(low, np.ndarray) else keys.bitwiseXOR(F.shiftleft(ids, 13)).bitwiseXOR(low)
 
 
 def _runs(doc: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,56 +174,58 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
 
     ``docs`` has ``doc_id`` and ``text_key`` (not null, ordering the documents)
     and ``text`` (binary).  Rows equal in both keys are one document.  Ranges
-    of a document may overlap.
+    of a document may overlap.  Of texts that occur several times only the one
+    with the smallest id is sure to be looked at: the others are repeats as a
+    whole, and their ranges may be missing.
     """
     stages, spark = StageWriter(docs.sparkSession), docs.sparkSession
+    place = _place(F.col("doc_id"), F.col("text_key"), F.lit(0).cast("long"))
+    firsts = spark.sparkContext.broadcast(_filter(
+        docs.groupBy("text_key").agg(F.min("doc_id").alias("doc_id")).select(place.alias("place")), "place"))
 
-    def count(keys, data, bounds, at, found, doc, text):
-        values, n = np.unique(found, return_counts=True)
+    def count(keys, data, bounds, found):
+        values, n = np.unique(found.hashes, return_counts=True)
         return pa.RecordBatch.from_pydict({"seed": values.view(np.int64), "n": np.minimum(n, 2).astype(np.int32)})
 
-    repeated = _scan(docs, length, "seed long, n int", count).groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1")
+    repeated = _scan(docs, firsts, length, "seed long, n int", count).groupBy("seed").agg(F.sum("n").alias("n")).where("n > 1")
     wanted = spark.sparkContext.broadcast(_filter(repeated, "seed"))
 
-    def occurrences(keys, data, bounds, at, found, doc, text):
-        some = _in_filter(wanted.value, found)
-        at, found, doc = at[some], found[some], doc[some]
-        low, high = _surroundings(bounds, at, doc, length)
-        around = text.of(low, high) + (at - low).astype(np.uint64)
-        take = pa.array(doc)
+    def occurrences(keys, data, bounds, found):
+        found.keep(_in_filter(wanted.value, found.hashes))
+        begin = bounds[found.doc]
+        take = pa.array(found.doc)
         return pa.RecordBatch.from_arrays(
-            [*[k.take(take) for k in keys], pa.array(found.view(np.int64)), pa.array(around.view(np.int64)),
-             pa.array((low - bounds[doc]).astype(np.int64)), pa.array((high - bounds[doc]).astype(np.int64)),
-             pa.array(_place_hash(keys, doc, at - bounds[doc]).view(np.int64))],
-            names=["doc_id", "text_key", "seed", "around", "low", "high", "place"])
+            [*[k.take(take) for k in keys], pa.array(found.hashes.view(np.int64)), pa.array(found.text.of(found.low, found.high).view(np.int64)),
+             pa.array((found.low - begin).astype(np.int32)), pa.array((found.high - begin).astype(np.int32))],
+            names=["doc_id", "text_key", "seed", "around", "low", "high"])
 
-    found = stages.cut(_scan(docs, length, f"{_KEY}, seed long, around long, low long, high long, place long", occurrences), "occurrences")
+    found = stages.cut(_scan(docs, firsts, length, f"{_KEY}, seed long, around long, low int, high int", occurrences), "occurrences")
     kinds = stages.cut(
-        found.groupBy("seed", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "low", "place")).alias("first")), "kinds")
+        found.groupBy("seed", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "low")).alias("first")), "kinds")
     again = (
         found.join(kinds.where("n > 1").select("seed", "around", "first"), ["seed", "around"])
-        .where((F.struct("doc_id", "text_key", "low") > F.struct("first.doc_id", "first.text_key", "first.low")) & (F.col("high") - F.col("low") >= length))
-        .select("doc_id", "text_key", F.col("low").alias("start"), F.col("high").alias("end"))
+        .where(F.struct("doc_id", "text_key", "low") > F.col("first"))
+        .select("doc_id", "text_key", F.col("low").cast("long").alias("start"), F.col("high").cast("long").alias("end"))
     )
 
     # Different surroundings of one seed: their first occurrences stand for all.
     several = stages.cut(kinds.groupBy("seed").agg(F.count("*").alias("n")).where("n > 1"), "several")
-    open_now = kinds.join(several.select("seed"), "seed", "left_semi").select("first.place")
+    open_now = kinds.join(several.select("seed"), "seed", "left_semi").select(
+        _place(F.col("first.doc_id"), F.col("first.text_key"), F.col("first.low").cast("long")).alias("place"))
     places = spark.sparkContext.broadcast(_filter(open_now, "place"))
     rows = several.agg(F.sum("n")).first()[0] or 0
 
-    def cut_out(keys, data, bounds, at, found, doc, text):
-        some = _in_filter(wanted.value, found)
-        some[some] = _in_filter(places.value, _place_hash(keys, doc[some], at[some] - bounds[doc[some]]))
-        at, found, doc = at[some], found[some], doc[some]
-        low, high = _surroundings(bounds, at, doc, length)
-        take = pa.array(doc)
+    def cut_out(keys, data, bounds, found):
+        found.keep(_in_filter(wanted.value, found.hashes))
+        ids, texts = (k.to_numpy()[found.doc] for k in keys)
+        found.keep(_in_filter(places.value, _place(ids, texts, found.low - bounds[found.doc]).view(np.uint64)))
+        take = pa.array(found.doc)
         return pa.RecordBatch.from_arrays(
-            [*[k.take(take) for k in keys], pa.array(found.view(np.int64)), pa.array((low - bounds[doc]).astype(np.int64)),
-             pa.array([data[a:b].tobytes() for a, b in zip(low, high, strict=True)], pa.binary())],
+            [*[k.take(take) for k in keys], pa.array(found.hashes.view(np.int64)), pa.array(found.low - bounds[found.doc]),
+             pa.array([data[a:b].tobytes() for a, b in zip(found.low, found.high, strict=True)], pa.binary())],
             names=["doc_id", "text_key", "seed", "low", "around"])
 
-    texts = _scan(docs, length, f"{_KEY}, seed long, low long, around binary", cut_out).where(F.length("around") >= length)
+    texts = _scan(docs, firsts, length, f"{_KEY}, seed long, low long, around binary", cut_out)
     texts = stages.cut(texts.join(several, "seed").withColumnRenamed("n", "kinds"), "surroundings")
     span = f"{_KEY}, start long, end long"
     shard = F.pmod(F.xxhash64("seed"), F.lit(max(1, rows // SHARD_ROWS)))
@@ -226,7 +239,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) ->
         strings.join(first, ["seed", "string"]).where(F.struct("doc_id", "text_key", "start") > F.col("first"))
         .select("doc_id", "text_key", "start", (F.col("start") + length).alias("end"))
     )
-    return stages.cut(again.unionByName(compared).unionByName(crowded), "spans")
+    return again.unionByName(compared).unionByName(crowded)
 
 
 def merge_spans(spans: list[dict]) -> list[tuple[int, int]]:
@@ -250,9 +263,14 @@ def _with_spans(docs: DataFrame, length: int) -> DataFrame:
     """``docs`` with ``_bytes`` and the ranges to remove in ``_spans`` (null: none)."""
     keyed = _keyed(docs)
     spans = repeated_spans(keyed.select(F.col("_id").alias("doc_id"), F.col("_key").alias("text_key"), F.col("_bytes").alias("text")), length)
+    # Exact copies of an earlier document go as a whole.
+    rows = keyed.select("_id", "_key", F.octet_length("_bytes").cast("long").alias("end")).where(F.col("end") >= length)
+    copied = rows.groupBy("_key").agg(F.count("*").alias("n"), F.min("_id").alias("first")).where("n > 1")
+    whole = rows.join(copied, "_key").where("_id > first").select(
+        F.col("_id").alias("doc_id"), F.col("_key").alias("text_key"), F.lit(0).cast("long").alias("start"), "end")
     # As many ranges as seeds at most, so a list stays in proportion to its text.
-    listed = spans.groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
-        F.collect_set(F.struct("start", "end")).alias("_spans"))
+    listed = spans.unionByName(whole).groupBy(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).agg(
+        F.collect_list(F.struct("start", "end")).alias("_spans"))
     return keyed.join(listed, ["_id", "_key"], "left")
 
 

@@ -64,6 +64,11 @@ class PrefixHash:
         raw = (self.sums[end] - self.sums[start]) * self.back[start]
         return mix(raw + (end - start).astype(np.uint64))
 
+    def rolling(self, width: int) -> np.ndarray:
+        """Hash of every substring of ``width`` bytes; the upper bits are the good ones."""
+        n = len(self.sums) - width
+        return (self.sums[width:] - self.sums[:n]) * self.back[:n] * np.uint64(0xD6E8FEB86659FD93)
+
 
 def slices(column: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first, last, data, bounds)`` for runs of rows of a binary column.
