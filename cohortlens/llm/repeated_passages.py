@@ -31,9 +31,9 @@ from cohortlens.stages import StageWriter
 LENGTH = 100
 SEED = 32
 #: Surroundings in one shard, about; each has ``length`` to ``2 * length - SEED`` bytes.
-SHARD_ROWS = 20_000
+SHARD_ROWS = 4_000
 #: A seed with more different surroundings than this is compared string by string instead.
-CROWD = 20_000
+CROWD = 4_000
 #: Bits of the filters that scans use: 8 MB whatever the input.
 FILTER_BITS = 1 << 26
 
