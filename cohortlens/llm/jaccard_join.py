@@ -47,11 +47,12 @@ FOLDED = [f"parity_{i}" for i in range(PARITY_LONGS // 4)]
 WIDE_FROM, WIDE_LONGS = 1500, 128
 
 
-def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
-    """How frequent the shingles of each counter are: 0 for usual, one more for each doubling.
+def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
+    """How often the shingles of each counter occur, over all documents.
 
-    Counts cover all documents.  They only set the order in which shingles
-    serve as prefixes; results are the same for any order.
+    The counts only set the order in which shingles serve as prefixes; results
+    are the same for any order.  Even where a counter serves many shingles, a
+    frequent one rarely has a low count.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,9 +72,8 @@ def shingle_levels(docs: DataFrame, words: int) -> np.ndarray:
     partial = docs.select(F.col("text").cast("binary")).mapInArrow(count, schema).withColumn("share", F.spark_partition_id() % 256)
     rows = partial.groupBy("chunk", "share").applyInArrow(add, schema).groupBy("chunk").applyInArrow(add, schema).collect()
     if not rows:
-        return np.zeros(COUNTERS, np.uint8)
-    table = np.concatenate([np.frombuffer(r["counts"], "<u4") for r in sorted(rows, key=lambda r: r["chunk"])])
-    return np.log2(np.maximum(table / max(1.0, np.median(table)), 1)).astype(np.uint8)
+        return np.zeros(COUNTERS, np.uint32)
+    return np.concatenate([np.frombuffer(r["counts"], "<u4") for r in sorted(rows, key=lambda r: r["chunk"])])
 
 
 def _digest(found: np.ndarray) -> int:
@@ -87,7 +87,7 @@ def _parity(found: np.ndarray, longs: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _prefixes(levels: np.ndarray, words: int, percent: int):
+def _prefixes(counts: np.ndarray, words: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last, data, bounds in slices(batch.column(1)):
@@ -99,7 +99,7 @@ def _prefixes(levels: np.ndarray, words: int, percent: int):
                     parities.append(_parity(found, PARITY_LONGS))
                     wide.append(_parity(found, WIDE_LONGS) if n >= WIDE_FROM else None)
                     # Frequent shingles last; the hash orders those alike.
-                    order = (levels[(found & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(58)) | (found >> np.uint64(6))
+                    order = (counts[(found & np.uint64(COUNTERS - 1)).astype(np.int64)].astype(np.uint64) << np.uint64(32)) | (found >> np.uint64(32))
                     prefixes.append(found[np.argsort(order, kind="stable")[: n - -(-percent * n // 100) + 1 if n else 0]].view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, last - first), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.array(prefixes, pa.list_(pa.int64())),
@@ -199,18 +199,22 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     spark = docs.sparkSession
     stages, rule = StageWriter(spark), _Comparison(percent)
-    levels = spark.sparkContext.broadcast(shingle_levels(docs, words))
+    counts = spark.sparkContext.broadcast(shingle_counts(docs, words))
     sets = stages.cut(
         docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(
-            lambda batches: _prefixes(levels.value, words, percent)(batches), "doc_id long, n long, node long, prefix array<long>, parity array<long>, wide array<long>"), "sets")
+            lambda batches: _prefixes(counts.value, words, percent)(batches), "doc_id long, n long, node long, prefix array<long>, parity array<long>, wide array<long>"), "sets")
     # Equal sets are one node.
     unique = sets.where("n > 0").groupBy("node", "n").agg(F.first("prefix").alias("prefix"))
     parities = sets.where("n > 0").groupBy("node").agg(F.first("parity").alias("parity"), F.first("wide").alias("wide"))
     postings = unique.select("node", "n", F.posexplode("prefix").alias("pos", "token"))
-    # Most shingles in two sets are there by chance; if these two can't link, the list goes.
+    # Most shingles in a few sets are there by chance; if no two of the sets can link, the list goes.
+    of_class = F.call_function("shiftleft", F.lit(1).cast("long"), rule.size_class(F.col("n")) % 64)
+    classes = F.col("classes")
+    beside = classes.bitwiseAND(F.shiftleft(classes, 1).bitwiseOR(F.shiftrightunsigned(classes, 63))) != 0
     repeated = (
-        postings.groupBy("token").agg(F.count("*").alias("c"), F.min("n").alias("n"), F.max("n").alias("m"), F.min(F.col("n") - F.col("pos")).alias("rest"))
-        .where((F.col("c") > 2) | ((F.col("c") == 2) & (F.col("rest") >= rule.need(F.col("n"), F.col("m"))) & (F.col("n") * 100 >= F.col("m") * percent)))
+        postings.groupBy("token").agg(F.count("*").alias("c"), F.min("n").alias("n"), F.max("n").alias("m"),
+                                      F.min(F.col("n") - F.col("pos")).alias("rest"), F.bit_or(of_class).alias("classes"))
+        .where(((F.col("c") > 2) & ((F.bit_count(classes) < F.col("c")) | beside)) | ((F.col("c") == 2) & (F.col("rest") >= rule.need(F.col("n"), F.col("m"))) & (F.col("n") * 100 >= F.col("m") * percent)))
         .select("token")
     )
     folded = parities.select("node", *[
@@ -223,7 +227,7 @@ def similarity_components(docs: DataFrame, words: int = 5, percent: int = 80) ->
     near_classes = F.explode(F.array(*[F.col("size_class") + k for k in (-1, 0, 1)]))
     heads = (
         lists.groupBy("token", "size_class").agg(F.min(F.struct("pos", "n", "node", *FOLDED)).alias("h"))
-        .select("token", near_classes.alias("size_class"), "h.*")
+        .select("token", F.explode(F.array("size_class", F.col("size_class") + 1)).alias("size_class"), "h.*")
     )
     pair = [F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"),
             F.when(F.col("x.node") < F.col("y.node"), F.col("x.n")).otherwise(F.col("y.n")).alias("n"),
