@@ -47,8 +47,12 @@ def js_term(p: Column, q: Column) -> Column:
 
 
 def trunc_to(x: Column, scale: float, divide_by: float) -> Column:
-    """Truncate ``x * scale`` toward zero, then divide by ``divide_by``."""
-    return (x * F.lit(scale)).cast("long") / F.lit(divide_by)
+    """Truncate ``x * scale`` toward zero, then divide by ``divide_by``.
+
+    Doubles of 9e15 and more have no fraction and may not fit a long, so they stay as they are.
+    """
+    scaled = x * F.lit(scale)
+    return F.when(F.abs(scaled) < 9e15, scaled.cast("long").cast("double")).otherwise(scaled) / F.lit(divide_by)
 
 
 def trunc4(x: Column) -> Column:
@@ -91,23 +95,21 @@ def path_parent(key: Column) -> Column:
 
 
 def _detail_fields(detail: Column):
-    parsed = F.from_json(detail, "attended string, lessons string")
+    # Numbers written as text don't parse as bigint; the pattern rejects text around the object.
+    parsed = F.from_json(F.when(detail.rlike(r"^\s*\{[^{}]*\}\s*$"), detail), "attended bigint, lessons bigint")
     return parsed.getField("attended"), parsed.getField("lessons")
 
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
-
-
 def readable_detail(detail: Column) -> Column:
     """True when the learning-detail text is a JSON object with integer
     ``attended`` and ``lessons`` fields; false for null or malformed text."""
     att, les = _detail_fields(detail)
-    return F.coalesce(att.rlike(_INTEGER_TEXT) & les.rlike(_INTEGER_TEXT), F.lit(False))
+    return att.isNotNull() & les.isNotNull()
 
 
 def completed_lessons(detail: Column) -> Column:
     """True when the learning detail is readable with lessons > 0 and
     attended >= lessons."""
     att, les = _detail_fields(detail)
-    done = (les.cast("long") > 0) & (att.cast("long") >= les.cast("long"))
+    done = (les > 0) & (att >= les)
     return F.when(readable_detail(detail), done).otherwise(F.lit(False))

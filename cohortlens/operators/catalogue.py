@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.metrics import path_parent
-from cohortlens.stages import broadcast_if_small
 
 # path_id of the root pseudo-path: the cohort total, with an empty key.
 ROOT_PATH_ID = 0
@@ -25,12 +24,10 @@ def _first_ids(paths: DataFrame) -> DataFrame:
 
 def path_catalogue_check(paths: DataFrame) -> DataFrame:
     """One row per catalogue row: has_parent, lvl_ok and first_path_id."""
-    first = broadcast_if_small(_first_ids(paths))
-    parents = broadcast_if_small(
-        paths.select(
+    first = _first_ids(paths)
+    parents = paths.select(
             F.col("lesson_type").alias("_pt"), F.col("dims").alias("_pd")
         ).distinct()
-    )
     p = paths.alias("p")
     with_first = p.join(first, ["lesson_type", "dims"], "left")
     linked = with_first.join(

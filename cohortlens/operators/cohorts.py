@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from cohortlens.functions.metrics import completed_lessons, readable_detail, safe_div
 from cohortlens.operators.prepare import SENTINEL, SENTINEL_REPLACEMENT, lesson_weeks
 from cohortlens.sources.tables import COHORT, SEGMENT
-from cohortlens.stages import broadcast_if_small
 
 COHORT_KEY = (*SEGMENT, COHORT)
 
@@ -97,7 +96,7 @@ def channel_mix_shift(rows: DataFrame, membership: DataFrame, window: int = 4) -
     periods = hist.select(*SEGMENT, COHORT, F.lit("hist").alias("period")).unionByName(
         hist.select(*SEGMENT, F.col("current_dayno").alias(COHORT), F.lit("cur").alias("period")).distinct()
     )
-    tagged = rows.join(broadcast_if_small(periods), list(COHORT_KEY))
+    tagged = rows.join(periods, list(COHORT_KEY))
     conv = F.coalesce(F.col("is_transfer"), F.lit(0))
     is_cur = F.col("period") == "cur"
     per_value = tagged.groupBy(*SEGMENT, "channel_level_1").agg(
@@ -123,7 +122,7 @@ def channel_mix_shift(rows: DataFrame, membership: DataFrame, window: int = 4) -
 def depart_rollup(rows: DataFrame) -> DataFrame:
     """Newest-cohort conversion per department and per department group."""
     newest = rows.groupBy(*SEGMENT).agg(F.max(COHORT).alias(COHORT))
-    cur = rows.join(broadcast_if_small(newest), list(COHORT_KEY), "left_semi")
+    cur = rows.join(newest, list(COHORT_KEY), "left_semi")
     for c in ("father_depart_id", "depart_id"):
         cur = cur.withColumn(
             c, F.when(F.col(c) == F.lit(SENTINEL), F.lit(SENTINEL_REPLACEMENT)).otherwise(F.col(c))
@@ -164,7 +163,7 @@ def teacher_conversion(rows: DataFrame, roster: DataFrame) -> DataFrame:
     per = rows.where(F.col("teacher_id").isNotNull()).groupBy("teacher_id", *COHORT_KEY).agg(
         F.count(F.lit(1)).alias("users"), _transfers().alias("transfers")
     )
-    names = broadcast_if_small(roster.select("teacher_id", "teacher_name"))
+    names = roster.select("teacher_id", "teacher_name")
     return per.join(names, "teacher_id", "left").select(
         "teacher_id", *COHORT_KEY, "teacher_name", "users", "transfers", _rate().alias("rate")
     )
@@ -187,7 +186,7 @@ def roster_drift(rows: DataFrame, roster: DataFrame) -> DataFrame:
     ref = roster.select("teacher_id", *[F.col(c).alias(f"_r_{c}") for c in ROSTER_FIELDS]).withColumn(
         "_found", F.lit(True)
     )
-    joined = variants.join(broadcast_if_small(ref), "teacher_id", "left")
+    joined = variants.join(ref, "teacher_id", "left")
     differs = None
     for c in ROSTER_FIELDS:
         d = ~F.col(c).eqNullSafe(F.col(f"_r_{c}"))
@@ -214,9 +213,7 @@ def label_coverage(rows: DataFrame, labels: DataFrame, domains=LABELLED_DOMAINS)
     counts = pairs.where(F.col("code").isNotNull()).groupBy("domain", "code").agg(
         F.count(F.lit(1)).alias("rows")
     )
-    known = broadcast_if_small(
-        labels.select("domain", "code").distinct().withColumn("has_label", F.lit(True))
-    )
+    known = labels.select("domain", "code").distinct().withColumn("has_label", F.lit(True))
     return counts.join(known, ["domain", "code"], "left").select(
         "domain", "code", "rows", F.coalesce(F.col("has_label"), F.lit(False)).alias("has_label")
     )
@@ -241,7 +238,7 @@ def approx_distinct_members(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     est = rows.groupBy(*COHORT_KEY).agg(F.approx_count_distinct("member_id", rsd).alias("estimate"))
     small = est.where(F.col("estimate") <= F.lit(EXACT_DISTINCT_BELOW)).select(*COHORT_KEY)
     exact = (
-        rows.join(broadcast_if_small(small), list(COHORT_KEY), "left_semi")
+        rows.join(small, list(COHORT_KEY), "left_semi")
         .groupBy(*COHORT_KEY, "member_id")
         .agg(F.lit(1).alias("_one"))
         .groupBy(*COHORT_KEY)

@@ -3,15 +3,17 @@
 The cube counts users (``n``) and successes (``t``) per segment, cohort, path
 and key.  Rows are first aggregated to the finest grain over every dimension
 the catalogue uses (map-side partial aggregation collapses hot keys before
-the shuffle), then each finest cell is paired with the paths of its lesson
-type through a broadcast join with the small catalogue and re-aggregated per
-path key.  A key is the row's values of the path's dims, in order; a row with
+the shuffle), then each finest cell gets the keys of all paths of its lesson
+type and is re-aggregated per path key.  A key is the row's values of the path's dims, in order; a row with
 a null in any of them does not count for that path (but does for shorter
 paths and for the cohort total).
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ from cohortlens.functions.metrics import path_parent
 from cohortlens.operators.catalogue import LINKED_PATHS_SQL, ROOT_PATH_ID, catalogue_dims
 from cohortlens.operators.prepare import PREPARED_ROWS_SQL
 from cohortlens.sources.tables import COHORT, SEGMENT
-from cohortlens.stages import broadcast_if_small
 
 CELL_KEY = (*SEGMENT, COHORT, "path_id", "key")
 
@@ -66,14 +67,23 @@ def cohort_totals_cells(fine: DataFrame) -> DataFrame:
 
 
 def path_cells(fine: DataFrame, paths: DataFrame, dims: list[str]) -> DataFrame:
-    """Cube cells of every catalogue path from finest-grain cells."""
-    catalogue = broadcast_if_small(paths.select("path_id", "lesson_type", "lvl", "dims"))
-    values = F.create_map(*[x for d in dims for x in (F.lit(d), F.col(d))])
-    keyed = fine.join(catalogue, "lesson_type").withColumn(
-        "key", F.transform("dims", lambda d: F.element_at(values, d))
-    )
+    """Cube cells of every catalogue path from finest-grain cells.
+
+    The catalogue (configuration, read to the driver) becomes one array of
+    keys for each lesson type, whose elements are plain column references.
+    """
+    by_type: dict[str, list] = {}
+    for p in paths.select("lesson_type", "path_id", "lvl", "dims").collect():
+        complete = reduce(and_, [F.col(d).isNotNull() for d in p["dims"]])
+        by_type.setdefault(p["lesson_type"], []).append(F.struct(
+            F.lit(p["path_id"]).cast("long").alias("path_id"), F.lit(p["lvl"]).alias("lvl"),
+            F.when(complete, F.array(*[F.col(d).cast("string") for d in p["dims"]])).alias("key")))
+    cells = F.lit(None).cast("array<struct<path_id:bigint,lvl:int,key:array<string>>>")
+    for kind, keys in by_type.items():
+        cells = F.when(F.col("lesson_type") == kind, F.array(*keys)).otherwise(cells)
+    keyed = fine.select(*SEGMENT, COHORT, "n", "t", F.explode(cells).alias("cell")).select(*SEGMENT, COHORT, "n", "t", "cell.*")
     return (
-        keyed.where(F.forall("key", lambda v: v.isNotNull()))
+        keyed.where(F.col("key").isNotNull())
         .groupBy(*SEGMENT, COHORT, "path_id", "lvl", "key")
         .agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
         .select(*SEGMENT, COHORT, "path_id", F.col("lvl").cast("int").alias("lvl"), "key", "n", "t")
@@ -102,7 +112,7 @@ def cell_shares(cells: DataFrame, links: DataFrame) -> DataFrame:
     children, because children drop rows with nulls.  Root cells are kept
     with themselves as parent.
     """
-    parent_of = broadcast_if_small(links.select("path_id", "parent_path_id"))
+    parent_of = links.select("path_id", "parent_path_id")
     children = (
         cells.where(F.col("path_id") != ROOT_PATH_ID)
         .join(parent_of, "path_id")
@@ -138,7 +148,7 @@ def cube_null_keys(prepared: DataFrame, paths: DataFrame) -> DataFrame:
     """
     dims = catalogue_dims(paths)
     fine = finest_cells(prepared, dims)
-    catalogue = broadcast_if_small(paths.select("path_id", "lesson_type", "dims"))
+    catalogue = paths.select("path_id", "lesson_type", "dims")
     values = F.create_map(*[x for d in dims for x in (F.lit(d), F.col(d))])
     keyed = fine.join(catalogue, "lesson_type").withColumn(
         "dropped",

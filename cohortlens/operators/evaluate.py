@@ -33,7 +33,6 @@ from cohortlens.functions.metrics import (
 from cohortlens.operators.catalogue import ROOT_PATH_ID
 from cohortlens.operators.history import HISTORY_CTES_SQL
 from cohortlens.sources.tables import SEGMENT
-from cohortlens.stages import broadcast_if_small
 
 GROUP = (*SEGMENT, "n_hist", "path_id", "parent_key")
 
@@ -163,7 +162,7 @@ def ratio_attribution(current: DataFrame) -> DataFrame:
         (F.col("hn") / per_cohort).alias("_F2"),
     )
     cells = current.where(F.col("path_id") != ROOT_PATH_ID).join(
-        broadcast_if_small(totals), [*SEGMENT, "n_hist"]
+        totals, [*SEGMENT, "n_hist"]
     )
     a1, a2 = F.col("t").cast("double"), F.col("n").cast("double")
     f1, f2 = F.col("ht") / per_cohort, F.col("hn") / per_cohort

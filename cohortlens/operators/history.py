@@ -16,7 +16,6 @@ from cohortlens.functions.metrics import change_rate, direction, pct2, safe_div
 from cohortlens.operators.catalogue import ROOT_PATH_ID
 from cohortlens.operators.cube import CUBE_CTES_SQL
 from cohortlens.sources.tables import COHORT, SEGMENT
-from cohortlens.stages import broadcast_if_small
 
 HISTORY_MODES = ("end", "start")
 
@@ -66,7 +65,7 @@ def history_rollup(shares: DataFrame, membership: DataFrame) -> DataFrame:
     because the parent counts travel on the key's own rows.  Root rows carry
     the window totals with hpn = hn and hpt = ht.
     """
-    member = broadcast_if_small(membership.select(*SEGMENT, "n_hist", COHORT))
+    member = membership.select(*SEGMENT, "n_hist", COHORT)
     return (
         shares.join(member, [*SEGMENT, COHORT])
         .groupBy(*SEGMENT, "n_hist", "path_id", "lvl", "key")
@@ -86,7 +85,7 @@ def windows_of(membership: DataFrame) -> DataFrame:
 
 def current_cells(shares: DataFrame, membership: DataFrame) -> DataFrame:
     """Newest-cohort cells (root included), one copy per window of its segment."""
-    wins = broadcast_if_small(windows_of(membership).withColumnRenamed("current_dayno", COHORT))
+    wins = windows_of(membership).withColumnRenamed("current_dayno", COHORT)
     return shares.join(wins, [*SEGMENT, COHORT])
 
 

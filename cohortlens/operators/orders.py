@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.sources.tables import COHORT, SEGMENT
-from cohortlens.stages import broadcast_if_small
 
 EVENT_KEY = ("order_id", "event_type")
 PAID = "paid"
@@ -55,7 +54,7 @@ def order_net_amounts(events: DataFrame) -> DataFrame:
 
 def cohort_net_sales_from_orders(orders: DataFrame, schedule: DataFrame) -> DataFrame:
     """Gross, refunded and net sales per camp cohort from per-order amounts."""
-    camps = broadcast_if_small(schedule.select("camp_id", *SEGMENT, COHORT))
+    camps = schedule.select("camp_id", *SEGMENT, COHORT)
     joined = orders.where(F.col("camp_id").isNotNull()).join(camps, "camp_id")
     out = joined.groupBy(*SEGMENT, COHORT).agg(
         F.sum(F.col("paid_ts").isNotNull().cast("long")).alias("orders"),
@@ -80,7 +79,7 @@ def conversion_lag(events: DataFrame, schedule: DataFrame) -> DataFrame:
         .groupBy("order_id")
         .agg(F.min("camp_id").alias("camp_id"), F.min("event_ts").alias("event_ts"))
     )
-    camps = broadcast_if_small(schedule.select("camp_id", *SEGMENT, COHORT))
+    camps = schedule.select("camp_id", *SEGMENT, COHORT)
     lag = F.datediff(F.to_date(F.col("event_ts")), F.to_date(F.col(COHORT), "yyyyMMdd"))
     return (
         paid.join(camps, "camp_id")

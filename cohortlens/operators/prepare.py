@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.metrics import money_text
-from cohortlens.stages import broadcast_if_small
 
 # Text the source uses for a missing value, and what replaces it.
 SENTINEL = "\\N"
@@ -35,11 +34,9 @@ PREPARED_COLUMNS = (
 def recode_location(rows: DataFrame, labels: DataFrame) -> DataFrame:
     """Replace teacher site codes by their display label; unknown codes and
     nulls stay as they are.  Matching is exact (case and blanks matter)."""
-    sites = broadcast_if_small(
-        labels.where(F.col("domain") == "teacher_location")
+    sites = (labels.where(F.col("domain") == "teacher_location")
         .select(F.col("code").alias("_site_code"), F.col("label").alias("_site_label"))
-        .dropDuplicates(["_site_code"])
-    )
+        .dropDuplicates(["_site_code"]))
     joined = rows.join(sites, rows["teacher_location"] == sites["_site_code"], "left")
     return joined.withColumn(
         "teacher_location", F.coalesce(F.col("_site_label"), F.col("teacher_location"))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from cohortlens.functions.metrics import number_text, pct2
 from cohortlens.operators.search import REASON_KEY
 from cohortlens.sources.tables import SEGMENT
-from cohortlens.stages import broadcast_if_small
 
 MAX_LEVELS = 6
 ABSENT = "-1"
@@ -34,8 +33,8 @@ EXPORT_COLUMNS = (
 def label_reasons(reasons: DataFrame, links: DataFrame, labels: DataFrame) -> DataFrame:
     """Adds ``dims``, ``dim_labels`` and ``value_labels`` (arrays aligned with
     the key) plus ``dim_name`` and ``value_name`` joined with '-'."""
-    with_dims = reasons.join(broadcast_if_small(links.select("path_id", "dims")), "path_id")
-    lab = broadcast_if_small(labels.select("domain", "code", "label").dropDuplicates(["domain", "code"]))
+    with_dims = reasons.join(links.select("path_id", "dims"), "path_id")
+    lab = labels.select("domain", "code", "label").dropDuplicates(["domain", "code"])
     parts = with_dims.select(
         *REASON_KEY,
         F.posexplode(F.arrays_zip(F.col("dims").alias("d"), F.col("key").alias("v"))).alias("pos", "dv"),

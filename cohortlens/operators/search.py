@@ -27,7 +27,6 @@ from cohortlens.functions.metrics import direction, round9
 from cohortlens.operators.evaluate import GROUP
 from cohortlens.sources.tables import SEGMENT
 from cohortlens.spec import AttributionSpec
-from cohortlens.stages import broadcast_if_small
 
 MIX = "ratio_dim"
 RATE = "rate_dim"
@@ -64,9 +63,7 @@ def select_reasons(evaluated: DataFrame, head: DataFrame, spec: AttributionSpec)
 
     ``head`` is the headline (overall direction per segment and window).
     """
-    overall = broadcast_if_small(
-        head.select(*SEGMENT, "n_hist", F.col("direction").alias("overall_direction"))
-    )
+    overall = head.select(*SEGMENT, "n_hist", F.col("direction").alias("overall_direction"))
     ev = evaluated.join(overall, [*SEGMENT, "n_hist"]).withColumn(
         "gated", round9(F.col("js_u_sum") + F.col("js_t_sum")) > F.lit(spec.js_gate)
     )
@@ -91,17 +88,20 @@ def drilldown(selected: DataFrame, links: DataFrame, spec: AttributionSpec) -> D
 
     ``selected`` is the output of ``select_reasons`` (every split, searched or
     not).  Only the first id of a repeated path is searched, and a lesson
-    type's paths are searched down to its depth.
+    type's paths are searched down to its depth; a type without one is
+    searched down to its longest path.
     """
-    searchable = broadcast_if_small(links.where(F.col("is_first")).select("path_id"))
-    depth = F.create_map(*[x for k, v in spec.depth.items() for x in (F.lit(k), F.lit(v))]) if spec.depth else None
+    longest = links.groupBy("lesson_type").agg(F.max("lvl").alias("lvl")).collect()
+    depths = {r["lesson_type"]: r["lvl"] for r in longest} | dict(spec.depth or {})
+
+    searchable = links.where(F.col("is_first")).select("path_id")
+    depth = F.create_map(*[x for k, v in depths.items() for x in (F.lit(k), F.lit(v))])
     chosen = selected.where(F.col("mix_selected") | F.col("rate_selected")).join(
         searchable, "path_id", "left_semi"
     )
-    if depth is not None:
-        chosen = chosen.where(F.col("lvl") <= F.coalesce(F.element_at(depth, F.col("lesson_type")), F.lit(0)))
+    chosen = chosen.where(F.col("lvl") <= F.element_at(depth, F.col("lesson_type")))
     levels = [chosen.where(F.col("lvl") == 1)]
-    for lvl in range(2, spec.max_depth + 1):
+    for lvl in range(2, max(depths.values(), default=1) + 1):
         frontier = levels[-1].select(
             *SEGMENT,
             "n_hist",

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.sources.tables import COHORT, SOURCE_COLUMNS
-from cohortlens.stages import broadcast_if_small
 
 
 def _converted() -> F.Column:
@@ -63,10 +62,10 @@ def late_enrolments(all_rows: DataFrame) -> DataFrame:
         .where(F.col("is_snap") == 0)
         .select(F.col("day").alias(COHORT), "expected_first")
     )
-    out = enrol.join(broadcast_if_small(expected), COHORT).where(
+    out = enrol.join(expected, COHORT).where(
         F.col("first_seen") > F.col("expected_first")
     )
-    ords = broadcast_if_small(cal)
+    ords = cal
     out = out.join(
         ords.select(F.col("ftime").alias("first_seen"), F.col("snap_ord").alias("_o1")), "first_seen"
     ).join(ords.select(F.col("ftime").alias("expected_first"), F.col("snap_ord").alias("_o0")), "expected_first")
@@ -86,9 +85,7 @@ def conversion_state(all_rows: DataFrame) -> DataFrame:
 def snapshot_changes(all_rows: DataFrame) -> DataFrame:
     """Enrolments converted in a snapshot and not in the snapshot before it."""
     state = conversion_state(all_rows).where(F.col("converted") == 1)
-    prev = broadcast_if_small(
-        snapshot_calendar(all_rows).where(F.col("prev_ftime").isNotNull()).select("ftime", "prev_ftime")
-    )
+    prev = snapshot_calendar(all_rows).where(F.col("prev_ftime").isNotNull()).select("ftime", "prev_ftime")
     now = state.join(prev, "ftime")
     before = state.select(F.col("ftime").alias("prev_ftime"), "buy_order_id")
     return now.join(before, ["prev_ftime", "buy_order_id"], "left_anti").select(

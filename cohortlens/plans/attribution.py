@@ -23,7 +23,7 @@ from cohortlens.operators.catalogue import catalogue_dims, path_links, validate_
 from cohortlens.operators.prepare import prepare_enrolments
 from cohortlens.sources.tables import COHORT, SEGMENT
 from cohortlens.spec import AttributionSpec
-from cohortlens.stages import StageWriter, broadcast_if_small
+from cohortlens.stages import StageWriter
 
 
 class AttributionRun:
@@ -65,7 +65,7 @@ class AttributionRun:
         out = prepare_enrolments(self.rows, self.labels, keep=keep)
         if self.success != "is_transfer":
             out = out.withColumn(self.success, F.coalesce(F.col(self.success).cast("double"), F.lit(0.0)))
-        kinds = broadcast_if_small(self.links.select("lesson_type").distinct())
+        kinds = self.links.select("lesson_type").distinct()
         return out.join(kinds, "lesson_type", "left_semi")
 
     @cached_property
@@ -90,7 +90,7 @@ class AttributionRun:
                     *SEGMENT, F.col("current_dayno").alias(COHORT)
                 )
             ).distinct()
-            rows = rows.join(broadcast_if_small(needed), [*SEGMENT, COHORT], "left_semi")
+            rows = rows.join(needed, [*SEGMENT, COHORT], "left_semi")
         # the cube feeds both sides of the parent join, so it is written once
         cells = self.stages.cut(cube.cube_with_totals(rows, self.paths, self.success, self.dims), "cells")
         return self.stages.cut(cube.cell_shares(cells, self.links), "shares")

@@ -21,36 +21,32 @@ from cohortlens.operators.snapshots import merge_state, snapshot_state
 from cohortlens.plans.attribution import AttributionRun
 from cohortlens.sources.tables import SNAPSHOT, scan_partition
 from cohortlens.spec import AttributionSpec
-from cohortlens.stages import StageWriter, broadcast_if_small, shared_dir
+from cohortlens.stages import StageWriter, shared_dir
 
 
-def write_partition(df: DataFrame, path: str, partition_col: str = SNAPSHOT) -> None:
-    """Write ``df`` below ``path``, replacing only the partitions it holds."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def write_partition(df: DataFrame, path: str, value: str, partition_col: str = SNAPSHOT) -> None:
+    """Write ``df`` as the partition ``value`` below ``path`` and leave the others alone.
 
+    An empty ``df`` leaves an empty partition, which replaces older rows and records that the day is finished.
+    """
+    df.drop(partition_col).write.mode("overwrite").parquet(os.path.join(path, f"{partition_col}={value}"))
 
-def read_partition(spark: SparkSession, path: str, value: str, partition_col: str = SNAPSHOT) -> DataFrame:
-    return spark.read.parquet(path).where(F.col(partition_col) == F.lit(value))
 
+def read_partitions(spark: SparkSession, path: str, partition_col: str = SNAPSHOT) -> DataFrame:
+    """All partitions below ``path``; the partition column is text, as it was written."""
+    return spark.read.parquet(path).withColumn(partition_col, F.col(partition_col).cast("string"))
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+
+def read_partition(spark: SparkSession, path: str, value: str, partition_col: str = SNAPSHOT) -> DataFrame:
+    return read_partitions(spark, path, partition_col).where(F.col(partition_col) == F.lit(value))
 
 
 def finished_snapshots(spark: SparkSession, path: str, partition_col: str = SNAPSHOT) -> set[str]:
-    """Snapshots already written (one value per partition; a small set)."""
-    if not _exists(spark, path):
-        return set()
-    parts = spark.read.parquet(path).select(partition_col).distinct().collect()
-    return {str(r[0]) for r in parts}
+    """Snapshots already written in full, with or without rows (one folder each)."""
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{partition_col}=*", "_SUCCESS"))
+    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
+    return {f.getPath().getParent().getName().partition("=")[2] for f in found or []}
 
 
 def export_report(run: AttributionRun) -> DataFrame:
@@ -62,7 +58,7 @@ def export_report(run: AttributionRun) -> DataFrame:
 
 def write_read_back(spark: SparkSession, run: AttributionRun, path: str) -> DataFrame:
     """Write a run's export as its snapshot's partition and read it back."""
-    write_partition(export_report(run), path)
+    write_partition(export_report(run), path, run.snapshot)
     return read_partition(spark, path, run.snapshot)
 
 
@@ -80,8 +76,8 @@ def attribution_backfill(spark: SparkSession, source: DataFrame, labels: DataFra
         if day in done:
             continue
         run = AttributionRun(spark, scan_partition(source, day), labels, paths, day, spec, stages=stages)
-        write_partition(export_report(run), path)
-    return spark.read.parquet(path)
+        write_partition(export_report(run), path, day)
+    return read_partitions(spark, path)
 
 
 REASON_IDENTITY = (
@@ -91,22 +87,22 @@ REASON_IDENTITY = (
 )
 
 
-def snapshot_attribution_delta(reports: DataFrame) -> DataFrame:
+def snapshot_attribution_delta(reports: DataFrame, days: DataFrame) -> DataFrame:
     """Reasons that appeared in, or disappeared from, each snapshot's report
     compared with the previous snapshot's report.
 
     ``reports`` holds the exported reports of several snapshots.  A reason is
     identified by segment, window size, level, type and its labelled path and
-    values.  Snapshots without any reason still count as the previous one.
+    values.  ``days`` lists the snapshots, so that one without any reason
+    still counts as the previous one.
     """
-    days = reports.select(SNAPSHOT).distinct()
     order = Window.orderBy(SNAPSHOT)
     pairs = days.withColumn("prev_ftime", F.lag(SNAPSHOT).over(order)).where(F.col("prev_ftime").isNotNull())
     now = reports.select(*REASON_IDENTITY, SNAPSHOT, F.col("metrics").alias("metrics_now"))
     before = reports.select(
         *REASON_IDENTITY, F.col(SNAPSHOT).alias("prev_ftime"), F.col("metrics").alias("metrics_before")
     )
-    pairs = broadcast_if_small(pairs)
+    pairs = pairs
     now = now.join(pairs, SNAPSHOT)
     before = before.join(pairs, "prev_ftime")
     both = now.join(before, [*REASON_IDENTITY, SNAPSHOT, "prev_ftime"], "full")

@@ -23,7 +23,7 @@ from cohortlens.plans.attribution import AttributionRun
 from cohortlens.sources import tables
 from cohortlens.sources.tables import COHORT, SEGMENT
 from cohortlens.spec import AttributionSpec
-from cohortlens.stages import broadcast_if_small, shared_dir
+from cohortlens.stages import shared_dir
 from cohortlens.streaming import orders_stream
 
 # Lesson types the weekly attribution covers when no catalogue is read.
@@ -130,7 +130,9 @@ def cohort_totals(spark: SparkSession, base_dir: str, snapshot: str | None = Non
 
 
 def path_catalogue_check(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _catalogue_check(tables.catalogue(spark, base_dir))
+    paths = tables.catalogue(spark, base_dir)
+    validate_catalogue(paths)
+    return _catalogue_check(paths)
 
 
 def path_cube(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
@@ -310,8 +312,13 @@ def strict_pareto_reasons(spark: SparkSession, base_dir: str, snapshot: str | No
 
 
 def weighted_attribution(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
-    """Attribution of full-course revenue per enrolled user."""
-    return _run(spark, base_dir, snapshot, success="transfer_money").report
+    """Attribution of full-course revenue per enrolled user, in units of money.
+
+    The report shows rates and their changes in percent; here they are amounts per user.
+    """
+    amounts = ("up_a_rate", "up_e_rate", "up_f_rate", "a_rate", "f_rate", "rate_change", "percentage_change")
+    report = _run(spark, base_dir, snapshot, success="transfer_money").report
+    return report.withColumns({c: F.col(c) / 100 for c in amounts})
 
 
 def write_read_back(spark: SparkSession, base_dir: str, snapshot: str | None = None,
@@ -328,7 +335,8 @@ def attribution_backfill(spark: SparkSession, base_dir: str, output: str | None
 
 
 def snapshot_attribution_delta(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    return backfill.snapshot_attribution_delta(attribution_backfill(spark, base_dir, output))
+    days = tables.enrolments(spark, base_dir).select(tables.SNAPSHOT).distinct()
+    return backfill.snapshot_attribution_delta(attribution_backfill(spark, base_dir, output), days)
 
 
 # -- other cohort analytics -----------------------------------------------

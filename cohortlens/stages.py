@@ -1,4 +1,4 @@
-"""Plan cuts, shared work folders and size-checked broadcasts.
+"""Plan cuts and shared work folders.
 
 Long attribution plans are cut at a few stages by writing them as Parquet
 under the cluster's shared checkpoint folder (``spark.checkpoint.dir``) and
@@ -14,10 +14,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a lookup side may have to be broadcast.
-BROADCAST_ROW_LIMIT = 200_000
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -68,15 +64,3 @@ class StageWriter:
 def cut(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """One-off plan cut for a stage that is not part of a larger run."""
     return StageWriter(spark).cut(df, name)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it has at most ``limit`` rows.
-
-    Lookup tables (labels, catalogue, cohort numbering, schedules) are small by
-    nature but nothing guarantees it; a count is cheap next to a broadcast of
-    an unexpectedly large side.  Beyond the limit the join is left to the
-    planner (sort-merge or shuffled hash).
-    """
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df

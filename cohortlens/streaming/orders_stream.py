@@ -1,9 +1,10 @@
 """Structured Streaming jobs over the payment event feed.
 
 Events arrive in ingest order, possibly redelivered (exact repeats) and
-possibly days after they happened.  Deduplication keys on (order_id,
-event_type) within a watermark on the ingest time, so its state is bounded
-while late events (old ``event_ts``, new ``ingest_ts``) are still counted.
+possibly days after they happened.  Deduplication remembers every (order_id,
+event_type) without a time limit: a backlog that arrives weeks late is counted
+in full and a copy is recognised however late it comes.  The state holds one
+key for each event, spread over the shuffle partitions.
 
 Both jobs keep their progress in a checkpoint folder: a stopped job resumes
 from its last committed micro-batch, and the sinks are idempotent (the file
@@ -20,11 +21,6 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.orders import EVENT_KEY, PAID, REFUNDED
 from cohortlens.sources.tables import COHORT, SEGMENT
-from cohortlens.stages import broadcast_if_small
-
-# How far apart in ingest time two copies of an event may arrive and still be
-# recognised as the same event.
-REDELIVERY_WINDOW = "7 days"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -50,16 +46,9 @@ def event_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(stream_source_path(spark, path))
 
 
-def deduplicated(events: DataFrame, redelivery_window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Each (order_id, event_type) once; its ingest time is the first arrival."""
-    # Watermarks need a session-zone timestamp; the stored column may be zone-less.
-    return (
-        events.withColumn("_arrival", F.col("ingest_ts").cast("timestamp"))
-        .withWatermark("_arrival", redelivery_window)
-        .dropDuplicatesWithinWatermark(list(EVENT_KEY))
-        .drop("_arrival")
-        .withColumnRenamed("ingest_ts", "first_ingest_ts")
-    )
+def deduplicated(events: DataFrame) -> DataFrame:
+    """Each (order_id, event_type) once, with the ingest time of the copy that came first."""
+    return events.dropDuplicates(list(EVENT_KEY)).withColumnRenamed("ingest_ts", "first_ingest_ts")
 
 
 def run_order_dedup(spark: SparkSession, source_path: str, schema, sink_path: str,
@@ -89,8 +78,8 @@ def _order_state(events: DataFrame) -> DataFrame:
 
     An order's events may name its camp on only one of them, so the camp is
     taken over all of the order's events.  An order has at most one event of
-    each type and repeats are equal, so max/min over repeats is exact: a
-    repeat that slips past the redelivery window is still counted once.
+    each type and repeats are equal, so max/min over repeats is exact and
+    needs no deduplication.
     """
     is_paid = F.col("event_type") == F.lit(PAID)
     is_ref = F.col("event_type") == F.lit(REFUNDED)
@@ -104,7 +93,7 @@ def _order_state(events: DataFrame) -> DataFrame:
 
 
 def _sales_by_cohort(orders: DataFrame, schedule: DataFrame) -> DataFrame:
-    camps = broadcast_if_small(schedule.select("camp_id", *SEGMENT, COHORT))
+    camps = schedule.select("camp_id", *SEGMENT, COHORT)
     return (
         orders.where(F.col("camp_id").isNotNull())
         .join(camps, "camp_id")
@@ -132,7 +121,7 @@ def run_net_sales(spark: SparkSession, source_path: str, schema, schedule: DataF
     per cohort against the small camp schedule, rewriting the (one row per
     cohort) result table, so a rerun of a batch after a failure is harmless.
     """
-    orders = _order_state(deduplicated(event_stream(spark, source_path, schema)))
+    orders = _order_state(event_stream(spark, source_path, schema))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         _sales_by_cohort(batch, schedule).write.mode("overwrite").parquet(table_path)
