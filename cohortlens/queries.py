@@ -271,6 +271,33 @@ def drilldown(spark: SparkSession, base_dir: str, snapshot: str | None = None) -
     )
 
 
+def _explained(run: AttributionRun, segments: DataFrame) -> DataFrame:
+    """Selected reasons of the given segments.
+
+    Paths that end in the product code or use the free-text campaign name
+    explain nothing that a reader can act on, so they are not searched.
+    """
+    dims = F.col("dims")
+    links = run.links.where(~F.array_contains(dims, "chan_name") & (F.element_at(dims, -1) != "sku"))
+    return search.drilldown(run.selected.join(segments, list(SEGMENT), "left_semi"), links, run.spec).select(
+        *SEGMENT, F.col("n_hist").cast("int").alias("n_hist"), "path_id", "key", "reason_type", F.col("metrics").alias("contribution"),
+        "cur_share", "hist_share", "cur_rate", "hist_rate")
+
+
+def triggered_attribution(spark: SparkSession, base_dir: str, snapshot: str | None = None,
+                          threshold: float = 0.1, window: int = 4) -> DataFrame:
+    """Reasons for the segments alone whose rate moved enough to need explaining (see ``change_trigger``)."""
+    run = _run(spark, base_dir, snapshot)
+    return _explained(run, history.change_trigger(run.headline, threshold, window).select(*SEGMENT))
+
+
+def attribution_from_start(spark: SparkSession, base_dir: str, snapshot: str | None = None,
+                           start: str = "20260302") -> DataFrame:
+    """Reasons against the cohorts counted from ``start``, for every segment that has that cohort."""
+    run = _run(spark, base_dir, snapshot, AttributionSpec(history_mode="start", history_start=start))
+    return _explained(run, run.numbering.where(F.col(COHORT) == start).select(*SEGMENT).distinct())
+
+
 def label_reasons(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
     run = _run(spark, base_dir, snapshot)
     return report.label_reasons(run.reasons, run.links, run.labels).select(

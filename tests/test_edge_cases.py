@@ -48,3 +48,16 @@ def test_backlog_and_redelivered_events_count_once(spark, tmp_path):
     assert run().count() == 2
     spark.createDataFrame([event(3, 1), event(4, 2), event(1, 28)], schema).write.mode("append").parquet(source)
     assert sorted(r["order_id"] for r in run().collect()) == [1, 2, 3, 4]
+
+
+def test_triggered_attribution_explains_moved_segments_only(spark, small_dir):
+    from cohortlens import queries
+
+    segment = ["school_subject", "lesson_type"]
+    moved = {tuple(r) for r in queries.change_trigger(spark, small_dir).select(*segment).collect()}
+    found = queries.triggered_attribution(spark, small_dir).select(*segment, "n_hist", "path_id", "key", "reason_type").collect()
+    everything = queries.drilldown(spark, small_dir).select(*segment, "n_hist", "path_id", "key", "reason_type").collect()
+    assert found and {(r[0], r[1]) for r in found} <= moved
+    key = lambda rows: {(r[0], r[1], r[2], r[3], tuple(r[4]), r[5]) for r in rows}
+    assert key(found) <= key(everything)
+    assert queries.attribution_from_start(spark, small_dir).count() > 0
