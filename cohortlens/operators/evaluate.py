@@ -12,13 +12,13 @@ expected to the rates.  Each child's part of either gap is its contribution.
 A Jensen-Shannon style surprise of the split decides whether the split is
 searched at all.
 
-All per-parent sums are window aggregates partitioned by the parent group,
-so one shuffle serves the sums, the last-key lookup and the reserve ranking.
+Per-parent sums are aggregated before the shuffle and joined back to the
+children, so a parent with very many children is spread over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.metrics import (
@@ -93,17 +93,16 @@ def evaluate_splits(fallback: DataFrame) -> DataFrame:
     js_all, and the child's contributions with their explanation columns.
     """
     terms = child_terms(fallback)
-    grp = Window.partitionBy(*GROUP)
-    forecast_raw = F.sum(F.col("c1") * F.col("f_rate")).over(grp)
-    last_f = F.max_by(F.col("f_rate"), F.col("key")).over(grp)
-    out = (
-        terms.withColumn("actual", round9(F.sum(F.col("c0") * F.col("t0")).over(grp)))
-        .withColumn("expected", round9(F.sum(F.col("c0") * F.col("f_rate")).over(grp)))
-        .withColumn("forecast", round9(F.when(forecast_raw == 0, last_f).otherwise(forecast_raw)))
-        .withColumn("js_u_sum", F.sum("js_u").over(grp))
-        .withColumn("js_t_sum", F.sum("js_t").over(grp))
+    forecast_raw = F.sum(F.col("c1") * F.col("f_rate"))
+    last_f = F.max_by(F.col("f_rate"), F.col("key"))
+    splits = terms.groupBy(*GROUP).agg(
+        round9(F.sum(F.col("c0") * F.col("t0"))).alias("actual"),
+        round9(F.sum(F.col("c0") * F.col("f_rate"))).alias("expected"),
+        round9(F.when(forecast_raw == 0, last_f).otherwise(forecast_raw)).alias("forecast"),
+        F.sum("js_u").alias("js_u_sum"),
+        F.sum("js_t").alias("js_t_sum"),
     )
-    return contributions(out)
+    return contributions(terms.join(splits, list(GROUP)))
 
 
 def contributions(ev: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ overall move:
 
 Mix reasons are reported as ``ratio_dim`` and rate reasons as ``rate_dim``;
 a child may be both.  Selection only depends on the data of the split, so it
-is computed for every split in one windowed pass; the drill-down then keeps
-a level-l split only if its parent key was selected (for either reason) on
-the parent path at level l-1, as a chain of left-semi joins over small tables.
+is computed for every split in one pass; only children above a bar take part,
+so a parent with very many children is never gathered in one task.  The
+drill-down then keeps a child only if every key above it was selected (for
+either reason), in one join for all levels.
 """
 
 from __future__ import annotations
@@ -31,16 +32,19 @@ from cohortlens.spec import AttributionSpec
 MIX = "ratio_dim"
 RATE = "rate_dim"
 
+WINDOW_KEY = (*SEGMENT, "n_hist")
 REASON_KEY = (*SEGMENT, "n_hist", "path_id", "key", "reason_type")
 
 
-def _pick(ev: DataFrame, value: str, pp: str, direct_bar: float, reserve_bar: float,
-          spec: AttributionSpec, prefix: str) -> DataFrame:
-    grp = Window.partitionBy(*GROUP)
+def _candidates(value: str, pp: str, direct_bar: float, reserve_bar: float, prefix: str) -> dict:
     same_way = direction(F.col(pp)) == F.col("overall_direction")
     direct = F.col("gated") & (F.col(value) > F.lit(direct_bar)) & same_way
     reserve = F.col("gated") & ~direct & (F.col(value) > F.lit(reserve_bar)) & same_way
-    ev = ev.withColumn(f"{prefix}_direct", direct).withColumn(f"{prefix}_reserve", reserve)
+    return {f"{prefix}_direct": direct, f"{prefix}_reserve": reserve}
+
+
+def _pick(ev: DataFrame, value: str, direct_bar: float, spec: AttributionSpec, prefix: str) -> DataFrame:
+    grp = Window.partitionBy(*GROUP)
     n_direct = F.sum(F.col(f"{prefix}_direct").cast("int")).over(grp)
     ranked = Window.partitionBy(*GROUP, f"{prefix}_reserve").orderBy(F.col(value).desc(), F.col("key").desc())
     rank = F.row_number().over(ranked)
@@ -59,7 +63,7 @@ def _pick(ev: DataFrame, value: str, pp: str, direct_bar: float, reserve_bar: fl
 
 
 def select_reasons(evaluated: DataFrame, head: DataFrame, spec: AttributionSpec) -> DataFrame:
-    """Mark, for every split, the children selected as mix and rate reasons.
+    """The children of every split above a bar, marked where selected as mix and rate reasons.
 
     ``head`` is the headline (overall direction per segment and window).
     """
@@ -67,20 +71,33 @@ def select_reasons(evaluated: DataFrame, head: DataFrame, spec: AttributionSpec)
     ev = evaluated.join(overall, [*SEGMENT, "n_hist"]).withColumn(
         "gated", round9(F.col("js_u_sum") + F.col("js_t_sum")) > F.lit(spec.js_gate)
     )
-    ev = _pick(ev, "mix", "mix_pp", spec.mix_direct, spec.mix_reserve, spec, "mix")
-    ev = _pick(ev, "rate", "rate_pp", spec.rate_direct, spec.rate_reserve, spec, "rate")
-    return ev
+    flags = _candidates("mix", "mix_pp", spec.mix_direct, spec.mix_reserve, "mix") | _candidates(
+        "rate", "rate_pp", spec.rate_direct, spec.rate_reserve, "rate"
+    )
+    ev = ev.withColumns(flags).where(" OR ".join(flags))
+    ev = _pick(ev, "mix", spec.mix_direct, spec, "mix")
+    return _pick(ev, "rate", spec.rate_direct, spec, "rate")
 
 
 def reason_rows(selected: DataFrame) -> DataFrame:
     """One row per (child, reason type) selected; ``metrics`` is its contribution."""
-    mix = selected.where(F.col("mix_selected")).withColumn("reason_type", F.lit(MIX)).withColumn(
-        "metrics", F.col("mix")
-    )
-    rate = selected.where(F.col("rate_selected")).withColumn("reason_type", F.lit(RATE)).withColumn(
-        "metrics", F.col("rate")
+    def reason(kind: str, value: str):
+        found = F.struct(F.lit(kind).alias("reason_type"), F.col(value).alias("metrics"))
+        return F.when(F.col(f"{value}_selected"), found)
+
+    kinds = F.array_compact(F.array(reason(MIX, "mix"), reason(RATE, "rate")))
+    return selected.withColumn("_reason", F.explode(kinds)).select(*selected.columns, "_reason.*")
+
+
+def paths_above(links: DataFrame) -> DataFrame:
+    """Every shorter path that a searched path starts with: ``path_id``, ``above_id``, ``above_lvl``."""
+    first = links.where(F.col("is_first"))
+    above = first.select("lesson_type", "dims", F.col("path_id").alias("above_id"))
+    starts = first.where(F.col("lvl") > 1).select(
+        "lesson_type", "path_id", "dims", F.explode(F.sequence(F.lit(1), F.col("lvl") - 1)).alias("above_lvl")
     )
-    return mix.unionByName(rate)
+    starts = starts.withColumn("dims", F.slice(F.col("dims"), F.lit(1), F.col("above_lvl")))
+    return starts.join(above, ["lesson_type", "dims"]).select("path_id", "above_id", "above_lvl")
 
 
 def drilldown(selected: DataFrame, links: DataFrame, spec: AttributionSpec) -> DataFrame:
@@ -89,31 +106,27 @@ def drilldown(selected: DataFrame, links: DataFrame, spec: AttributionSpec) -> D
     ``selected`` is the output of ``select_reasons`` (every split, searched or
     not).  Only the first id of a repeated path is searched, and a lesson
     type's paths are searched down to its depth; a type without one is
-    searched down to its longest path.
+    searched down to its longest path.  A child is reached when all of the
+    keys above it were selected.
     """
     longest = links.groupBy("lesson_type").agg(F.max("lvl").alias("lvl")).collect()
     depths = {r["lesson_type"]: r["lvl"] for r in longest} | dict(spec.depth or {})
-
-    searchable = links.where(F.col("is_first")).select("path_id")
     depth = F.create_map(*[x for k, v in depths.items() for x in (F.lit(k), F.lit(v))])
-    chosen = selected.where(F.col("mix_selected") | F.col("rate_selected")).join(
-        searchable, "path_id", "left_semi"
+    chosen = (
+        selected.where(F.col("mix_selected") | F.col("rate_selected"))
+        .join(links.where(F.col("is_first")).select("path_id"), "path_id", "left_semi")
+        .where(F.col("lvl") <= F.element_at(depth, F.col("lesson_type")))
     )
-    chosen = chosen.where(F.col("lvl") <= F.element_at(depth, F.col("lesson_type")))
-    levels = [chosen.where(F.col("lvl") == 1)]
-    for lvl in range(2, max(depths.values(), default=1) + 1):
-        frontier = levels[-1].select(
-            *SEGMENT,
-            "n_hist",
-            F.col("path_id").alias("parent_path_id"),
-            F.col("key").alias("parent_key"),
-        ).distinct()
-        levels.append(
-            chosen.where(F.col("lvl") == lvl).join(
-                frontier, [*SEGMENT, "n_hist", "parent_path_id", "parent_key"], "left_semi"
-            )
-        )
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return reason_rows(out)
+    above = chosen.select(*WINDOW_KEY, F.col("path_id").alias("above_id"), F.col("key").alias("above_key"))
+    selected_above = (
+        chosen.select(*WINDOW_KEY, "path_id", "key")
+        .join(paths_above(links), "path_id")
+        .withColumn("above_key", F.slice(F.col("key"), F.lit(1), F.col("above_lvl")))
+        .join(above, [*WINDOW_KEY, "above_id", "above_key"])
+        .groupBy(*WINDOW_KEY, "path_id", "key")
+        .agg(F.count(F.lit(1)).alias("_above"))
+    )
+    reached = chosen.join(selected_above, [*WINDOW_KEY, "path_id", "key"], "left").where(
+        F.coalesce(F.col("_above"), F.lit(0)) == F.col("lvl") - 1
+    )
+    return reason_rows(reached.drop("_above"))

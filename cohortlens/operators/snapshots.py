@@ -65,10 +65,9 @@ def late_enrolments(all_rows: DataFrame) -> DataFrame:
     out = enrol.join(expected, COHORT).where(
         F.col("first_seen") > F.col("expected_first")
     )
-    ords = cal
     out = out.join(
-        ords.select(F.col("ftime").alias("first_seen"), F.col("snap_ord").alias("_o1")), "first_seen"
-    ).join(ords.select(F.col("ftime").alias("expected_first"), F.col("snap_ord").alias("_o0")), "expected_first")
+        cal.select(F.col("ftime").alias("first_seen"), F.col("snap_ord").alias("_o1")), "first_seen"
+    ).join(cal.select(F.col("ftime").alias("expected_first"), F.col("snap_ord").alias("_o0")), "expected_first")
     return out.select(
         "buy_order_id", "camp_id", COHORT, "expected_first", "first_seen",
         (F.col("_o1") - F.col("_o0")).cast("int").alias("snapshots_late"),
@@ -99,29 +98,26 @@ STATE_COLUMNS = (
 )
 
 
-def snapshot_state(snapshot_rows: DataFrame) -> DataFrame:
-    """One row per enrolment of one snapshot, repeated rows collapsed."""
-    return snapshot_rows.groupBy("buy_order_id").agg(
+def snapshot_states(rows: DataFrame) -> DataFrame:
+    """One row per snapshot and enrolment, repeated rows collapsed."""
+    return rows.groupBy("ftime", "buy_order_id").agg(
         F.min("member_id").alias("member_id"),
         F.min("camp_id").alias("camp_id"),
         F.min("school_subject").alias("school_subject"),
         F.min("lesson_type").alias("lesson_type"),
         F.min(COHORT).alias(COHORT),
-        F.min("ftime").alias("first_ftime"),
-        F.max("ftime").alias("last_ftime"),
         _converted().cast("int").alias("is_transfer"),
         F.max("transfer_money").alias("transfer_money"),
-    ).select(*STATE_COLUMNS)
+    ).withColumns({"first_ftime": F.col("ftime"), "last_ftime": F.col("ftime")}).select(*STATE_COLUMNS)
 
 
-def merge_state(state: DataFrame, update: DataFrame) -> DataFrame:
-    """Upsert enrolment rows: keep the earliest first_ftime and the values of
-    the latest snapshot.  Merging the same snapshot twice changes nothing."""
+def latest_states(states: DataFrame) -> DataFrame:
+    """One row per enrolment: the earliest first_ftime and the values of the
+    latest snapshot.  Snapshots may come in any order and repeatedly."""
     latest = F.struct(*[F.col(c) for c in ("last_ftime", "is_transfer", "transfer_money",
                                            "member_id", "camp_id", "school_subject",
                                            "lesson_type", COHORT)])
-    both = state.select(*STATE_COLUMNS).unionByName(update.select(*STATE_COLUMNS))
-    merged = both.groupBy("buy_order_id").agg(
+    merged = states.groupBy("buy_order_id").agg(
         F.min("first_ftime").alias("first_ftime"), F.max(latest).alias("_l")
     )
     return merged.select(

@@ -117,7 +117,9 @@ class AttributionRun:
 
     @cached_property
     def evaluated(self) -> DataFrame:
-        return self.stages.cut(evaluate.evaluate_splits(self.fallback()), "evaluated")
+        # the splits' sums and their children both read the cells with their history rates
+        cells = self.stages.cut(self.fallback(), "fallback")
+        return self.stages.cut(evaluate.evaluate_splits(cells), "evaluated")
 
     @cached_property
     def selected(self) -> DataFrame:
@@ -125,7 +127,7 @@ class AttributionRun:
 
     @cached_property
     def reasons(self) -> DataFrame:
-        return search.drilldown(self.selected, self.links, self.spec)
+        return self.stages.cut(search.drilldown(self.selected, self.links, self.spec), "reasons")
 
     @cached_property
     def report(self) -> DataFrame:

@@ -1,11 +1,10 @@
 """Writing attribution results, backfilling all snapshots, and the latest
 enrolment state.
 
-Results are written as one partition per snapshot (``ftime``) with dynamic
-partition overwrite, so rerunning a snapshot replaces only its partition.  A
-partition folder appears only when its job commits, which makes the set of
-present partitions a reliable record of finished snapshots: the backfill
-skips them on a rerun.
+Results are written as one partition folder per snapshot (``ftime``), so
+rerunning a snapshot replaces only its partition.  A folder is marked complete
+when its job commits, which makes the marked folders a reliable record of
+finished snapshots: the backfill skips them on a rerun.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators.report import export_strings
-from cohortlens.operators.snapshots import merge_state, snapshot_state
+from cohortlens.operators.snapshots import latest_states, snapshot_states
 from cohortlens.plans.attribution import AttributionRun
 from cohortlens.sources.tables import SNAPSHOT, scan_partition
 from cohortlens.spec import AttributionSpec
@@ -77,6 +76,7 @@ def attribution_backfill(spark: SparkSession, source: DataFrame, labels: DataFra
             continue
         run = AttributionRun(spark, scan_partition(source, day), labels, paths, day, spec, stages=stages)
         write_partition(export_report(run), path, day)
+        stages.drop()
     return read_partitions(spark, path)
 
 
@@ -102,7 +102,6 @@ def snapshot_attribution_delta(reports: DataFrame, days: DataFrame) -> DataFrame
     before = reports.select(
         *REASON_IDENTITY, F.col(SNAPSHOT).alias("prev_ftime"), F.col("metrics").alias("metrics_before")
     )
-    pairs = pairs
     now = now.join(pairs, SNAPSHOT)
     before = before.join(pairs, "prev_ftime")
     both = now.join(before, [*REASON_IDENTITY, SNAPSHOT, "prev_ftime"], "full")
@@ -116,22 +115,27 @@ def snapshot_attribution_delta(reports: DataFrame, days: DataFrame) -> DataFrame
 
 
 def enrolment_latest_state(spark: SparkSession, source: DataFrame, state_root: str | None = None) -> DataFrame:
-    """Upsert every snapshot, in day order, into a state table keyed by
-    enrolment, and return the final state.
+    """Upsert the snapshots not merged yet into a state table keyed by enrolment, and return it.
 
-    Each merge writes a new version of the state below ``state_root`` and
-    reads it back, so each step starts from committed files.  Merging a
-    snapshot again leaves the state unchanged.
+    Each call with new snapshots writes one new version below ``state_root``:
+    first the state, then the list of snapshots merged into it.  A version
+    counts once its list is complete, so a call that was stopped is repeated
+    from the version before it.  Without new snapshots nothing is written.
     """
     root = state_root or os.path.join(shared_dir(spark), "latest_state", uuid.uuid4().hex)
-    days = sorted(r[0] for r in source.select(SNAPSHOT).distinct().collect())
-    state = None
-    for i, day in enumerate(days):
-        update = snapshot_state(scan_partition(source, day))
-        merged = update if state is None else merge_state(state, update)
-        target = os.path.join(root, f"v{i:05d}")
-        merged.write.mode("overwrite").parquet(target)
-        state = spark.read.schema(merged.schema).parquet(target)
-    if state is None:
-        return snapshot_state(source.limit(0))
-    return state
+    states, merged_days = os.path.join(root, "states"), os.path.join(root, "merged")
+    last = max(finished_snapshots(spark, merged_days, "version"), default=None)
+    at = lambda table, version: os.path.join(table, f"version={version}")
+    days = source.select(SNAPSHOT).distinct()
+    done = set() if last is None else {r[0] for r in spark.read.parquet(at(merged_days, last)).collect()}
+    new = sorted({r[0] for r in days.collect()} - done)
+    updates = snapshot_states(source.where(F.col(SNAPSHOT).isin(new)))
+    if last is not None:
+        before = spark.read.schema(updates.schema).parquet(at(states, last))
+        if not new:
+            return before
+        updates = before.unionByName(updates)
+    version = f"{int(last or 0) + 1:06d}"
+    latest_states(updates).write.mode("overwrite").parquet(at(states, version))
+    days.where(F.col(SNAPSHOT).isin([*done, *new])).write.mode("overwrite").parquet(at(merged_days, version))
+    return spark.read.schema(updates.schema).parquet(at(states, version))
