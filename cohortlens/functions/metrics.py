@@ -107,6 +107,11 @@ def readable_detail(detail: Column) -> Column:
     return att.isNotNull() & les.isNotNull()
 
 
+def attended_lessons(detail: Column) -> Column:
+    """Lessons attended, null where the learning detail is unreadable."""
+    return F.when(readable_detail(detail), _detail_fields(detail)[0])
+
+
 def completed_lessons(detail: Column) -> Column:
     """True when the learning detail is readable with lessons > 0 and
     attended >= lessons."""

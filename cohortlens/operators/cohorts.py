@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.metrics import completed_lessons, readable_detail, safe_div
+from cohortlens.functions.metrics import attended_lessons, completed_lessons, readable_detail, safe_div
 from cohortlens.operators.prepare import SENTINEL, SENTINEL_REPLACEMENT, lesson_weeks
 from cohortlens.sources.tables import COHORT, SEGMENT
 
@@ -65,6 +65,35 @@ def completion_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def lesson_dropoff(rows: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Per cohort and lesson: members whose camp has that lesson, those who
+    reached it, and how many of these converted.
+
+    The number of lessons is the camp's own; rows with an unreadable learning
+    detail or an unknown camp are left out.  A lesson nobody reached has its
+    row, with a null rate.
+    """
+    seen = (
+        rows.select(*COHORT_KEY, "camp_id", "is_transfer", attended_lessons(F.col("learning_detail")).alias("attended"))
+        .where(F.col("attended").isNotNull())
+        .groupBy(*COHORT_KEY, "camp_id", "attended")
+        .agg(F.count(F.lit(1)).alias("n"), _flag("is_transfer").alias("t"))
+    )
+    lessons = F.explode(F.sequence(F.lit(1), F.col("lessons"))).alias("lesson")
+    reached = F.col("attended") >= F.col("lesson")
+    return (
+        seen.join(schedule.select("camp_id", "lessons").where("lessons >= 1"), "camp_id")
+        .select(*COHORT_KEY, "attended", "n", "t", lessons)
+        .groupBy(*COHORT_KEY, "lesson")
+        .agg(
+            F.sum("n").alias("enrolled"),
+            F.sum(F.when(reached, F.col("n")).otherwise(0)).alias("reached"),
+            F.sum(F.when(reached, F.col("t")).otherwise(0)).alias("transfers"),
+        )
+        .withColumn("rate", safe_div(F.col("transfers"), F.col("reached")).cast("double"))
+    )
+
+
 def cohort_rate_series(all_rows: DataFrame) -> DataFrame:
     """Conversion rate of every cohort in every snapshot, with its age in
     whole weeks (rounded down) at the snapshot."""
@@ -292,6 +321,17 @@ SELECT school_subject, lesson_type, start_dayno, count(*) AS users,
 FROM {_NEWEST} GROUP BY ALL
 """
 
+LESSON_DROPOFF_SQL = f"""
+WITH r AS (
+  SELECT e.school_subject, e.lesson_type, e.start_dayno, s.lessons, coalesce(e.is_transfer = 1, false) AS won,
+         CAST(json_extract(learning_detail, '$.attended') AS BIGINT) AS attended
+  FROM (SELECT * FROM {_NEWEST} WHERE {_READABLE}) e JOIN camp_schedule s USING (camp_id))
+SELECT school_subject, lesson_type, start_dayno, lesson, count(*) AS enrolled,
+       count(*) FILTER (attended >= lesson) AS reached, count(*) FILTER (attended >= lesson AND won) AS transfers,
+       CAST(transfers AS DOUBLE) / nullif(reached, 0) AS rate
+FROM r, LATERAL (SELECT unnest(range(1, CAST(lessons AS BIGINT) + 1)) AS lesson) GROUP BY ALL
+"""
+
 COHORT_RATE_SERIES_SQL = """
 SELECT ftime, school_subject, lesson_type, start_dayno,
        CAST(floor(date_diff('day', strptime(start_dayno, '%Y%m%d'), strptime(ftime, '%Y%m%d')) / 7) AS INTEGER)

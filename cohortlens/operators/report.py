@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.metrics import number_text, pct2
+from cohortlens.functions.metrics import number_text, pct2, round9
+from cohortlens.operators.evaluate import GROUP
 from cohortlens.operators.search import REASON_KEY
-from cohortlens.sources.tables import SEGMENT
+from cohortlens.sources.tables import SEGMENT, SNAPSHOT
 
 MAX_LEVELS = 6
 ABSENT = "-1"
@@ -141,6 +142,45 @@ def reason_text(report: DataFrame) -> DataFrame:
     )
 
 
+def expected_rate_text(evaluated: DataFrame, links: DataFrame, labels: DataFrame, gate: float = 0.4295) -> DataFrame:
+    """One sentence per surprising split with the conversion rate expected there."""
+    names = labels.where(F.col("domain") == DIM_NAME_DOMAIN).select(F.col("code").alias("dim"), "label")
+    paths = (
+        links.select("path_id", F.posexplode("dims").alias("pos", "dim")).join(names, "dim", "left")
+        .groupBy("path_id").agg(F.array_sort(F.collect_list(F.struct("pos", F.coalesce("label", "dim").alias("name")))).alias("parts"))
+        .select("path_id", F.array_join("parts.name", "-").alias("names"))
+    )
+    splits = evaluated.where(round9(F.col("js_u_sum") + F.col("js_t_sum")) > gate).select(*GROUP, "expected").dropDuplicates(list(GROUP))
+    sentence = F.concat(
+        F.lit("Split by "), F.col("names"), F.lit(": expected conversion rate "), F.format_string("%.2f", pct2(F.col("expected"))), F.lit("%.")
+    )
+    return splits.join(paths, "path_id").select(*GROUP, sentence.alias("sentence"))
+
+
+def reason_runs(reasons: DataFrame, days: DataFrame) -> DataFrame:
+    """Unbroken runs of reports that contain a reason, one row for each run.
+
+    ``reasons`` holds the reasons of several reports, told apart by ``ftime``.
+    ``days`` lists all reports, so that one without any reason ends the runs.
+    """
+    order = Window.orderBy(SNAPSHOT)  # a short list
+    numbered = days.select(SNAPSHOT).distinct().select(
+        SNAPSHOT, F.row_number().over(order).alias("nth"), F.lead(SNAPSHOT).over(order).isNull().alias("is_last")
+    )
+    # Within a run, the report's number and the reason's own count rise together.
+    own = F.row_number().over(Window.partitionBy(*REASON_KEY).orderBy("nth"))
+    return (
+        reasons.select(*REASON_KEY, SNAPSHOT).join(numbered, SNAPSHOT)
+        .withColumn("run", F.col("nth") - own)
+        .groupBy(*REASON_KEY, "run")
+        .agg(
+            F.min(SNAPSHOT).alias("first_ftime"), F.max(SNAPSHOT).alias("last_ftime"),
+            F.count(F.lit(1)).cast("int").alias("reports"), F.max("is_last").alias("is_current"),
+        )
+        .drop("run")
+    )
+
+
 def top_reasons(report: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` strongest reasons per segment and window by |contribution|
     (ties broken by level, path, key and reason type for a stable order)."""

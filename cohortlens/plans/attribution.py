@@ -61,8 +61,7 @@ class AttributionRun:
 
     @cached_property
     def prepared(self) -> DataFrame:
-        keep = () if self.success == "is_transfer" else (self.success,)
-        out = prepare_enrolments(self.rows, self.labels, keep=keep)
+        out = prepare_enrolments(self.rows, self.labels, keep=(*self.dims, self.success))
         if self.success != "is_transfer":
             out = out.withColumn(self.success, F.coalesce(F.col(self.success).cast("double"), F.lit(0.0)))
         kinds = self.links.select("lesson_type").distinct()

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import cohorts, cube, evaluate, history, orders, prepare, report, search, snapshots
+from cohortlens.operators import cohorts, cube, evaluate, history, orders, prepare, report, sales, search, snapshots
 from cohortlens.operators.catalogue import ROOT_PATH_ID, path_catalogue_check as _catalogue_check
 from cohortlens.operators.catalogue import validate_catalogue
 from cohortlens.plans import backfill
@@ -271,15 +271,19 @@ def drilldown(spark: SparkSession, base_dir: str, snapshot: str | None = None) -
     )
 
 
-def _explained(run: AttributionRun, segments: DataFrame) -> DataFrame:
-    """Selected reasons of the given segments.
+def _explained_cells(run: AttributionRun, segments: DataFrame) -> DataFrame:
+    """Selected reasons of the given segments, with all that is known of their cells.
 
     Paths that end in the product code or use the free-text campaign name
     explain nothing that a reader can act on, so they are not searched.
     """
     dims = F.col("dims")
     links = run.links.where(~F.array_contains(dims, "chan_name") & (F.element_at(dims, -1) != "sku"))
-    return search.drilldown(run.selected.join(segments, list(SEGMENT), "left_semi"), links, run.spec).select(
+    return search.drilldown(run.selected.join(segments, list(SEGMENT), "left_semi"), links, run.spec)
+
+
+def _explained(run: AttributionRun, segments: DataFrame) -> DataFrame:
+    return _explained_cells(run, segments).select(
         *SEGMENT, F.col("n_hist").cast("int").alias("n_hist"), "path_id", "key", "reason_type", F.col("metrics").alias("contribution"),
         "cur_share", "hist_share", "cur_rate", "hist_rate")
 
@@ -298,6 +302,52 @@ def attribution_from_start(spark: SparkSession, base_dir: str, snapshot: str | N
     return _explained(run, run.numbering.where(F.col(COHORT) == start).select(*SEGMENT).distinct())
 
 
+def teacher_attribution(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
+    """The newest cohort's rate change by teacher site and by teacher within the site.
+
+    Every site and teacher of the newest cohort has a row for each window,
+    whether or not it is a reason.  Site rows have no teacher; a teacher's name
+    is the roster's.
+    """
+    paths = [["teacher_location"], ["teacher_location", "teacher_id"]]
+    catalogue = spark.createDataFrame(
+        [(i, kind, len(dims), dims) for i, (kind, dims) in enumerate(((k, p) for k in ATTRIBUTED_KINDS for p in paths), 1)],
+        "path_id long, lesson_type string, lvl long, dims array<string>")
+    rows, day = _snapshot(spark, base_dir, snapshot)
+    run = AttributionRun(spark, rows, tables.labels(spark, base_dir), catalogue, day)
+    cell = [*SEGMENT, "n_hist", "path_id", "key"]
+    reasons = run.reasons.groupBy(*cell).agg(
+        F.max(F.col("reason_type") == search.MIX).alias("is_mix"), F.max(F.col("reason_type") == search.RATE).alias("is_rate"))
+    names = tables.read_table(spark, base_dir, "teacher_roster").select("teacher_id", "teacher_name")
+    return (
+        run.evaluated.join(reasons, cell, "left")
+        .withColumn("teacher_id", F.get("key", F.lit(1))).join(names, "teacher_id", "left")
+        .select(
+            *SEGMENT, "n_hist", F.col("key")[0].alias("teacher_location"), "teacher_id", "teacher_name", "n",
+            "mix", "rate", "cur_share", "hist_share", "mix_pp", "cur_rate", "hist_rate", "rate_pp",
+            F.coalesce("is_mix", F.lit(False)).alias("is_mix_reason"), F.coalesce("is_rate", F.lit(False)).alias("is_rate_reason"))
+    )
+
+
+def reason_stability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In how many consecutive weekly reports each reason has appeared.
+
+    All reports are made in one run: a segment of one snapshot is a segment of its own.
+    """
+    rows = tables.enrolments(spark, base_dir)
+    subject = F.struct(tables.SNAPSHOT, "school_subject")
+    run = AttributionRun(
+        spark, rows.withColumn("school_subject", subject), tables.labels(spark, base_dir), tables.catalogue(spark, base_dir), "")
+    reasons = _explained(run, run.numbering.select(*SEGMENT).distinct())
+    reasons = reasons.withColumn(tables.SNAPSHOT, F.col("school_subject.ftime")).withColumn("school_subject", F.col("school_subject.school_subject"))
+    return report.reason_runs(reasons, rows.select(tables.SNAPSHOT).distinct())
+
+
+def expected_rate_text(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
+    run = _run(spark, base_dir, snapshot)
+    return report.expected_rate_text(run.evaluated, run.links, run.labels)
+
+
 def label_reasons(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
     run = _run(spark, base_dir, snapshot)
     return report.label_reasons(run.reasons, run.links, run.labels).select(
@@ -354,6 +404,17 @@ def write_read_back(spark: SparkSession, base_dir: str, snapshot: str | None = N
     return backfill.write_read_back(spark, run, output or _work_dir(spark, "attribution_output"))
 
 
+def report_csv(spark: SparkSession, base_dir: str, snapshot: str | None = None, output: str | None = None) -> DataFrame:
+    """The report of all segments as CSV files for readers without Spark, read back from the files."""
+    run = _run(spark, base_dir, snapshot)
+    reasons = run.stages.cut(_explained_cells(run, run.numbering.select(*SEGMENT).distinct()), "explained")
+    labelled = report.explode_levels(report.label_reasons(reasons, run.links, run.labels))
+    text = report.export_strings(report.report_columns(labelled, run.snapshot))
+    path = output or _work_dir(spark, "attribution_csv")
+    tables.write_csv(text, path)
+    return tables.read_csv(spark, path, text.schema)
+
+
 def attribution_backfill(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     return backfill.attribution_backfill(
         spark, tables.enrolments(spark, base_dir), tables.labels(spark, base_dir),
@@ -377,6 +438,15 @@ def completion_counts(spark: SparkSession, base_dir: str, snapshot: str | None =
     return cohorts.completion_counts(_snapshot(spark, base_dir, snapshot)[0])
 
 
+def lesson_dropoff(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
+    return cohorts.lesson_dropoff(_snapshot(spark, base_dir, snapshot)[0], _schedule(spark, base_dir))
+
+
+def gmv_change_drivers(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
+    rows = _kind_rows(_snapshot(spark, base_dir, snapshot)[0])
+    return sales.gmv_change_drivers(rows, history.window_membership(cube.cohort_numbering(rows)))
+
+
 def cohort_rate_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.cohort_rate_series(tables.enrolments(spark, base_dir))
 
@@ -466,6 +536,14 @@ def cohort_net_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.cohort_net_sales(_events(spark, base_dir), _schedule(spark, base_dir))
 
 
+def gmv_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.gmv_forecast(_events(spark, base_dir), _schedule(spark, base_dir))
+
+
+def gmv_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sales.gmv_alerts(_events(spark, base_dir), _schedule(spark, base_dir))
+
+
 def conversion_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.conversion_lag(_events(spark, base_dir), _schedule(spark, base_dir))
 

@@ -6,7 +6,7 @@ parameters.  They are defined beside the operators they describe and are
 collected here by query name; tests compare each query with its statement.
 """
 
-from cohortlens.operators import catalogue, cohorts, cube, evaluate, history, orders, prepare, snapshots
+from cohortlens.operators import catalogue, cohorts, cube, evaluate, history, orders, prepare, sales, snapshots
 
 REFERENCE_SQL: dict[str, str] = {
     "scan_partition": prepare.SCAN_PARTITION_SQL,
@@ -39,6 +39,10 @@ REFERENCE_SQL: dict[str, str] = {
     "cohort_totals": cohorts.COHORT_TOTALS_SQL,
     "cohort_revenue": cohorts.COHORT_REVENUE_SQL,
     "completion_counts": cohorts.COMPLETION_COUNTS_SQL,
+    "lesson_dropoff": cohorts.LESSON_DROPOFF_SQL,
+    "gmv_change_drivers": sales.GMV_CHANGE_DRIVERS_SQL,
+    "gmv_forecast": sales.GMV_FORECAST_SQL,
+    "gmv_alerts": sales.GMV_ALERTS_SQL,
     "cohort_rate_series": cohorts.COHORT_RATE_SERIES_SQL,
     "weeks_level_totals": cohorts.WEEKS_LEVEL_TOTALS_SQL,
     "channel_mix_shift": cohorts.CHANNEL_MIX_SHIFT_SQL,

@@ -68,3 +68,18 @@ def labels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalogue(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "attribution_paths")
+
+
+# Quotes are doubled, as spreadsheets expect; an empty text is written as two quotes and a null as nothing.
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# What the reader takes for null internally; never written.
+NO_VALUE = "\0null"
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write text columns as CSV files with a header that ``read_csv`` reads back unchanged."""
+    df.write.mode("overwrite").options(**CSV_FORMAT).csv(path)
+
+
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    return spark.read.schema(schema).options(**CSV_FORMAT, multiLine=True, nullValue=NO_VALUE, emptyValue="").csv(path)
