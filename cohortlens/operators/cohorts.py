@@ -1,8 +1,8 @@
 """Cohort, teacher, camp and label analytics over one snapshot.
 
 Every operator takes scanned snapshot rows (the 29 source columns) and is a
-grouped aggregation; lookups against small tables are broadcast only after a
-size check.  A null conversion flag counts as 0 throughout.
+grouped aggregation; joins with small lookup tables carry no hints, the planner
+broadcasts them by their real size.  A null conversion flag counts as 0 throughout.
 """
 
 from __future__ import annotations

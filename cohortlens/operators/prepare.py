@@ -1,7 +1,7 @@
 """Cleaning of one enrolment snapshot into attribution-ready rows.
 
 Each step is a column expression over the scanned rows; the only join is the
-site-label lookup, which is broadcast after a size check.
+site-label lookup, which the planner broadcasts by its real size.
 """
 
 from __future__ import annotations

@@ -28,19 +28,21 @@ def snapshot_calendar(all_rows: DataFrame) -> DataFrame:
 
 
 def duplicate_rows_report(all_rows: DataFrame) -> DataFrame:
-    """Per snapshot: rows, distinct enrolments, repeated rows and exact repeats."""
-    per = all_rows.groupBy("ftime").agg(
-        F.count(F.lit(1)).alias("rows"), F.countDistinct("buy_order_id").alias("enrolments")
-    )
-    distinct_rows = (
-        all_rows.select(*SOURCE_COLUMNS).distinct().groupBy("ftime").agg(F.count(F.lit(1)).alias("_d"))
-    )
-    return per.join(distinct_rows, "ftime").select(
-        "ftime",
-        "rows",
-        "enrolments",
-        (F.col("rows") - F.col("enrolments")).alias("repeated_rows"),
-        (F.col("rows") - F.col("_d")).alias("exact_repeats"),
+    """Per snapshot: rows, distinct enrolments, repeated rows and exact repeats.
+
+    Rows of one enrolment are compared by a 64-bit hash of all columns, so only
+    that hash is shuffled.  The hash skips nulls; the flags tell where they are.
+    """
+    digest = F.xxhash64(*SOURCE_COLUMNS, *[F.isnull(c) for c in SOURCE_COLUMNS])
+    return (
+        all_rows.groupBy("ftime", "buy_order_id", digest.alias("digest")).agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("ftime", "buy_order_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("variants"))
+        .groupBy("ftime").agg(
+            F.sum("n").alias("rows"),
+            F.count("buy_order_id").alias("enrolments"),
+            F.sum(F.col("n") - F.col("variants")).alias("exact_repeats"),
+        )
+        .select("ftime", "rows", "enrolments", (F.col("rows") - F.col("enrolments")).alias("repeated_rows"), "exact_repeats")
     )
 
 
@@ -74,16 +76,16 @@ def late_enrolments(all_rows: DataFrame) -> DataFrame:
     )
 
 
-def conversion_state(all_rows: DataFrame) -> DataFrame:
-    """Per snapshot and enrolment: converted (any row with flag 1), member, camp."""
-    return all_rows.groupBy("ftime", "buy_order_id").agg(
-        _converted().alias("converted"), F.min("member_id").alias("member_id"), F.min("camp_id").alias("camp_id")
+def converted_enrolments(all_rows: DataFrame) -> DataFrame:
+    """Enrolments with any converted row in a snapshot, with their member and camp."""
+    return all_rows.where(F.col("is_transfer") == 1).groupBy("ftime", "buy_order_id").agg(
+        F.min("member_id").alias("member_id"), F.min("camp_id").alias("camp_id")
     )
 
 
 def snapshot_changes(all_rows: DataFrame) -> DataFrame:
     """Enrolments converted in a snapshot and not in the snapshot before it."""
-    state = conversion_state(all_rows).where(F.col("converted") == 1)
+    state = converted_enrolments(all_rows)
     prev = snapshot_calendar(all_rows).where(F.col("prev_ftime").isNotNull()).select("ftime", "prev_ftime")
     now = state.join(prev, "ftime")
     before = state.select(F.col("ftime").alias("prev_ftime"), "buy_order_id")
