@@ -89,11 +89,6 @@ def catalogue_dims(paths: DataFrame) -> list[str]:
     return sorted(r.d for r in rows)
 
 
-def catalogue_kinds(paths: DataFrame) -> list[str]:
-    """Lesson types that have a path catalogue (a handful of values)."""
-    return sorted(r.lesson_type for r in paths.select("lesson_type").distinct().collect())
-
-
 # Reference SQL (DuckDB).  Catalogue rows with their canonical id, whether the
 # path is the first of its dims, and the canonical id of the parent path.
 LINKED_PATHS_SQL = """

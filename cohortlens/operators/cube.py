@@ -66,41 +66,45 @@ def cohort_totals_cells(fine: DataFrame) -> DataFrame:
     )
 
 
-def path_cells(fine: DataFrame, paths: DataFrame, dims: list[str]) -> DataFrame:
-    """Cube cells of every catalogue path from finest-grain cells.
+def keyed_cells(fine: DataFrame, paths: DataFrame, with_root: bool = False) -> DataFrame:
+    """Each finest-grain cell once for every path of its lesson type that it has a key for, not yet summed.
 
     The catalogue (configuration, read to the driver) becomes one array of
     keys for each lesson type, whose elements are plain column references.
+    ``with_root`` adds the cell to the cohort total, whatever is null in it.
     """
+    root = F.struct(F.lit(ROOT_PATH_ID).cast("long").alias("path_id"), F.lit(0).alias("lvl"), empty_key().alias("key"))
     by_type: dict[str, list] = {}
     for p in paths.select("lesson_type", "path_id", "lvl", "dims").collect():
         complete = reduce(and_, [F.col(d).isNotNull() for d in p["dims"]])
-        by_type.setdefault(p["lesson_type"], []).append(F.struct(
-            F.lit(p["path_id"]).cast("long").alias("path_id"), F.lit(p["lvl"]).alias("lvl"),
+        by_type.setdefault(p["lesson_type"], [root] if with_root else []).append(F.struct(
+            F.lit(p["path_id"]).cast("long").alias("path_id"), F.lit(int(p["lvl"])).alias("lvl"),
             F.when(complete, F.array(*[F.col(d).cast("string") for d in p["dims"]])).alias("key")))
     cells = F.lit(None).cast("array<struct<path_id:bigint,lvl:int,key:array<string>>>")
     for kind, keys in by_type.items():
         cells = F.when(F.col("lesson_type") == kind, F.array(*keys)).otherwise(cells)
-    keyed = fine.select(*SEGMENT, COHORT, "n", "t", F.explode(cells).alias("cell")).select(*SEGMENT, COHORT, "n", "t", "cell.*")
-    return (
-        keyed.where(F.col("key").isNotNull())
-        .groupBy(*SEGMENT, COHORT, "path_id", "lvl", "key")
-        .agg(F.sum("n").alias("n"), F.sum("t").alias("t"))
-        .select(*SEGMENT, COHORT, "path_id", F.col("lvl").cast("int").alias("lvl"), "key", "n", "t")
-    )
+    measures = [c for c in fine.columns if c not in (*SEGMENT, COHORT, *catalogue_dims(paths))]
+    keyed = fine.select(*SEGMENT, COHORT, *measures, F.explode(cells).alias("cell"))
+    return keyed.select(*SEGMENT, COHORT, "cell.*", *measures).where(F.col("key").isNotNull())
+
+
+def path_cells(fine: DataFrame, paths: DataFrame) -> DataFrame:
+    """Cube cells of every catalogue path from finest-grain cells."""
+    return keyed_cells(fine, paths).groupBy(*SEGMENT, COHORT, "path_id", "lvl", "key").agg(
+        F.sum("n").alias("n"), F.sum("t").alias("t"))
 
 
 def path_cube(prepared: DataFrame, paths: DataFrame, success: str = "is_transfer", dims=None) -> DataFrame:
     """Cube cells of every path (no root rows)."""
     dims = dims or catalogue_dims(paths)
-    return path_cells(finest_cells(prepared, dims, success), paths, dims)
+    return path_cells(finest_cells(prepared, dims, success), paths)
 
 
 def cube_with_totals(prepared: DataFrame, paths: DataFrame, success: str = "is_transfer", dims=None) -> DataFrame:
     """Cube cells plus the root cell of every segment and cohort."""
     dims = dims or catalogue_dims(paths)
     fine = finest_cells(prepared, dims, success)
-    return path_cells(fine, paths, dims).unionByName(cohort_totals_cells(fine))
+    return path_cells(fine, paths).unionByName(cohort_totals_cells(fine))
 
 
 def cell_shares(cells: DataFrame, links: DataFrame) -> DataFrame:

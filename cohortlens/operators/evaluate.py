@@ -37,35 +37,25 @@ from cohortlens.sources.tables import SEGMENT
 GROUP = (*SEGMENT, "n_hist", "path_id", "parent_key")
 
 
-def support_fallback(current: DataFrame, hist: DataFrame,
-                     min_support: int = 30, root_fallback: str = "zero") -> DataFrame:
-    """History rate ``f_rate`` per newest-cohort cell.
+def support_fallback(current: DataFrame, min_support: int = 30, root_fallback: str = "zero") -> DataFrame:
+    """History rate ``f_rate`` per newest-cohort cell (root cells left out).
 
     A cell with at least ``min_support`` history users uses its own history
     rate.  Otherwise a first-level cell gets 0 (``root_fallback='zero'``) or
     the window's overall rate (``'overall'``), and a deeper cell borrows its
     parent's history rate (0 when the parent has no history).  The fallback
-    climbs one level only.
+    climbs one level only.  ``used_parent`` is true for every cell with too
+    little history, also for a first-level cell that gets 0.
     """
     if root_fallback not in ("zero", "overall"):
         raise ValueError(f"unknown root_fallback {root_fallback!r}")
-    cells = current.where(F.col("path_id") != ROOT_PATH_ID).withColumnRenamed("pkey", "parent_key")
-    parent_hist = hist.select(
-        *SEGMENT,
-        "n_hist",
-        F.col("path_id").alias("parent_path_id"),
-        F.col("key").alias("parent_key"),
-        F.col("hn").alias("_phn"),
-        F.col("ht").alias("_pht"),
-    )
-    joined = cells.join(parent_hist, [*SEGMENT, "n_hist", "parent_path_id", "parent_key"], "left")
     own = safe_div(F.col("ht"), F.col("hn")).cast("double")
-    parent_rate = F.coalesce(safe_div(F.col("_pht"), F.col("_phn")).cast("double"), F.lit(0.0))
+    parent_rate = F.coalesce(safe_div(F.col("pht"), F.col("phn")).cast("double"), F.lit(0.0))
     low = F.col("hn") < F.lit(min_support)
-    first_level = F.col("lvl") == 1
     root_rate = F.lit(0.0) if root_fallback == "zero" else parent_rate
-    f_rate = F.when(~low, own).when(first_level, root_rate).otherwise(parent_rate)
-    return joined.withColumn("f_rate", f_rate).withColumn("used_parent", low).drop("_phn", "_pht")
+    f_rate = F.when(~low, own).when(F.col("lvl") == 1, root_rate).otherwise(parent_rate)
+    cells = current.where(F.col("path_id") != ROOT_PATH_ID).withColumnRenamed("pkey", "parent_key")
+    return cells.withColumn("f_rate", f_rate).withColumn("used_parent", low).drop("phn", "pht")
 
 
 def child_terms(fallback: DataFrame) -> DataFrame:

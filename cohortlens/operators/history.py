@@ -5,14 +5,21 @@ segment ('end' mode), or N cohorts counted forward from a chosen start cohort
 ('start' mode).  Window membership is a small table (segment, n_hist, cohort)
 of at most segments x 36 rows; joining cube cells with it and summing gives
 every window's history in one aggregation.
+
+The weekly report needs only keys that the newest cohort has.  For these the
+cohorts stay side by side in one row per key, and the windows are running sums
+over them (``newest_cells`` and ``newest_with_history``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.metrics import change_rate, direction, pct2, safe_div
+from cohortlens.functions.metrics import change_rate, direction, path_parent, pct2, safe_div
 from cohortlens.operators.catalogue import ROOT_PATH_ID
 from cohortlens.operators.cube import CUBE_CTES_SQL
 from cohortlens.sources.tables import COHORT, SEGMENT
@@ -25,9 +32,9 @@ def check_history_mode(mode: str) -> None:
         raise ValueError(f"unknown history mode {mode!r}; expected one of {HISTORY_MODES}")
 
 
-def window_membership(numbering: DataFrame, max_windows: int = 8, mode: str = "end",
-                      start_day: str | None = None) -> DataFrame:
-    """History cohorts of every window size, per segment.
+def history_steps(numbering: DataFrame, max_windows: int = 8, mode: str = "end",
+                  start_day: str | None = None) -> DataFrame:
+    """History cohorts of each segment with the windows that hold them, ``first_n`` to ``last_n``.
 
     ``numbering`` is the output of ``cohort_numbering``.  For a segment with k
     cohorts, N runs from 1 to min(k-1, max_windows).  In 'end' mode window N
@@ -37,23 +44,25 @@ def window_membership(numbering: DataFrame, max_windows: int = 8, mode: str = "e
     """
     check_history_mode(mode)
     k = F.col("n_cohorts")
-    last_n = F.least(k - 1, F.lit(max_windows))
     if mode == "end":
-        rows = numbering.where((F.col("cohort_ord") < k) & (F.col("cohort_ord") >= k - F.lit(max_windows)))
-        first_n = k - F.col("cohort_ord")
+        rows, first_n = numbering, k - F.col("cohort_ord")
     else:
         if start_day is None:
             raise ValueError("history mode 'start' needs a start day")
         starts = numbering.where(F.col(COHORT) == F.lit(start_day)).select(
             *SEGMENT, F.col("cohort_ord").alias("_s")
         )
-        rows = numbering.join(starts, list(SEGMENT)).where(
-            (F.col("cohort_ord") >= F.col("_s")) & (F.col("cohort_ord") < F.col("_s") + F.lit(max_windows))
-        )
-        first_n = F.col("cohort_ord") - F.col("_s") + 1
+        rows, first_n = numbering.join(starts, list(SEGMENT)), F.col("cohort_ord") - F.col("_s") + 1
+    steps = rows.withColumn("first_n", first_n).withColumn("last_n", F.least(k - 1, F.lit(max_windows)))
+    return steps.where("first_n BETWEEN 1 AND last_n").select(*SEGMENT, COHORT, "current_dayno", "first_n", "last_n")
+
+
+def window_membership(numbering: DataFrame, max_windows: int = 8, mode: str = "end",
+                      start_day: str | None = None) -> DataFrame:
+    """History cohorts of every window size, per segment (see ``history_steps``)."""
     return (
-        rows.where(first_n <= last_n)
-        .select(*SEGMENT, COHORT, "current_dayno", F.explode(F.sequence(first_n, last_n)).alias("n_hist"))
+        history_steps(numbering, max_windows, mode, start_day)
+        .select(*SEGMENT, COHORT, "current_dayno", F.explode(F.sequence("first_n", "last_n")).alias("n_hist"))
         .select(*SEGMENT, F.col("n_hist").cast("int").alias("n_hist"), "current_dayno", COHORT)
     )
 
@@ -89,23 +98,72 @@ def current_cells(shares: DataFrame, membership: DataFrame) -> DataFrame:
     return shares.join(wins, [*SEGMENT, COHORT])
 
 
-def current_vs_history(shares: DataFrame, membership: DataFrame, hist: DataFrame) -> DataFrame:
-    """Newest-cohort cells beside their history sums for every window.
+def newest_cells(keyed: DataFrame, steps: DataFrame, max_windows: int = 8) -> DataFrame:
+    """One row for each key of the newest cohort, with its counts in every cohort that some window holds.
 
-    Keys without history get zeros; keys seen only in history produce no row.
+    ``keyed`` is the output of ``keyed_cells``, root included.  ``users`` and
+    ``successes`` are arrays: first the newest cohort, then the one that windows
+    1 and up hold, the one that 2 and up hold, and so on; null where a cohort
+    lacks the key.
+    """
+    windows = steps.groupBy(*SEGMENT).agg(F.max("current_dayno").alias("current_dayno"), F.max("last_n").alias("windows"))
+    placed = (
+        keyed.join(windows, list(SEGMENT))
+        .join(steps.select(*SEGMENT, COHORT, "first_n"), [*SEGMENT, COHORT], "left")
+        .where(F.col("first_n").isNotNull() | (F.col(COHORT) == F.col("current_dayno")))
+    )
+    places = [F.col(COHORT) == F.col("current_dayno"), *[F.col("first_n") == i for i in range(1, max_windows + 1)]]
+    sums = {f"{c}{i}": F.sum(F.when(here, F.col(c))) for i, here in enumerate(places) for c in ("n", "t")}
+    summed = placed.groupBy(*SEGMENT, "current_dayno", "windows", "path_id", "lvl", "key").agg(
+        *[total.alias(name) for name, total in sums.items()])
+    side_by_side = lambda c: F.array(*[F.col(f"{c}{i}") for i in range(len(places))])
+    return summed.where("n0 IS NOT NULL").select(
+        *SEGMENT, F.col("current_dayno").alias(COHORT), "windows", "path_id", "lvl", "key",
+        side_by_side("n").alias("users"), side_by_side("t").alias("successes"))
+
+
+def _in_window(counts: Column, window: int, held: Column | None = None) -> Column:
+    """Sum over the history cohorts of a window, or over those of them for which ``held`` has a value."""
+    each = [F.coalesce(F.get(counts, F.lit(i)) if held is None else F.when(F.get(held, F.lit(i)).isNotNull(), F.get(counts, F.lit(i))), F.lit(0))
+            for i in range(1, window + 1)]
+    return reduce(add, each)
+
+
+def newest_with_history(cells: DataFrame, links: DataFrame, max_windows: int = 8) -> DataFrame:
+    """Newest-cohort cells beside their history sums, one row for each window.
+
+    ``cells`` is the output of ``newest_cells``.  ``hn, ht`` are the key's own
+    users and successes, ``hpn, hpt`` its parent's over the cohorts in which the
+    key occurs, and ``phn, pht`` its parent's over the whole window.  Keys
+    without history get zeros; keys seen only in history produce no row.  Root
+    rows are their own parent.
     """
-    cur = current_cells(shares, membership)
-    h = hist.select(*SEGMENT, "n_hist", "path_id", "key", "hn", "ht", "hpn", "hpt")
-    joined = cur.join(h, [*SEGMENT, "n_hist", "path_id", "key"], "left")
-    for c in ("hn", "ht", "hpn", "hpt"):
-        joined = joined.withColumn(c, F.coalesce(F.col(c), F.lit(0)))
-    return joined
+    parents = cells.select(
+        *SEGMENT, F.col("path_id").alias("parent_path_id"), F.col("key").alias("pkey"),
+        F.col("users").alias("parent_users"), F.col("successes").alias("parent_successes"))
+    own = cells.join(links.select("path_id", "parent_path_id"), "path_id", "left").withColumn("pkey", path_parent(F.col("key")))
+    both = own.join(parents, [*SEGMENT, "parent_path_id", "pkey"], "left").withColumns({
+        "parent_users": F.coalesce("parent_users", "users"), "parent_successes": F.coalesce("parent_successes", "successes")})
+    users, wins, parent_users, parent_wins = (F.col(c) for c in ("users", "successes", "parent_users", "parent_successes"))
+    windows = F.array(*[
+        F.struct(
+            F.lit(n).alias("n_hist"), _in_window(users, n).alias("hn"), _in_window(wins, n).alias("ht"),
+            _in_window(parent_users, n, users).alias("hpn"), _in_window(parent_wins, n, users).alias("hpt"),
+            _in_window(parent_users, n).alias("phn"), _in_window(parent_wins, n).alias("pht"))
+        for n in range(1, max_windows + 1)])
+    counts = {"n": users[0], "t": wins[0], "parent_n": parent_users[0], "parent_t": parent_wins[0]}
+    share = lambda c: F.col(c) / F.greatest(F.col(f"parent_{c}"), F.lit(1))
+    return (
+        both.withColumns(counts).withColumns({"n_share": share("n"), "t_share": share("t")})
+        .select(*SEGMENT, COHORT, "path_id", "lvl", "key", "parent_path_id", "pkey", *counts, "n_share", "t_share",
+                F.inline(F.slice(windows, F.lit(1), F.col("windows"))))
+    )
 
 
 def headline(current: DataFrame) -> DataFrame:
     """Per segment and window: newest cohort rate, history rate, change, direction.
 
-    ``current`` is the output of ``current_vs_history``; the root rows carry
+    ``current`` is the output of ``newest_with_history``; the root rows carry
     the cohort total and the window totals.
     """
     root = current.where(F.col("path_id") == ROOT_PATH_ID)

@@ -3,12 +3,14 @@
 One run covers one snapshot: every segment (subject, lesson type) with a path
 catalogue and every history window at once, with segments and windows as
 grouping keys instead of driver loops.  The plan is cut (written to the
-shared folder and read back) after the cube with parent shares, the history
-roll-up, the newest-cohort evaluation and the reason selection, which keeps
-each optimizer pass small and makes the written stages the recovery point if
-executors are lost.
-
-Only cohorts that some window or the newest cohort needs are cubed.
+shared folder and read back) after the cube of the newest cohort's keys, their
+history, the evaluation and the reason selection, which keeps each optimizer
+pass small and makes the written stages the recovery point if executors are
+lost.
+
+Only cohorts that some window or the newest cohort needs are cubed, and only
+keys that the newest cohort has go on from there.  The full cube with parent
+shares and its history are made for the queries that ask for them.
 """
 
 from __future__ import annotations
@@ -71,6 +73,12 @@ class AttributionRun:
     def numbering(self) -> DataFrame:
         return self.stages.cut(cube.cohort_numbering(self.prepared), "cohorts")
 
+    @cached_property
+    def steps(self) -> DataFrame:
+        return history.history_steps(
+            self.numbering, self.spec.max_windows, self.spec.history_mode, self.spec.history_start
+        )
+
     @cached_property
     def membership(self) -> DataFrame:
         return history.window_membership(
@@ -79,28 +87,31 @@ class AttributionRun:
 
     # -- cube and history ---------------------------------------------------
 
+    @cached_property
+    def needed_rows(self) -> DataFrame:
+        """Prepared rows of the newest cohorts and of those that some window holds."""
+        days = self.steps.select(*SEGMENT, COHORT).unionByName(self.steps.select(*SEGMENT, F.col("current_dayno").alias(COHORT)))
+        return self.prepared.join(days.distinct(), [*SEGMENT, COHORT], "left_semi")
+
     @cached_property
     def shares(self) -> DataFrame:
         """Cube cells with parent shares for the cohorts the run needs."""
-        rows = self.prepared
-        if self.prune_cohorts:
-            needed = self.membership.select(*SEGMENT, COHORT).unionByName(
-                history.windows_of(self.membership).select(
-                    *SEGMENT, F.col("current_dayno").alias(COHORT)
-                )
-            ).distinct()
-            rows = rows.join(needed, [*SEGMENT, COHORT], "left_semi")
+        rows = self.needed_rows if self.prune_cohorts else self.prepared
         # the cube feeds both sides of the parent join, so it is written once
         cells = self.stages.cut(cube.cube_with_totals(rows, self.paths, self.success, self.dims), "cells")
         return self.stages.cut(cube.cell_shares(cells, self.links), "shares")
 
     @cached_property
     def hist(self) -> DataFrame:
-        return self.stages.cut(history.history_rollup(self.shares, self.membership), "history")
+        return history.history_rollup(self.shares, self.membership)
 
     @cached_property
     def current(self) -> DataFrame:
-        return history.current_vs_history(self.shares, self.membership, self.hist)
+        """Newest-cohort cells beside their history, one row for each window."""
+        fine = cube.finest_cells(self.needed_rows, self.dims, self.success)
+        keyed = cube.keyed_cells(fine, self.paths, with_root=True)
+        cells = self.stages.cut(history.newest_cells(keyed, self.steps, self.spec.max_windows), "newest")
+        return self.stages.cut(history.newest_with_history(cells, self.links, self.spec.max_windows), "current")
 
     @cached_property
     def headline(self) -> DataFrame:
@@ -109,16 +120,11 @@ class AttributionRun:
     # -- evaluation and search ---------------------------------------------
 
     def fallback(self, root_fallback: str | None = None) -> DataFrame:
-        return evaluate.support_fallback(
-            self.current, self.hist, self.spec.min_support,
-            root_fallback or self.spec.root_fallback,
-        )
+        return evaluate.support_fallback(self.current, self.spec.min_support, root_fallback or self.spec.root_fallback)
 
     @cached_property
     def evaluated(self) -> DataFrame:
-        # the splits' sums and their children both read the cells with their history rates
-        cells = self.stages.cut(self.fallback(), "fallback")
-        return self.stages.cut(evaluate.evaluate_splits(cells), "evaluated")
+        return self.stages.cut(evaluate.evaluate_splits(self.fallback()), "evaluated")
 
     @cached_property
     def selected(self) -> DataFrame:
@@ -133,9 +139,3 @@ class AttributionRun:
         labelled = report.label_reasons(self.reasons, self.links, self.labels)
         return report.report_columns(report.explode_levels(labelled), self.snapshot)
 
-
-def attribution_report(spark: SparkSession, rows: DataFrame, labels: DataFrame, paths: DataFrame,
-                       snapshot: str, spec: AttributionSpec | None = None,
-                       success: str = "is_transfer") -> DataFrame:
-    """The typed weekly report of one snapshot."""
-    return AttributionRun(spark, rows, labels, paths, snapshot, spec, success).report

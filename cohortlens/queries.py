@@ -53,24 +53,17 @@ def _kind_rows(rows: DataFrame, kinds=ATTRIBUTED_KINDS) -> DataFrame:
     return rows.where(F.col("lesson_type").isin(*kinds))
 
 
-def _segment_history(rows: DataFrame, spec: AttributionSpec | None = None, kinds=ATTRIBUTED_KINDS):
-    """Numbering, windows and root-level history straight from the rows, for
+def _segment_history(rows: DataFrame, spec: AttributionSpec | None = None, kinds=ATTRIBUTED_KINDS) -> DataFrame:
+    """The newest cohort's totals beside their history, straight from the rows, for
     queries that need only cohort totals."""
     spec = spec or AttributionSpec()
     rows = _kind_rows(rows, kinds)
-    numbering = cube.cohort_numbering(rows)
-    membership = history.window_membership(numbering, spec.max_windows, spec.history_mode, spec.history_start)
+    steps = history.history_steps(cube.cohort_numbering(rows), spec.max_windows, spec.history_mode, spec.history_start)
     totals = rows.groupBy(*SEGMENT, COHORT).agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.coalesce(F.col("is_transfer"), F.lit(0))).alias("t")
-    )
-    shares = totals.select(
-        *SEGMENT, COHORT, F.lit(ROOT_PATH_ID).cast("long").alias("path_id"), F.lit(0).alias("lvl"),
-        cube.empty_key().alias("key"), "n", "t",
-        F.col("n").alias("parent_n"), F.col("t").alias("parent_t"),
-    )
-    hist = history.history_rollup(shares, membership)
-    current = history.current_vs_history(shares, membership, hist)
-    return numbering, membership, current
+    ).select(*SEGMENT, COHORT, F.lit(ROOT_PATH_ID).cast("long").alias("path_id"), F.lit(0).alias("lvl"), cube.empty_key().alias("key"), "n", "t")
+    no_links = rows.sparkSession.createDataFrame([], "path_id long, parent_path_id long")
+    return history.newest_with_history(history.newest_cells(totals, steps, spec.max_windows), no_links, spec.max_windows)
 
 
 def _work_dir(spark: SparkSession, name: str) -> str:
@@ -191,7 +184,7 @@ def current_vs_history(spark: SparkSession, base_dir: str, snapshot: str | None
 
 def headline(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
     rows, _ = _snapshot(spark, base_dir, snapshot)
-    return history.headline(_segment_history(rows)[2])
+    return history.headline(_segment_history(rows))
 
 
 def headline_text(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:

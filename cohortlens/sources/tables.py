@@ -55,12 +55,6 @@ def scan_partition(df: DataFrame, snapshot: str) -> DataFrame:
     return df.where(F.col(SNAPSHOT) == F.lit(snapshot)).select(*SOURCE_COLUMNS)
 
 
-def snapshot_rows(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
-    """Convenience: the rows of snapshot ``snapshot`` (default: the newest)."""
-    src = enrolments(spark, base_dir)
-    return scan_partition(src, resolve_snapshot(src, snapshot))
-
-
 def labels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Display labels, one row per (domain, code)."""
     return read_table(spark, base_dir, "dim_labels").dropDuplicates(["domain", "code"])

@@ -60,7 +60,3 @@ class StageWriter:
             path = sc._jvm.org.apache.hadoop.fs.Path(where)
             path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
 
-
-def cut(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """One-off plan cut for a stage that is not part of a larger run."""
-    return StageWriter(spark).cut(df, name)

@@ -53,13 +53,12 @@ def test_drilldown_needs_every_key_above(spark):
 
 
 def test_cells_with_less_than_thirty_history_users_borrow_a_rate(spark):
-    cell = "school_subject string, lesson_type string, n_hist int, path_id long, "
+    # the deeper cells' parent has 25 of 100, the whole window 50 of 100
     current = spark.createDataFrame(
-        [(*SEG, 2, 2, ["a", str(n)], ["a"], 1, n, n) for n in (29, 30, 31)] + [(*SEG, 1, 1, ["a"], [], 0, 29, 29)],
-        cell + "lvl int, key array<string>, pkey array<string>, parent_path_id long, hn long, ht long")
-    hist = spark.createDataFrame([(*SEG, 1, ["a"], 100, 25), (*SEG, 0, [], 100, 50)],
-                                 cell + "key array<string>, hn long, ht long")
-    rates = lambda root: {r["key"][-1]: r["f_rate"] for r in support_fallback(current, hist, 30, root).collect()}
+        [(*SEG, 2, 2, ["a", str(n)], ["a"], 1, n, n, 100, 25) for n in (29, 30, 31)] + [(*SEG, 1, 1, ["a"], [], 0, 29, 29, 100, 50)],
+        "school_subject string, lesson_type string, n_hist int, path_id long, lvl int, key array<string>, "
+        "pkey array<string>, parent_path_id long, hn long, ht long, phn long, pht long")
+    rates = lambda root: {r["key"][-1]: r["f_rate"] for r in support_fallback(current, 30, root).collect()}
     assert rates("zero") == {"29": 0.25, "30": 1.0, "31": 1.0, "a": 0.0}
     assert rates("overall")["a"] == 0.5
 
