@@ -34,12 +34,13 @@ class AttributionRun:
     ``rows`` are the scanned rows of the snapshot (29 source columns),
     ``labels`` the display labels and ``paths`` the path catalogue.
     ``success`` names the column summed as successes: the conversion flag, or
-    a money column for revenue per enrolled user.
+    a money column for revenue per enrolled user.  ``keep`` names source columns
+    that the prepared rows carry besides.
     """
 
     def __init__(self, spark: SparkSession, rows: DataFrame, labels: DataFrame, paths: DataFrame,
                  snapshot: str, spec: AttributionSpec | None = None, success: str = "is_transfer",
-                 stages: StageWriter | None = None, prune_cohorts: bool = True):
+                 stages: StageWriter | None = None, prune_cohorts: bool = True, keep: tuple[str, ...] = ()):
         self.spark = spark
         self.rows = rows
         self.labels = labels
@@ -49,6 +50,7 @@ class AttributionRun:
         self.success = success
         self.stages = stages or StageWriter(spark)
         self.prune_cohorts = prune_cohorts
+        self.keep = keep
 
     # -- inputs -------------------------------------------------------------
 
@@ -63,7 +65,7 @@ class AttributionRun:
 
     @cached_property
     def prepared(self) -> DataFrame:
-        out = prepare_enrolments(self.rows, self.labels, keep=(*self.dims, self.success))
+        out = prepare_enrolments(self.rows, self.labels, keep=(*self.dims, self.success, *self.keep))
         if self.success != "is_transfer":
             out = out.withColumn(self.success, F.coalesce(F.col(self.success).cast("double"), F.lit(0.0)))
         kinds = self.links.select("lesson_type").distinct()
@@ -105,13 +107,20 @@ class AttributionRun:
     def hist(self) -> DataFrame:
         return history.history_rollup(self.shares, self.membership)
 
+    @cached_property
+    def fine(self) -> DataFrame:
+        return cube.finest_cells(self.needed_rows, self.dims, self.success)
+
+    @cached_property
+    def newest(self) -> DataFrame:
+        """The newest cohort's keys with their counts in each cohort."""
+        keyed = cube.keyed_cells(self.fine, self.paths, with_root=True)
+        return self.stages.cut(history.newest_cells(keyed, self.steps, self.spec.max_windows), "newest")
+
     @cached_property
     def current(self) -> DataFrame:
         """Newest-cohort cells beside their history, one row for each window."""
-        fine = cube.finest_cells(self.needed_rows, self.dims, self.success)
-        keyed = cube.keyed_cells(fine, self.paths, with_root=True)
-        cells = self.stages.cut(history.newest_cells(keyed, self.steps, self.spec.max_windows), "newest")
-        return self.stages.cut(history.newest_with_history(cells, self.links, self.spec.max_windows), "current")
+        return self.stages.cut(history.newest_with_history(self.newest, self.links, self.spec.max_windows), "current")
 
     @cached_property
     def headline(self) -> DataFrame:

@@ -15,7 +15,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators import cohorts, cube, evaluate, history, orders, prepare, report, sales, search, snapshots
+from cohortlens.operators import (
+    cohorts, cube, evaluate, history, intervals, orders, pareto, prepare, report, sales, search, snapshots,
+)
 from cohortlens.operators.catalogue import ROOT_PATH_ID, path_catalogue_check as _catalogue_check
 from cohortlens.operators.catalogue import validate_catalogue
 from cohortlens.plans import backfill
@@ -41,11 +43,11 @@ def _snapshot(spark: SparkSession, base_dir: str, snapshot: str | None):
 
 def _run(spark: SparkSession, base_dir: str, snapshot: str | None = None,
          spec: AttributionSpec | None = None, success: str = "is_transfer",
-         prune_cohorts: bool = True) -> AttributionRun:
+         prune_cohorts: bool = True, keep: tuple[str, ...] = ()) -> AttributionRun:
     rows, day = _snapshot(spark, base_dir, snapshot)
     return AttributionRun(
         spark, rows, tables.labels(spark, base_dir), tables.catalogue(spark, base_dir), day,
-        spec, success, prune_cohorts=prune_cohorts,
+        spec, success, prune_cohorts=prune_cohorts, keep=keep,
     )
 
 
@@ -288,6 +290,26 @@ def triggered_attribution(spark: SparkSession, base_dir: str, snapshot: str | No
     return _explained(run, history.change_trigger(run.headline, threshold, window).select(*SEGMENT))
 
 
+def _all_explained(run: AttributionRun) -> DataFrame:
+    """Reasons of every segment whose newest cohort has one before it."""
+    return run.stages.cut(_explained_cells(run, history.change_trigger(run.headline, 0.0, 1).select(*SEGMENT)), "explained")
+
+
+def pareto_report(spark: SparkSession, base_dir: str, snapshot: str | None = None, enough: float = 0.8) -> DataFrame:
+    """A short list of reasons that together explain ``enough`` of the rate change, each enrolment counted once."""
+    run = _run(spark, base_dir, snapshot)
+    moved = run.headline.where("direction <> 'flat'").select(*SEGMENT, "n_hist")
+    reasons = _all_explained(run).join(moved, [*SEGMENT, "n_hist"], "left_semi")
+    return pareto.pareto_report(run.fine, run.paths, run.steps, run.current, reasons, run.stages, enough)
+
+
+def reason_intervals(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
+    """Every reason with the range within which its influence may vary by chance."""
+    run = _run(spark, base_dir, snapshot, keep=("buy_order_id",))
+    return intervals.reason_intervals(
+        _all_explained(run), run.newest, run.links, run.needed_rows, run.paths, run.steps, run.spec.min_support)
+
+
 def attribution_from_start(spark: SparkSession, base_dir: str, snapshot: str | None = None,
                            start: str = "20260302") -> DataFrame:
     """Reasons against the cohorts counted from ``start``, for every segment that has that cohort."""
