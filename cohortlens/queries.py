@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import (
-    cohorts, cube, evaluate, history, intervals, orders, pareto, prepare, report, sales, search, snapshots,
+    cohorts, cube, evaluate, history, intervals, maturity, orders, pareto, prepare, report, sales, search, snapshots,
 )
 from cohortlens.operators.catalogue import ROOT_PATH_ID, path_catalogue_check as _catalogue_check
 from cohortlens.operators.catalogue import validate_catalogue
@@ -462,6 +462,21 @@ def gmv_change_drivers(spark: SparkSession, base_dir: str, snapshot: str | None
     return sales.gmv_change_drivers(rows, history.window_membership(cube.cohort_numbering(rows)))
 
 
+def equal_age_conversion(spark: SparkSession, base_dir: str, snapshot: str | None = None,
+                         horizon: int = 70, window: int = 4) -> DataFrame:
+    """Conversion of every cohort at an age that older ones are compared at too, and the rate to expect in the end."""
+    rows, day = _snapshot(spark, base_dir, snapshot)
+    return maturity.equal_age_conversion(rows, _events(spark, base_dir), day, horizon, window)
+
+
+def significant_changes(spark: SparkSession, base_dir: str, snapshot: str | None = None,
+                        horizon: int = 70, window: int = 4, level: float = 0.05) -> DataFrame:
+    """Segments and slices whose newest cohort converts better or worse than chance explains."""
+    run = _run(spark, base_dir, snapshot, keep=("camp_id",))
+    cells = maturity.cell_tables(run.prepared, _events(spark, base_dir), run.paths, run.dims, run.snapshot, horizon, window)
+    return maturity.significant_changes(run.stages.cut(cells, "tested"), run.links, level)
+
+
 def cohort_rate_series(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohorts.cohort_rate_series(tables.enrolments(spark, base_dir))
 
