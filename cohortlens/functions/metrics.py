@@ -95,9 +95,16 @@ def path_parent(key: Column) -> Column:
 
 
 def _detail_fields(detail: Column):
-    # Numbers written as text don't parse as bigint; the pattern rejects text around the object.
-    parsed = F.from_json(F.when(detail.rlike(r"^\s*\{[^{}]*\}\s*$"), detail), "attended bigint, lessons bigint")
-    return parsed.getField("attended"), parsed.getField("lessons")
+    """``attended`` and ``lessons`` of a JSON object, null unless they are integers."""
+    # A parser stops after the first value; only text that is one value in full can also stand in a list and in an object.
+    listed = F.try_parse_json(F.concat(F.lit("["), detail, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"detail":'), detail, F.lit("}")))
+
+    def field(name: str) -> Column:
+        value = F.try_variant_get(named, f"$.detail.{name}", "variant")
+        return F.when(listed.isNotNull() & (F.schema_of_variant(value) == "BIGINT"), F.try_variant_get(value, "$", "bigint"))
+
+    return field("attended"), field("lessons")
 
 
 def readable_detail(detail: Column) -> Column:

@@ -43,13 +43,10 @@ def recode_location(rows: DataFrame, labels: DataFrame) -> DataFrame:
     ).drop("_site_code", "_site_label")
 
 
-def clean_sentinels(rows: DataFrame, columns=SENTINEL_COLUMNS) -> DataFrame:
-    """The sentinel text backslash-N becomes '-1'; real nulls stay null."""
-    for c in columns:
-        rows = rows.withColumn(
-            c, F.when(F.col(c) == F.lit(SENTINEL), F.lit(SENTINEL_REPLACEMENT)).otherwise(F.col(c))
-        )
-    return rows
+def clean_sentinels(rows: DataFrame, columns=SENTINEL_COLUMNS, null_as: str | None = None) -> DataFrame:
+    """The sentinel text backslash-N becomes '-1'.  Real nulls stay null, or become ``null_as`` where it is given."""
+    cleaned = {c: F.when(F.col(c) == F.lit(SENTINEL), F.lit(SENTINEL_REPLACEMENT)).otherwise(F.col(c)) for c in columns}
+    return rows.withColumns({c: v if null_as is None else F.coalesce(v, F.lit(null_as)) for c, v in cleaned.items()})
 
 
 def override_channel(rows: DataFrame) -> DataFrame:

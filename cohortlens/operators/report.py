@@ -108,8 +108,8 @@ def report_columns(exploded: DataFrame, snapshot: str) -> DataFrame:
     )
 
 
-def export_strings(report: DataFrame) -> DataFrame:
-    """The 31 published columns, all as text (numbers in short decimal form)."""
+def export_strings(report: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The 31 published columns, all as text (numbers in short decimal form), and the columns ``keep`` as they are."""
     cols = []
     for c in EXPORT_COLUMNS:
         dtype = dict(report.dtypes)[c]
@@ -117,7 +117,7 @@ def export_strings(report: DataFrame) -> DataFrame:
             cols.append(number_text(F.col(c)).alias(c))
         else:
             cols.append(F.col(c).cast("string").alias(c))
-    return report.select(*cols)
+    return report.select(*cols, *keep)
 
 
 def reason_text(report: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Writing attribution results, backfilling all snapshots, and the latest
 enrolment state.
 
-Results are written as one partition folder per snapshot (``ftime``), so
-rerunning a snapshot replaces only its partition.  A folder is marked complete
-when its job commits, which makes the marked folders a reliable record of
-finished snapshots: the backfill skips them on a rerun.
+Results are written as one partition per snapshot (``ftime``, see
+``sources.partitions``), so rerunning a snapshot replaces only its partition,
+and a stopped run leaves the old one readable.  The complete partitions are a
+reliable record of finished snapshots: the backfill skips them on a rerun.
 """
 
 from __future__ import annotations
@@ -18,47 +18,16 @@ from pyspark.sql import functions as F
 from cohortlens.operators.report import export_strings
 from cohortlens.operators.snapshots import latest_states, snapshot_states
 from cohortlens.plans.attribution import AttributionRun
+from cohortlens.sources.partitions import read_partitions, versions, write_partition, written
 from cohortlens.sources.tables import SNAPSHOT, scan_partition
 from cohortlens.spec import AttributionSpec
 from cohortlens.stages import StageWriter, shared_dir
 
 
-def write_partition(df: DataFrame, path: str, value: str, partition_col: str = SNAPSHOT) -> None:
-    """Write ``df`` as the partition ``value`` below ``path`` and leave the others alone.
-
-    An empty ``df`` leaves an empty partition, which replaces older rows and records that the day is finished.
-    """
-    df.drop(partition_col).write.mode("overwrite").parquet(os.path.join(path, f"{partition_col}={value}"))
-
-
-def read_partitions(spark: SparkSession, path: str, partition_col: str = SNAPSHOT) -> DataFrame:
-    """All partitions below ``path``; the partition column is text, as it was written."""
-    return spark.read.parquet(path).withColumn(partition_col, F.col(partition_col).cast("string"))
-
-
-def read_partition(spark: SparkSession, path: str, value: str, partition_col: str = SNAPSHOT) -> DataFrame:
-    return read_partitions(spark, path, partition_col).where(F.col(partition_col) == F.lit(value))
-
-
-def finished_snapshots(spark: SparkSession, path: str, partition_col: str = SNAPSHOT) -> set[str]:
-    """Snapshots already written in full, with or without rows (one folder each)."""
-    jvm = spark.sparkContext._jvm
-    done = jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{partition_col}=*", "_SUCCESS"))
-    found = done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(done)
-    return {f.getPath().getParent().getName().partition("=")[2] for f in found or []}
-
-
-def export_report(run: AttributionRun) -> DataFrame:
-    """All-text export of a run, partition column last for writing."""
-    out = export_strings(run.report)
-    cols = [c for c in out.columns if c != SNAPSHOT]
-    return out.select(*cols, SNAPSHOT)
-
-
 def write_read_back(spark: SparkSession, run: AttributionRun, path: str) -> DataFrame:
     """Write a run's export as its snapshot's partition and read it back."""
-    write_partition(export_report(run), path, run.snapshot)
-    return read_partition(spark, path, run.snapshot)
+    write_partition(export_strings(run.report), path, SNAPSHOT, run.snapshot)
+    return read_partitions(spark, path, SNAPSHOT, [run.snapshot])
 
 
 def attribution_backfill(spark: SparkSession, source: DataFrame, labels: DataFrame, paths: DataFrame,
@@ -66,51 +35,50 @@ def attribution_backfill(spark: SparkSession, source: DataFrame, labels: DataFra
     """Run the weekly attribution for every snapshot not yet written.
 
     The loop is over snapshot days (a short list), not over data; each
-    snapshot is one staged Spark job writing its own partition.
+    snapshot is one staged Spark job writing its own partition.  Beside the
+    exported text, each reason keeps its ``path_id`` and ``key``, which tell
+    reasons with equal labels apart.
     """
     days = sorted(r[0] for r in source.select(SNAPSHOT).distinct().collect())
-    done = finished_snapshots(spark, path)
+    done = written(spark, path, SNAPSHOT)
     stages = StageWriter(spark)
     for day in days:
         if day in done:
             continue
         run = AttributionRun(spark, scan_partition(source, day), labels, paths, day, spec, stages=stages)
-        write_partition(export_report(run), path, day)
+        write_partition(export_strings(run.report, keep=("path_id", "key")), path, SNAPSHOT, day)
         stages.drop()
-    return read_partitions(spark, path)
+    return read_partitions(spark, path, SNAPSHOT)
 
 
-REASON_IDENTITY = (
-    "school_subject", "lesson_type", "his_camps", "search_level", "reason_type",
-    "dim_1", "dim_2", "dim_3", "dim_4", "dim_5", "dim_6",
-    "value_1", "value_2", "value_3", "value_4", "value_5", "value_6",
-)
+REASON_IDENTITY = ("school_subject", "lesson_type", "his_camps", "reason_type", "path_id", "key")
 
 
 def snapshot_attribution_delta(reports: DataFrame, days: DataFrame) -> DataFrame:
     """Reasons that appeared in, or disappeared from, each snapshot's report
     compared with the previous snapshot's report.
 
-    ``reports`` holds the exported reports of several snapshots.  A reason is
-    identified by segment, window size, level, type and its labelled path and
-    values.  ``days`` lists the snapshots, so that one without any reason
-    still counts as the previous one.
+    ``reports`` holds the reports of several snapshots.  A reason is identified
+    by segment, window size, type, path and key; its level, dimensions and
+    values are shown as in the report that has it.  ``days`` lists the
+    snapshots, so that one without any reason still counts as the previous one.
     """
     order = Window.orderBy(SNAPSHOT)
     pairs = days.withColumn("prev_ftime", F.lag(SNAPSHOT).over(order)).where(F.col("prev_ftime").isNotNull())
-    now = reports.select(*REASON_IDENTITY, SNAPSHOT, F.col("metrics").alias("metrics_now"))
+    shown = [c for c in reports.columns if c == "search_level" or c.startswith(("dim_", "value_"))]
+    labels = F.struct(*shown)
+    now = reports.select(*REASON_IDENTITY, SNAPSHOT, F.col("metrics").alias("metrics_now"), labels.alias("shown_now"))
     before = reports.select(
-        *REASON_IDENTITY, F.col(SNAPSHOT).alias("prev_ftime"), F.col("metrics").alias("metrics_before")
-    )
-    now = now.join(pairs, SNAPSHOT)
-    before = before.join(pairs, "prev_ftime")
-    both = now.join(before, [*REASON_IDENTITY, SNAPSHOT, "prev_ftime"], "full")
+        *REASON_IDENTITY, F.col(SNAPSHOT).alias("prev_ftime"), F.col("metrics").alias("metrics_before"), labels.alias("shown_before"))
+    both = now.join(pairs, SNAPSHOT).join(before.join(pairs, "prev_ftime"), [*REASON_IDENTITY, SNAPSHOT, "prev_ftime"], "full")
     status = (
-        F.when(F.col("metrics_before").isNull(), F.lit("appeared"))
-        .when(F.col("metrics_now").isNull(), F.lit("disappeared"))
+        F.when(F.col("shown_before").isNull(), F.lit("appeared"))
+        .when(F.col("shown_now").isNull(), F.lit("disappeared"))
     )
-    return both.withColumn("status", status).where(F.col("status").isNotNull()).select(
-        SNAPSHOT, "prev_ftime", "status", *REASON_IDENTITY, "metrics_now", "metrics_before"
+    return (
+        both.withColumn("status", status).where(F.col("status").isNotNull())
+        .withColumn("shown", F.coalesce("shown_now", "shown_before"))
+        .select(SNAPSHOT, "prev_ftime", "status", *REASON_IDENTITY, "shown.*", "metrics_now", "metrics_before")
     )
 
 
@@ -124,7 +92,7 @@ def enrolment_latest_state(spark: SparkSession, source: DataFrame, state_root: s
     """
     root = state_root or os.path.join(shared_dir(spark), "latest_state", uuid.uuid4().hex)
     states, merged_days = os.path.join(root, "states"), os.path.join(root, "merged")
-    last = max(finished_snapshots(spark, merged_days, "version"), default=None)
+    last = max(versions(spark, merged_days), default=None)
     at = lambda table, version: os.path.join(table, f"version={version}")
     days = source.select(SNAPSHOT).distinct()
     done = set() if last is None else {r[0] for r in spark.read.parquet(at(merged_days, last)).collect()}

@@ -91,9 +91,9 @@ def recode_location(spark: SparkSession, base_dir: str, snapshot: str | None = N
     )
 
 
-def clean_sentinels(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
+def clean_sentinels(spark: SparkSession, base_dir: str, snapshot: str | None = None, null_as: str | None = None) -> DataFrame:
     rows, _ = _snapshot(spark, base_dir, snapshot)
-    return prepare.clean_sentinels(rows).select("buy_order_id", *prepare.SENTINEL_COLUMNS)
+    return prepare.clean_sentinels(rows, null_as=null_as).select("buy_order_id", *prepare.SENTINEL_COLUMNS)
 
 
 def override_channel(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:

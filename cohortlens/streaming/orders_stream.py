@@ -1,15 +1,14 @@
 """Structured Streaming jobs over the payment event feed.
 
 Events arrive in ingest order, possibly redelivered (exact repeats) and
-possibly days after they happened.  Deduplication remembers every (order_id,
-event_type) without a time limit: a backlog that arrives weeks late is counted
-in full and a copy is recognised however late it comes.  The state holds one
-key for each event, spread over the shuffle partitions.
+possibly days after they happened.  The clean feed is a table partitioned by
+the event's date; each micro-batch is merged into the dates that it touches, so
+a copy is recognised however late it comes, and no state grows in memory.
 
 Both jobs keep their progress in a checkpoint folder: a stopped job resumes
-from its last committed micro-batch, and the sinks are idempotent (the file
-sink commits each batch once; the sales table is rewritten whole by each
-batch from the aggregation state), so a restart never double counts.
+from its last committed micro-batch, and the sinks are idempotent (merging a
+batch again changes nothing; the sales table is rewritten whole by each batch
+from the aggregation state), so a restart never double counts.
 """
 
 from __future__ import annotations
@@ -19,8 +18,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.orders import EVENT_KEY, PAID, REFUNDED
+from cohortlens.operators.orders import EVENT_KEY, PAID, REFUNDED, distinct_events
+from cohortlens.sources.partitions import read_partitions, write_partitions
 from cohortlens.sources.tables import COHORT, SEGMENT
+from cohortlens.stages import StageWriter
+
+EVENT_DAY = "event_day"
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -46,9 +49,21 @@ def event_stream(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(stream_source_path(spark, path))
 
 
-def deduplicated(events: DataFrame) -> DataFrame:
-    """Each (order_id, event_type) once, with the ingest time of the copy that came first."""
-    return events.dropDuplicates(list(EVENT_KEY)).withColumnRenamed("ingest_ts", "first_ingest_ts")
+def merge_events(batch: DataFrame, path: str) -> None:
+    """Add the events of ``batch`` to the clean feed in ``path``: each once, with its first arrival.
+
+    Copies of an event share its time, so they meet in its date's partition; only the dates in the batch are rewritten.
+    """
+    spark = batch.sparkSession
+    stages = StageWriter(spark)
+    new = stages.cut(distinct_events(batch).withColumn(EVENT_DAY, F.date_format("event_ts", "yyyyMMdd")), "events")
+    days = [r[0] for r in new.select(EVENT_DAY).distinct().collect()]
+    if days:
+        before = read_partitions(spark, path, EVENT_DAY, days, new.drop(EVENT_DAY).schema)
+        merged = before.unionByName(new).groupBy(EVENT_DAY, *EVENT_KEY).agg(
+            *[F.min(c).alias(c) for c in new.columns if c not in (EVENT_DAY, *EVENT_KEY)])
+        write_partitions(merged, path, EVENT_DAY)
+    stages.drop()
 
 
 def run_order_dedup(spark: SparkSession, source_path: str, schema, sink_path: str,
@@ -56,21 +71,18 @@ def run_order_dedup(spark: SparkSession, source_path: str, schema, sink_path: st
     """Write the clean event feed (each event once) and return it as a table.
 
     Runs all available input, then stops; running it again resumes from the
-    checkpoint and adds only events not yet written.
+    checkpoint and merges only events not yet read.
     """
-    clean = deduplicated(event_stream(spark, source_path, schema)).select(
-        *EVENT_KEY, "member_id", "camp_id", "event_ts", "amount", "pay_channel", "first_ingest_ts"
-    )
     query = (
-        clean.writeStream.format("parquet")
-        .option("path", sink_path)
+        event_stream(spark, source_path, schema).writeStream
+        .foreachBatch(lambda batch, batch_id: merge_events(batch, sink_path))
         .option("checkpointLocation", checkpoint_path)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(clean.schema).parquet(sink_path)
+    clean = distinct_events(spark.createDataFrame([], schema)).schema
+    return read_partitions(spark, sink_path, EVENT_DAY, schema=clean).drop(EVENT_DAY)
 
 
 def _order_state(events: DataFrame) -> DataFrame:
