@@ -19,6 +19,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.columns import free_names
 from cohortlens.sources.tables import read_table
 
 #: How the vocabulary splits a text before merging bytes.
@@ -30,6 +31,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # A single space between two visible characters: the match before it has
 # ended, and the next match starts with it in the whole text and in the piece.
 _BOUNDARY = re.compile(r"(?<=\S) (?=\S)")
+# White space as the split pattern knows it, in runs that are too long for its matching.
+_GAP = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _encoders: dict[str, tiktoken.Encoding] = {}
 
 
@@ -52,19 +55,30 @@ def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[str]:
 
 
 def encode(enc: tiktoken.Encoding, text: str, size: int = PIECE_CHARS) -> list[int]:
+    """Ids of a whole text.
+
+    Very long white space is one match of the split pattern, without its last
+    character if something follows, and is merged directly.
+    """
     if len(text) <= size:
         return enc.encode_ordinary(text)
-    return [i for piece in pieces(text, size) for i in enc.encode_ordinary(piece)]
+    ids, start = [], 0
+    for gap in _GAP.finditer(text):
+        end = gap.end() - (gap.end() < len(text))
+        ids += [i for piece in pieces(text[start : gap.start()], size) for i in enc.encode_ordinary(piece)]
+        ids += enc._encode_single_piece(text[gap.start() : end])
+        start = end
+    return ids + [i for piece in pieces(text[start:], size) for i in enc.encode_ordinary(piece)]
 
 
 def encode_texts(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
-    """``docs`` with a column of token ids (array of int) in place of a column of that name.
+    """``docs`` with a further column of token ids (array of int), named ``ids`` with an underscore for each such name taken.
 
     Null texts count as empty and get an empty array; special tokens are ordinary text.
     """
     with open(rank_path, "rb") as f:
         ranks = docs.sparkSession.sparkContext.broadcast(f.read())
-    kept = docs.select(*[c for c in docs.columns if c != ids], F.lit(None).cast("array<int>").alias(ids))
+    kept = docs.select("*", F.lit(None).cast("array<int>").alias(*free_names(docs.columns, ids)))
     at = kept.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,13 +93,13 @@ def encode_texts(docs: DataFrame, rank_path: str, text: str = "text", ids: str =
 
 
 def decode_ids(rows: DataFrame, rank_path: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
-    """``rows`` with a column of the raw bytes that the ids stand for; null ids give no bytes.
+    """``rows`` with a further column of the raw bytes that the ids stand for, named like those of ``encode_texts``; null ids give no bytes.
 
     The bytes need not be valid UTF-8: ids cut from a longer sequence may end inside a character.
     """
     with open(rank_path, "rb") as f:
         ranks = rows.sparkSession.sparkContext.broadcast(f.read())
-    kept = rows.select(*[c for c in rows.columns if c != decoded], F.lit(None).cast("binary").alias(decoded))
+    kept = rows.select("*", F.lit(None).cast("binary").alias(*free_names(rows.columns, decoded)))
     at = kept.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +114,7 @@ def decode_ids(rows: DataFrame, rank_path: str, ids: str = "token_ids", decoded:
 
 
 def token_digests(docs: DataFrame, rank_path: str) -> DataFrame:
-    """Per document: token count and digests of its ids and of the bytes decoded from them.
+    """Per document: token count and digests of its ids and of the bytes decoded from them.  Null texts are empty.
 
     ``ids_sha256`` covers the ids as little-endian unsigned 32-bit integers.
     Encoding and decoding share one pass, so no ids travel through Spark.

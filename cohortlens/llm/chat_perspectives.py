@@ -5,9 +5,9 @@ as the assistant and everyone else as a named user; system messages stay as
 they are.  Character spans mark what a model should learn: the assistant's
 words and the end marker after them.
 
-A conversation comes in parts of up to ``PART_TURNS`` turn numbers, so one
-with very many turns never has to fit into one row; the parts' texts joined in
-order are the whole rendering.
+A dialogue is one row for each speaker.  Only one with more than ``PART_TURNS``
+turn numbers comes in parts, so that it never has to fit into one row; the
+parts' texts joined in order are the whole rendering.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.sources.tables import read_table
 
-PART_TURNS = 64
+PART_TURNS = 1024
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 
 
@@ -42,19 +42,23 @@ def _render(turns: Column, speaker: Column) -> Column:
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """One row for each conversation, participant and part: ``conv_id, assistant, part, piece, text, learn``.
 
-    ``turns`` has ``conv_id, turn, role, text``.  Exactly repeated turns count
-    once.  A null text is empty, a null role is the speaker ``unknown``, turns
-    without a number come last, and rows without ``conv_id`` form one
-    conversation without an id.  ``learn`` holds character spans ``[start,
+    ``turns`` has ``conv_id, turn, role, text``.  Exactly repeated rows with a
+    turn number are copies and count once; without a number each is a turn of
+    its own, and these come last.  A null text is empty, a null role is the
+    speaker ``unknown``, and rows without ``conv_id`` form one conversation
+    without an id.  A speaker's name is written in one line and without
+    markers; speakers whose names then agree are one.  ``learn`` holds character spans ``[start,
     end)`` of ``text``.  Markers inside a text are broken up by a space.  If
     more than ``PART_TURNS`` different messages share one turn number, they
     follow their part as pieces of their own, spread by hash.  A conversation
     of system messages alone has no participant and gives no rows.
     """
-    said = turns.select(
-        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("speaker"),
-        F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_")).alias("text"),
-    ).distinct()
+    plain = lambda text: F.replace(text, F.lit("<|"), F.lit("< |"))
+    name = F.regexp_replace(plain(F.coalesce("role", F.lit("unknown"))), r"[\x00-\x1f\x7f-\x9f\u2028\u2029]+", " ")
+    rows = turns.select(
+        "conv_id", "turn", name.alias("speaker"),
+        F.replace(F.coalesce("text", F.lit("")), F.lit("<|im_"), F.lit("<| im_")).alias("text"))
+    said = rows.where("turn IS NOT NULL").distinct().unionByName(rows.where("turn IS NULL"))
     crowd = said.groupBy("conv_id", "turn").agg(F.count("*").alias("n")).where(F.col("n") > PART_TURNS)
     same = F.col("s.conv_id").eqNullSafe(F.col("c.conv_id")) & F.col("s.turn").eqNullSafe(F.col("c.turn"))
     piece = F.when(F.col("c.n").isNotNull(), F.struct(

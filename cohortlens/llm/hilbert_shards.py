@@ -1,6 +1,7 @@
 """Sharding along a Hilbert curve over document metadata.
 
-Source, language and text size are each quantised to 16 levels; documents are
+Source, language and the magnitude of the text's size are each quantised to 16
+levels that hold about as many rows each; documents are
 ordered by their cell's place on a Hilbert curve through the 16 x 16 x 16 grid
 and the order is cut into runs of equal row counts.  Neighbours on the curve
 are neighbours in every dimension, so a shard spans few sources, languages
@@ -15,12 +16,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlens.llm.columns import free_names
 from cohortlens.sources.tables import read_table
 
 BITS = 4
 LEVELS = 1 << BITS
-#: Hashed parts of a cell; a cell with a third of all rows is ordered in that many pieces.
-PARTS = 256
+#: Parts of a cell by text, and pieces of each by id; a text with a third of all rows is ordered in that many pieces.
+PARTS, PIECES = 256, 64
 
 
 def hilbert_index(point: list[int], bits: int = BITS) -> int:
@@ -71,22 +73,27 @@ def _level_by_share(counts: DataFrame, name: str) -> DataFrame:
 def hilbert_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Shard and place of each row: ``docs`` columns, then ``shard`` and ``slot`` (from 0 in each shard).
 
-    ``docs`` has ``doc_id``, ``source``, ``lang``, ``size`` and ``text_crc32``.
-    Row counts of shards differ by one at most.  Nulls order last in their
-    dimension.  Rows equal in all five columns may swap places.
+    ``docs`` has ``doc_id``, ``source``, ``lang``, ``size`` and ``text_crc32``;
+    a new column whose name is taken gets an underscore at its end.  Row counts
+    of shards differ by one at most.  Nulls order last in their dimension.
+    Equal texts with the same source and language lie together, so that a
+    group of them is in one shard unless a cut falls there or it is larger than
+    a shard.  Rows equal in all five columns may swap places.
     """
-    pairs = docs.groupBy("source", "lang").agg(F.count("*").alias("n"))
-    sources, langs = _level_by_share(pairs, "source"), _level_by_share(pairs, "lang")
-    levels = (
-        pairs.alias("p").join(sources.alias("s"), F.col("p.source").eqNullSafe(F.col("s.value")))
-        .join(langs.alias("l"), F.col("p.lang").eqNullSafe(F.col("l.value")))
-        .select("p.source", "p.lang", F.col("s.level").alias("a"), F.col("l.level").alias("b"))
-    )
-    size_level = F.least(F.floor(F.log2(F.greatest(F.col("size"), F.lit(1)))), F.lit(LEVELS - 1)).cast("int")
+    known = ["doc_id", "source", "lang", "size", "text_crc32"]
+    rows = docs.select(*known, F.struct("*").alias("_row"), F.floor(F.log2(F.greatest("size", F.lit(1)))).alias("magnitude"))
+    counts = rows.groupBy("source", "lang", "magnitude").agg(F.count("*").alias("n"))
+    levels = counts.alias("p")
+    for name in ("source", "lang", "magnitude"):
+        found = _level_by_share(counts, name).select("value", F.col("level").alias(f"{name}_level")).alias(name)
+        levels = levels.join(found, F.col(f"p.{name}").eqNullSafe(F.col(f"{name}.value")))
+    point = [F.col(f"{name}_level") for name in ("source", "lang", "magnitude")]
+    levels = levels.select("p.source", "p.lang", "p.magnitude", _curve(point).alias("_cell"))
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"v.{c}")) for c in ("source", "lang", "magnitude")]
+    by_text = F.pmod(F.xxhash64("text_crc32"), F.lit(PARTS)) * PIECES
     placed = (
-        docs.alias("d").join(levels.alias("v"), F.col("d.source").eqNullSafe(F.col("v.source")) & F.col("d.lang").eqNullSafe(F.col("v.lang")))
-        .select("d.*", _curve([F.col("v.a"), F.col("v.b"), size_level]).alias("_cell"))
-        .withColumn("_part", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(PARTS)).cast("int"))
+        rows.alias("d").join(levels.alias("v"), same).select("d.*", "v._cell")
+        .withColumn("_part", (by_text + F.pmod(F.xxhash64("doc_id"), F.lit(PIECES))).cast("int"))
     )
     parts = placed.groupBy("_cell", "_part").agg(F.count("*").alias("n"))
     earlier = lambda w: F.coalesce(F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
@@ -98,8 +105,9 @@ def hilbert_shards(docs: DataFrame, shards: int = 8) -> DataFrame:
         "_place", F.col("cell_start") + F.col("part_start") + F.col("_within"))
     shard = F.expr(f"_place * {shards} div total")
     first = F.expr(f"(_shard * total + {shards - 1}) div {shards}")
+    shard_name, slot_name = free_names(docs.columns, "shard", "slot")
     return ranked.withColumn("_shard", shard).select(
-        *docs.columns, F.col("_shard").cast("int").alias("shard"), (F.col("_place") - first).alias("slot"))
+        "_row.*", F.col("_shard").cast("int").alias(shard_name), (F.col("_place") - first).alias(slot_name))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

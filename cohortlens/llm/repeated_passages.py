@@ -298,7 +298,10 @@ def removal_digests(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """``docs`` with the repeated passages cut out of ``text``; characters that a cut would split stay whole."""
+    """``docs`` with the repeated passages cut out of ``text``; characters that a cut would split stay whole.
+
+    All other columns come back as they are, whatever their names.
+    """
 
     @F.udf("string", useArrow=True)
     def cut(text: bytes, spans: list | None) -> str:
@@ -314,7 +317,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         return b"".join([*kept, text[done:]]).decode("utf-8", "replace")
 
     changed = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut("_bytes", F.coalesce("_spans", F.array())))
-    return _with_spans(docs, length).withColumn("text", changed).select(*docs.columns)
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    found = _with_spans(docs.select("doc_id", "text", others), length)
+    return found.select(*[(changed if c == "text" else F.col("others").getField(c)).alias(c) for c in docs.columns])
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

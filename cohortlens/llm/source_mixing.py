@@ -139,12 +139,12 @@ def mix_copies(docs: DataFrame, seed: int = 0) -> DataFrame:
 
 
 def mix_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as its copies say, with all its columns."""
-    sized = docs.withColumn("_size", word_count(F.col("text")))
-    copies = mix_copies(sized.select("doc_id", "source", F.col("_size").alias("size")), seed)
-    same = [F.col(f"d.{a}").eqNullSafe(F.col(f"c.{b}")) for a, b in (("doc_id", "doc_id"), ("source", "source"), ("_size", "size"))]
+    """``docs`` as the mix takes them: each row as often as its copies say, with all its columns, whatever their names."""
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.struct("*").alias("row"))
+    copies = mix_copies(sized.select("doc_id", "source", "size"), seed)
+    same = [F.col(f"d.{c}").eqNullSafe(F.col(f"c.{c}")) for c in ("doc_id", "source", "size")]
     kept = sized.alias("d").join(copies.where("copies > 0").alias("c"), same)
-    return kept.select("d.*", F.explode(F.array_repeat(F.lit(0), F.col("c.copies"))).alias("_copy")).drop("_size", "_copy")
+    return kept.select("d.row", F.explode(F.array_repeat(F.lit(0), F.col("c.copies")))).select("row.*")
 
 
 def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.llm.columns import free_names
 from cohortlens.llm.text_arrays import PrefixHash, slices
 from cohortlens.sources.tables import read_table
 
@@ -241,13 +242,15 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
 def tag_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """``docs`` columns, then ``score`` (0 to 1) and ``toxic_spans`` (character offsets ``[start, end)``).
 
+    A new column whose name is taken gets an underscore at its end.
+
     Null and empty texts get the score of a text without candidates.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tagger)  # at most FEATURES weights
-    names = [c for c in docs.columns if c not in ("score", "toxic_spans")]
+    score_name, spans_name = free_names(docs.columns, "score", "toxic_spans")
     spans = "array<struct<start:int,end:int>>"
-    kept = docs.select(*names, F.lit(None).cast("double").alias("score"), F.lit(None).cast(spans).alias("toxic_spans"))
-    at_text = names.index("text")
+    kept = docs.select("*", F.lit(None).cast("double").alias(score_name), F.lit(None).cast(spans).alias(spans_name))
+    at_text = docs.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value

@@ -26,7 +26,8 @@ from cohortlens.llm.text_arrays import PrefixHash, mix, slices, word_bounds
 from cohortlens.sources.tables import read_table
 
 SAMPLES = 64
-#: Runs without white space are cut into terms of at most this many bytes.
+#: Longer runs without white space (in bytes) are cut where four bytes hash to one value in eight, so
+#: an edit moves only the cuts beside it.
 LONGEST_WORD = 32
 #: Text handled by one task when neighbouring documents meet.
 TASK_BYTES = 32 << 20
@@ -52,7 +53,11 @@ def _terms(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     start, end = word_bounds(data, bounds)
     long = np.flatnonzero(end - start > LONGEST_WORD)
     if len(long):
-        more = np.concatenate([np.arange(s + LONGEST_WORD, e, LONGEST_WORD) for s, e in zip(start[long], end[long], strict=True)])
+        inside = np.zeros(len(data) + 1, np.int8)
+        inside[start[long]] = 1
+        inside[end[long] - 4] -= 1
+        four = sum(data[k : len(data) - 3 + k].astype(np.uint32) << np.uint32(8 * k) for k in range(4))
+        more = np.flatnonzero((four * np.uint32(0x9E3779B1) >> np.uint32(29) == 0) & (np.cumsum(inside[: len(four)]) > 0)) + 4
         start = np.sort(np.concatenate([start, more]))
         end = np.sort(np.concatenate([end, more]))
     hashes, at = PrefixHash(data, fold_case=True).of(start, end), np.searchsorted(start, bounds)
@@ -119,7 +124,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "near_edited": likeness(own[:-1], other), "near_next": likeness(own[:-1], own[1:]),
         })
 
-    over = False
+    over, held = False, 0
     for batch in batches:
         ids, texts, edge = batch.column(0), batch.column(1), batch.column(2)
         for i in range(len(batch)):
@@ -127,9 +132,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             over = edge[i].as_py()
             kept.append((ids[i].as_py(), texts[i].as_py()))
-            if len(kept) > 512 or sum(len(t) for _, t in kept[-2:]) > 1 << 22:
+            held += len(kept[-1][1])
+            if len(kept) > 512 or len(kept) > 1 and held > 1 << 22:
                 yield rows(kept)
                 kept = kept[-1:]
+                held = len(kept[0][1])
     if len(kept) > 1:
         yield rows(kept)
 
