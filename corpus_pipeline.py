@@ -25,7 +25,8 @@ from cohortlens.stages import StageWriter
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below one half; the tagger learns from the labels beside them."""
     tagger = train(docs, read_table(spark, sf_dir, "labels"))
-    return tag_toxicity(docs, tagger).where("score < 0.5").select(*docs.columns)
+    tagged = tag_toxicity(docs, tagger)
+    return tagged.where(F.col(tagged.columns[-2]) < 0.5).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
