@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import (
-    cohorts, cube, evaluate, history, intervals, maturity, orders, pareto, prepare, report, sales, search, snapshots,
+    cohorts, cube, evaluate, history, intervals, maturity, missing, orders, pareto, prepare, report, sales, search, snapshots,
 )
 from cohortlens.operators.catalogue import ROOT_PATH_ID, path_catalogue_check as _catalogue_check
 from cohortlens.operators.catalogue import validate_catalogue
@@ -462,6 +462,14 @@ def gmv_change_drivers(spark: SparkSession, base_dir: str, snapshot: str | None
     return sales.gmv_change_drivers(rows, history.window_membership(cube.cohort_numbering(rows)))
 
 
+def missing_value_shift(spark: SparkSession, base_dir: str, snapshot: str | None = None, window: int = 4) -> DataFrame:
+    """How much of the newest cohort's rate change sits in rows that lack a dimension's value."""
+    rows = _kind_rows(prepare.override_channel(_snapshot(spark, base_dir, snapshot)[0]))
+    dims = tables.catalogue(spark, base_dir).select("lesson_type", F.explode("dims").alias("d")).distinct()
+    dims_of = {r[0]: sorted(r[1]) for r in dims.groupBy("lesson_type").agg(F.collect_list("d")).collect()}
+    return missing.missing_value_shift(rows, dims_of, history.history_steps(cube.cohort_numbering(rows)), window)
+
+
 def equal_age_conversion(spark: SparkSession, base_dir: str, snapshot: str | None = None,
                          horizon: int = 70, window: int = 4) -> DataFrame:
     """Conversion of every cohort at an age that older ones are compared at too, and the rate to expect in the end."""

@@ -6,7 +6,7 @@ parameters.  They are defined beside the operators they describe and are
 collected here by query name; tests compare each query with its statement.
 """
 
-from cohortlens.operators import catalogue, cohorts, cube, evaluate, history, maturity, orders, prepare, sales, snapshots
+from cohortlens.operators import catalogue, cohorts, cube, evaluate, history, maturity, missing, orders, prepare, sales, snapshots
 
 REFERENCE_SQL: dict[str, str] = {
     "scan_partition": prepare.SCAN_PARTITION_SQL,
@@ -41,6 +41,7 @@ REFERENCE_SQL: dict[str, str] = {
     "completion_counts": cohorts.COMPLETION_COUNTS_SQL,
     "lesson_dropoff": cohorts.LESSON_DROPOFF_SQL,
     "equal_age_conversion": maturity.EQUAL_AGE_CONVERSION_SQL,
+    "missing_value_shift": missing.MISSING_VALUE_SHIFT_SQL,
     "gmv_change_drivers": sales.GMV_CHANGE_DRIVERS_SQL,
     "gmv_forecast": sales.GMV_FORECAST_SQL,
     "gmv_alerts": sales.GMV_ALERTS_SQL,
