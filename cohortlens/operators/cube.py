@@ -12,7 +12,7 @@ paths and for the cohort total).
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -147,21 +147,21 @@ def cell_shares(cells: DataFrame, links: DataFrame) -> DataFrame:
 def cube_null_keys(prepared: DataFrame, paths: DataFrame) -> DataFrame:
     """Rows of each segment and cohort that a path loses to null dim values.
 
-    Computed from the finest-grain cells: a cell is dropped by a path when any
-    of the path's dims is null there.
+    The rows are read once, with one sum for each path of the catalogue side by side.
     """
-    dims = catalogue_dims(paths)
-    fine = finest_cells(prepared, dims)
-    catalogue = paths.select("path_id", "lesson_type", "dims")
-    values = F.create_map(*[x for d in dims for x in (F.lit(d), F.col(d))])
-    keyed = fine.join(catalogue, "lesson_type").withColumn(
-        "dropped",
-        F.exists(F.transform("dims", lambda d: F.element_at(values, d)), lambda v: v.isNull()),
-    )
-    return keyed.groupBy(*SEGMENT, COHORT, "path_id").agg(
-        F.sum("n").alias("rows_total"),
-        F.sum(F.when(F.col("dropped"), F.col("n")).otherwise(F.lit(0))).alias("rows_dropped"),
-    )
+    by_type: dict[str, list] = {}
+    sums = [F.count(F.lit(1)).alias("rows_total")]
+    for p in paths.select("lesson_type", "path_id", "dims").collect():
+        name = f"dropped_{p['path_id']}"
+        lacking = reduce(or_, [F.col(d).isNull() for d in p["dims"]])
+        sums.append(F.count(F.when((F.col("lesson_type") == p["lesson_type"]) & lacking, 1)).alias(name))
+        by_type.setdefault(p["lesson_type"], []).append(
+            F.struct(F.lit(p["path_id"]).cast("long").alias("path_id"), F.col(name).alias("rows_dropped")))
+    found = F.lit(None).cast("array<struct<path_id:bigint,rows_dropped:bigint>>")
+    for kind, each in by_type.items():
+        found = F.when(F.col("lesson_type") == kind, F.array(*each)).otherwise(found)
+    summed = prepared.groupBy(*SEGMENT, COHORT).agg(*sums)
+    return summed.select(*SEGMENT, COHORT, "rows_total", F.inline(found)).select(*SEGMENT, COHORT, "path_id", "rows_total", "rows_dropped")
 
 
 def parent_child_pairs(cells: DataFrame) -> DataFrame:

@@ -25,7 +25,6 @@ from cohortlens.functions.metrics import (
     EPS,
     js_term,
     pct2,
-    path_parent,
     round9,
     safe_div,
     trunc4,
