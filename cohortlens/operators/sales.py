@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.metrics import change_rate, safe_div
@@ -26,12 +26,32 @@ def paid_days(events: DataFrame) -> tuple[dt.date | None, dt.date | None]:
     return tuple(d and d.date() for d in days)
 
 
+def paid_orders(events: DataFrame) -> DataFrame:
+    """``order_id, member_id, camp_id, day, amount`` of paid events, each order once."""
+    return events.where(F.col("event_type") == PAID).groupBy("order_id").agg(
+        F.min("member_id").alias("member_id"), F.min("camp_id").alias("camp_id"),
+        F.to_date(F.min("event_ts")).alias("day"), F.min("amount").alias("amount"),
+    )
+
+
 def camp_day_sales(events: DataFrame) -> DataFrame:
     """``camp_id, day, gmv`` from paid events, each order once."""
-    paid = events.where(F.col("event_type") == PAID).groupBy("order_id").agg(
-        F.min("camp_id").alias("camp_id"), F.to_date(F.min("event_ts")).alias("day"), F.min("amount").alias("amount")
+    return paid_orders(events).groupBy("camp_id", "day").agg(F.sum("amount").alias("gmv"))
+
+
+def daily_sales(events: DataFrame, schedule: DataFrame, first: Column, last: Column) -> DataFrame:
+    """``school_subject, day, sold`` for every date from ``first`` to ``last``, 0 where nothing was sold.
+
+    Payments without a known camp form a group with a null subject.
+    """
+    sales = (
+        camp_day_sales(events).join(schedule.select("camp_id", "school_subject"), "camp_id", "left")
+        .groupBy("school_subject", "day").agg(F.sum("gmv").alias("gmv"))
     )
-    return paid.groupBy("camp_id", "day").agg(F.sum("amount").alias("gmv"))
+    calendar = sales.select("school_subject").distinct().select(
+        "school_subject", F.explode(F.sequence(first, last)).alias("day"), F.lit(0.0).alias("gmv")
+    )
+    return sales.unionByName(calendar).groupBy("school_subject", "day").agg(F.sum("gmv").alias("sold"))
 
 
 def gmv_change_drivers(rows: DataFrame, membership: DataFrame) -> DataFrame:
@@ -120,14 +140,7 @@ def gmv_alerts(events: DataFrame, schedule: DataFrame, days: int = 7, threshold:
     without sales count as 0 and have their row too.
     """
     first, last = (F.lit(d).cast("date") for d in paid_days(events))
-    sales = (
-        camp_day_sales(events).join(schedule.select("camp_id", "school_subject"), "camp_id", "left")
-        .groupBy("school_subject", "day").agg(F.sum("gmv").alias("gmv"))
-    )
-    calendar = sales.select("school_subject").distinct().select(
-        "school_subject", F.explode(F.sequence(first, last)).alias("day"), F.lit(0.0).alias("gmv")
-    )
-    daily = sales.unionByName(calendar).groupBy("school_subject", "day").agg(F.sum("gmv").alias("sold"))
+    daily = daily_sales(events, schedule, first, last)
     # One row for each date, so rows are days.
     dates = Window.partitionBy("school_subject").orderBy("day")
     change = change_rate(F.col("gmv"), F.col("base_gmv"))

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators import (
-    cohorts, cube, evaluate, history, intervals, maturity, missing, orders, pareto, prepare, report, sales, search, snapshots,
+    cohorts, cube, evaluate, history, intervals, maturity, missing, orders, pareto, prepare, report, sales, search, season, snapshots,
 )
+from cohortlens.operators import teacher_effects as teachers
 from cohortlens.operators.catalogue import ROOT_PATH_ID, path_catalogue_check as _catalogue_check
-from cohortlens.operators.catalogue import validate_catalogue
+from cohortlens.operators.catalogue import catalogue_dims, path_links, validate_catalogue
 from cohortlens.plans import backfill
 from cohortlens.plans.attribution import AttributionRun
 from cohortlens.sources import tables
@@ -266,15 +267,16 @@ def drilldown(spark: SparkSession, base_dir: str, snapshot: str | None = None) -
     )
 
 
-def _explained_cells(run: AttributionRun, segments: DataFrame) -> DataFrame:
-    """Selected reasons of the given segments, with all that is known of their cells.
-
-    Paths that end in the product code or use the free-text campaign name
-    explain nothing that a reader can act on, so they are not searched.
-    """
+def _telling_paths(links: DataFrame) -> DataFrame:
+    """Paths that end in the product code or use the free-text campaign name
+    explain nothing that a reader can act on, so they are not searched."""
     dims = F.col("dims")
-    links = run.links.where(~F.array_contains(dims, "chan_name") & (F.element_at(dims, -1) != "sku"))
-    return search.drilldown(run.selected.join(segments, list(SEGMENT), "left_semi"), links, run.spec)
+    return links.where(~F.array_contains(dims, "chan_name") & (F.element_at(dims, -1) != "sku"))
+
+
+def _explained_cells(run: AttributionRun, segments: DataFrame) -> DataFrame:
+    """Selected reasons of the given segments, with all that is known of their cells."""
+    return search.drilldown(run.selected.join(segments, list(SEGMENT), "left_semi"), _telling_paths(run.links), run.spec)
 
 
 def _explained(run: AttributionRun, segments: DataFrame) -> DataFrame:
@@ -514,6 +516,10 @@ def teacher_conversion(spark: SparkSession, base_dir: str, snapshot: str | None
     )
 
 
+def teacher_effects(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
+    return teachers.teacher_effects(_snapshot(spark, base_dir, snapshot)[0])
+
+
 def roster_drift(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
     return cohorts.roster_drift(
         _snapshot(spark, base_dir, snapshot)[0], tables.read_table(spark, base_dir, "teacher_roster")
@@ -582,6 +588,22 @@ def gmv_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     return sales.gmv_alerts(_events(spark, base_dir), _schedule(spark, base_dir))
 
 
+def gmv_stages(spark: SparkSession, base_dir: str, stages: int = 5, shortest: int = 7) -> DataFrame:
+    return season.gmv_stages(_events(spark, base_dir), _schedule(spark, base_dir), stages, shortest)
+
+
+def gmv_alert_reasons(spark: SparkSession, base_dir: str, days: int = 7, threshold: float = 0.2, least_share: float = 0.2) -> DataFrame:
+    """Channels, sites, departments and camp prices behind each significant rise or drop of a subject's weekly GMV."""
+    paths = tables.catalogue(spark, base_dir)
+    validate_catalogue(paths)
+    links = _telling_paths(path_links(paths)).where("is_first")
+    for kind, deepest in AttributionSpec().depth.items():
+        links = links.where((F.col("lesson_type") != kind) | (F.col("lvl") <= deepest))
+    rows, _ = _snapshot(spark, base_dir, None)
+    prepared = prepare.prepare_enrolments(rows, tables.labels(spark, base_dir), keep=("camp_id", "buy_order_id", *catalogue_dims(links)))
+    return season.gmv_alert_reasons(_events(spark, base_dir), _schedule(spark, base_dir), prepared, links, days, threshold, least_share)
+
+
 def conversion_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     return orders.conversion_lag(_events(spark, base_dir), _schedule(spark, base_dir))
 
