@@ -2,12 +2,14 @@
 
 Words are described by themselves and by their first 5 to 8 bytes.  From a
 bounded sample of labelled documents come the descriptions that toxic
-documents have more often; a word with any of them is a candidate, and the
-candidates of toxic documents are its labelled toxic tokens.  The field runs
-over a document's candidates, with transitions that depend on how far apart
-they stand.  Forward-backward marginals say how likely each candidate is
-toxic; a logistic model of their sum, their maximum and the text's length,
-fitted on documents that chose no description, turns them into a score.
+documents have more often; a word with any of them is a candidate.  The field
+runs over a document's candidates, with transitions that depend on how far
+apart they stand.  Labels belong to documents, so those of the candidates are
+hidden: a clean document has no toxic candidate and a toxic one has at least
+one.  Forward-backward marginals say which, and the field is fitted to the
+likelihood of just that.  A logistic model of the marginals' sum, their maximum
+and the text's length, fitted on documents that chose no description, turns
+them into a score.
 """
 
 from __future__ import annotations
@@ -33,6 +35,9 @@ PREFIXES = (5, 6, 7, 8)
 NEAR = (1, 8, 64)
 #: Candidates of one training sequence; longer ones are cut.
 CHAIN = 64
+#: Penalties of squared weights in training.  The one of transitions is the higher, so that a toxic word
+#: doesn't make its harmless neighbours toxic.
+WEIGHT_PENALTY, STEP_PENALTY = 2.0, 5.0
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(0x80, 0x100)]] = True
@@ -78,7 +83,8 @@ def _candidates(features: np.ndarray, data: np.ndarray, bounds: np.ndarray):
 
 
 def _marginals(emit: np.ndarray, kind: np.ndarray, first: np.ndarray, steps: np.ndarray):
-    """Probability of state 1 for each token, and pair expectations summed by kind of distance.
+    """Probability of state 1 for each token, that of each pair of states with the token before it (0 for a
+    sequence's first), and the logarithm of what each token adds to the sum over all taggings.
 
     Sequences lie one after the other and begin at ``first``; all advance side by side.
     """
@@ -87,23 +93,23 @@ def _marginals(emit: np.ndarray, kind: np.ndarray, first: np.ndarray, steps: np.
     first, size = first[order], size[order]
     potential = np.stack([np.ones(len(emit)), np.exp(np.clip(emit, -30, 30))], axis=1)
     jump = np.exp(steps)
-    ahead, behind = potential.copy(), np.ones((len(emit), 2))
-    ahead[first] /= ahead[first].sum(axis=1, keepdims=True)
+    ahead, behind, total = potential.copy(), np.ones((len(emit), 2)), potential.sum(axis=1)
+    ahead[first] /= total[first, None]
     for k in range(1, int(size.max(initial=0))):
         at = first[: np.count_nonzero(size > k)] + k
         now = np.einsum("ni,nij->nj", ahead[at - 1], jump[kind[at]]) * potential[at]
-        ahead[at] = now / now.sum(axis=1, keepdims=True)
-    pairs = np.zeros_like(steps)
+        total[at] = now.sum(axis=1)
+        ahead[at] = now / total[at, None]
+    pairs = np.zeros((len(emit), 2, 2))
     for k in range(int(size.max(initial=0)) - 1, 0, -1):
         at = first[: np.count_nonzero(size > k)] + k
         after = potential[at] * behind[at]
         now = np.einsum("nij,nj->ni", jump[kind[at]], after)
         joint = ahead[at - 1][:, :, None] * jump[kind[at]] * after[:, None, :]
-        joint /= joint.sum(axis=(1, 2), keepdims=True)
-        np.add.at(pairs, kind[at], joint)
+        pairs[at] = joint / joint.sum(axis=(1, 2), keepdims=True)
         behind[at - 1] = now / now.sum(axis=1, keepdims=True)
     both = ahead * behind
-    return both[:, 1] / both.sum(axis=1), pairs
+    return both[:, 1] / both.sum(axis=1), pairs, np.log(total)
 
 
 def _kinds(doc: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,21 +122,30 @@ def _emissions(place: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarra
     return np.where(place >= 0, weights[place], 0.0).sum(axis=0) + bias
 
 
-def _fit_field(place: np.ndarray, kind: np.ndarray, first: np.ndarray, label: np.ndarray, n: int):
-    """Gradient ascent on the penalised likelihood with per-weight step sizes (Adagrad)."""
+def _fit_field(place: np.ndarray, kind: np.ndarray, first: np.ndarray, doc: np.ndarray, toxic: np.ndarray, n: int):
+    """Gradient ascent on the penalised likelihood with per-weight step sizes (Adagrad).
+
+    ``toxic`` is the label of each document.  With ``none`` the probability that
+    no candidate of a document is toxic, a clean document has the likelihood
+    ``none`` and a toxic one ``1 - none``.  Both slopes are the expectations of the
+    field, less those of the tagging without toxic tokens, times a factor.
+    """
     steps = np.zeros((len(NEAR) + 1, 2, 2))
-    weights, bias = np.zeros(n), 0.0
-    inner = np.ones(len(label), bool)
+    weights, bias = np.zeros(n), -1.0
+    inner = np.ones(len(doc), bool)
     inner[first] = False
-    seen = np.zeros_like(steps)
-    np.add.at(seen, (kind[inner], label[:-1][inner[1:]] if len(label) else label, label[inner]), 1)
     sums = [np.full(n, 1e-6), 1e-6, np.full(steps.shape, 1e-6)]
     known = place >= 0
-    for _ in range(80):
-        p, pairs = _marginals(_emissions(place, weights, bias), kind, first, steps)
-        miss = label - p
-        slope = np.bincount(place[known], np.broadcast_to(miss, place.shape)[known], n) - 0.1 * weights
-        slopes = [slope, miss.sum() - 0.1 * bias, seen - pairs - 0.1 * steps]
+    for _ in range(150):
+        p, pairs, total = _marginals(_emissions(place, weights, bias), kind, first, steps)
+        none = np.exp(np.bincount(doc, inner * steps[kind, 0, 0] - total, len(toxic))).clip(max=1 - 1e-9)
+        factor = np.where(toxic == 1, none / (1 - none), -1.0)[doc]
+        miss = factor * p
+        pairs[inner, 0, 0] -= 1
+        moved = np.zeros_like(steps)
+        np.add.at(moved, kind, pairs * factor[:, None, None])
+        slope = np.bincount(place[known], np.broadcast_to(miss, place.shape)[known], n) - WEIGHT_PENALTY * weights
+        slopes = [slope, miss.sum() - 0.1 * bias, moved - STEP_PENALTY * steps]
         sums = [s + g * g for s, g in zip(sums, slopes, strict=True)]
         move = [0.5 * g / np.sqrt(s) for g, s in zip(slopes, sums, strict=True)]
         weights, bias, steps = weights + move[0], bias + move[1], steps + move[2]
@@ -229,9 +244,8 @@ def train(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUMENTS) ->
     fits = rows["fold"].to_numpy()[doc] > 0
     number = np.arange(len(doc)) - first[np.searchsorted(first, np.arange(len(doc)), "right") - 1]
     chain = np.flatnonzero(number[fits] % CHAIN == 0)
-    label = rows["toxic"].to_numpy()[doc]
-    weights, bias, steps = _fit_field(place[:, fits], kind[fits], chain, label[fits], len(features))
-    p, _ = _marginals(_emissions(place, weights, bias), kind, first, steps)
+    weights, bias, steps = _fit_field(place[:, fits], kind[fits], chain, doc[fits], rows["toxic"].to_numpy(), len(features))
+    p, *_ = _marginals(_emissions(place, weights, bias), kind, first, steps)
     x, y = _summary(p, doc, rows["words"].to_numpy()), rows["toxic"].to_numpy()
     apart = (rows["fold"] == 0).to_numpy() if len(set(y[(rows["fold"] == 0).to_numpy()])) == 2 else np.ones(len(y), bool)
     # Classes are sampled alike; their weights restore the share that each has among the labels.
@@ -258,7 +272,7 @@ def tag_toxicity(docs: DataFrame, tagger: Tagger) -> DataFrame:
             for first, last, data, bounds in slices(batch.column(at_text).cast(pa.binary())):
                 place, doc, word, start, end, words = _candidates(m.features, data, bounds)
                 kind, begins = _kinds(doc, word)
-                p, _ = _marginals(_emissions(place, m.weights, m.bias), kind, begins, m.steps)
+                p, *_ = _marginals(_emissions(place, m.weights, m.bias), kind, begins, m.steps)
                 score = 1 / (1 + np.exp(-np.clip(_summary(p, doc, words) @ m.score, -30, 30)))
                 char = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
                 found: list[list[dict]] = [[] for _ in range(last - first)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -147,6 +148,39 @@ def test_toxicity_on_held_out_rows(spark):
     assert got[900]["score"] == got[901]["score"] < 0.5
 
 
+def test_only_toxic_candidates_are_tagged(spark):
+    # Made-up insults, and harmless words that toxic texts have more often but clean ones have too.
+    draw = random.Random(4)
+    plain = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}ord" for i in range(300)]
+    bad, harmless = ["grubbish", "vilesome", "crumpface"], ["football", "politics", "parking"]
+    data = []
+    for i in range(900):
+        toxic = int(i % 3 == 0)
+        more = draw.choices(bad, k=draw.randint(1, 2)) * toxic + draw.choices(harmless, k=3) * (draw.random() < (0.9 if toxic else 0.1))
+        words = draw.choices(plain, k=30) + more
+        draw.shuffle(words)
+        data.append((i, " ".join(words), toxic))
+    table = spark.createDataFrame(data, "doc_id long, text string, toxic int")
+    tagger = toxicity.train(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    for r in toxicity.tag_toxicity(table, tagger).collect():
+        tagged = [r["text"][a:b] for a, b in r["toxic_spans"]]
+        assert tagged == [w for w in r["text"].split() if w in bad] and (r["score"] >= 0.5) == (r["toxic"] == 1)
+
+
+def test_marginals_match_all_taggings():
+    draw = np.random.default_rng(6)
+    emit, steps, first = draw.normal(size=7), draw.normal(size=(4, 2, 2)), np.array([0, 4])
+    kind = draw.integers(0, 4, 7)
+    p, pairs, total = toxicity._marginals(emit, kind, first, steps)
+    for a, b in ((0, 4), (4, 7)):
+        tags = np.array(list(itertools.product((0, 1), repeat=b - a)))
+        weight = np.exp(tags @ emit[a:b] + sum(steps[kind[a + k], tags[:, k - 1], tags[:, k]] for k in range(1, b - a)))
+        assert total[a:b].sum() == pytest.approx(np.log(weight.sum()))
+        assert p[a:b] == pytest.approx(weight @ tags / weight.sum())
+        assert pairs[a].sum() == 0
+        assert pairs[b - 1, 1, 0] == pytest.approx(weight[(tags[:, -2] == 1) & (tags[:, -1] == 0)].sum() / weight.sum())
+
+
 def test_embedding_links(spark):
     draw = np.random.default_rng(2)
     base = draw.standard_normal((60, 16))
