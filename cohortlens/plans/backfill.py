@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.report import export_strings
 from cohortlens.operators.snapshots import latest_states, snapshot_states
-from cohortlens.plans.attribution import AttributionRun
+from cohortlens.plans.attribution import AttributionRun, by_snapshot, run_of_snapshots
 from cohortlens.sources.partitions import read_partitions, versions, write_partition, written
-from cohortlens.sources.tables import SNAPSHOT, scan_partition
+from cohortlens.sources.tables import SNAPSHOT
 from cohortlens.spec import AttributionSpec
 from cohortlens.stages import StageWriter, shared_dir
 
+# Snapshots that one run of the backfill covers.
+SNAPSHOTS_AT_ONCE = 4
+
 
 def write_read_back(spark: SparkSession, run: AttributionRun, path: str) -> DataFrame:
     """Write a run's export as its snapshot's partition and read it back."""
@@ -34,19 +37,20 @@ def attribution_backfill(spark: SparkSession, source: DataFrame, labels: DataFra
                          path: str, spec: AttributionSpec | None = None) -> DataFrame:
     """Run the weekly attribution for every snapshot not yet written.
 
-    The loop is over snapshot days (a short list), not over data; each
-    snapshot is one staged Spark job writing its own partition.  Beside the
-    exported text, each reason keeps its ``path_id`` and ``key``, which tell
-    reasons with equal labels apart.
+    Up to ``SNAPSHOTS_AT_ONCE`` snapshots, oldest first, share one staged run,
+    which writes a partition for each of them; a stop costs at most the
+    snapshots of its own run.  Beside the exported text, each reason keeps its
+    ``path_id`` and ``key``, which tell reasons with equal labels apart.
     """
     days = sorted(r[0] for r in source.select(SNAPSHOT).distinct().collect())
     done = written(spark, path, SNAPSHOT)
+    left = [day for day in days if day not in done]
     stages = StageWriter(spark)
-    for day in days:
-        if day in done:
-            continue
-        run = AttributionRun(spark, scan_partition(source, day), labels, paths, day, spec, stages=stages)
-        write_partition(export_strings(run.report, keep=("path_id", "key")), path, SNAPSHOT, day)
+    for together in (left[i:i + SNAPSHOTS_AT_ONCE] for i in range(0, len(left), SNAPSHOTS_AT_ONCE)):
+        run = run_of_snapshots(spark, source.where(F.col(SNAPSHOT).isin(together)), labels, paths, spec, stages)
+        text = stages.cut(export_strings(by_snapshot(run.report), keep=("path_id", "key")), "text")
+        for day in together:
+            write_partition(text.where(F.col(SNAPSHOT) == day), path, SNAPSHOT, day)
         stages.drop()
     return read_partitions(spark, path, SNAPSHOT)
 

@@ -1,10 +1,12 @@
-"""The search by levels finds what a search of every split finds, in fewer cells."""
+"""The search by levels finds what a search of every split finds, in fewer cells and fewer runs."""
 
 from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from cohortlens import queries
 from cohortlens.operators import search
+from cohortlens.plans import backfill
 from cohortlens.plans.attribution import AttributionRun
 from cohortlens.sources import tables
 
@@ -22,3 +24,17 @@ def test_only_cells_below_selected_ones_are_counted(spark, small_dir):
     assert rows(run.reasons) == rows(search.drilldown(run.selected, run.links, run.spec)) != []
     deep = spark.read.parquet(*[f"{run.stages.root}/cells_{level}" for level in (2, 3)]).count()
     assert deep < run.newest.where(F.col("lvl").isin(2, 3)).count()
+
+
+def test_snapshots_of_a_backfill_share_runs(spark, small_dir, tmp_path, monkeypatch):
+    runs = []
+    one_run = backfill.run_of_snapshots
+    counted = lambda spark, rows, *others: runs.append(rows.select("ftime").distinct().count()) or one_run(spark, rows, *others)
+    monkeypatch.setattr(backfill, "run_of_snapshots", counted)
+    days = tables.enrolments(spark, small_dir).where("ftime >= '20260809'")
+    found = backfill.attribution_backfill(
+        spark, days, tables.labels(spark, small_dir), tables.catalogue(spark, small_dir), str(tmp_path / "reports"))
+    assert runs == [3]
+    newest = queries.export_strings(spark, small_dir)
+    same = found.where("ftime = '20260823'").select(*newest.columns)
+    assert sorted(map(str, same.collect())) == sorted(map(str, newest.collect())) != []
