@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.sources.tables import COHORT, SOURCE_COLUMNS
+from cohortlens.stages import spread
 
 
 def _converted() -> F.Column:
@@ -35,7 +36,8 @@ def duplicate_rows_report(all_rows: DataFrame) -> DataFrame:
     """
     digest = F.xxhash64(*SOURCE_COLUMNS, *[F.isnull(c) for c in SOURCE_COLUMNS])
     return (
-        all_rows.groupBy("ftime", "buy_order_id", digest.alias("digest")).agg(F.count(F.lit(1)).alias("n"))
+        spread(all_rows.select("ftime", "buy_order_id", digest.alias("digest")), "ftime", "buy_order_id")
+        .groupBy("ftime", "buy_order_id", "digest").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("ftime", "buy_order_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("variants"))
         .groupBy("ftime").agg(
             F.sum("n").alias("rows"),
