@@ -12,6 +12,7 @@ from cohortlens.operators.catalogue import catalogue_dims
 from cohortlens.operators.cube import keyed_cells
 from cohortlens.operators.sales import daily_sales, gmv_alerts, paid_days, paid_orders
 from cohortlens.sources.tables import COHORT, SEGMENT
+from cohortlens.stages import spread
 
 #: Sums of squares that differ by less than this share of the whole count as equal.
 EQUAL_COST = 1e-13
@@ -111,9 +112,13 @@ def gmv_alert_reasons(events: DataFrame, schedule: DataFrame, prepared: DataFram
     alerts = gmv_alerts(events, schedule, days, threshold).where(
         "school_subject IS NOT NULL AND alert <> 'flat' AND gmv <> base_gmv"
     ).select("school_subject", F.to_date("day", "yyyyMMdd").alias("alert_day"), (F.col("gmv") - F.col("base_gmv")).alias("moved"))
+    paid = paid_orders(events)
+    # Only enrolments that were paid for need their values.
+    enrolled = spread(prepared.select("member_id", "camp_id", "buy_order_id", *dims), "member_id", "camp_id")
+    buyers = enrolled.join(paid.select("member_id", "camp_id"), ["member_id", "camp_id"], "left_semi")
     sold = (
-        paid_orders(events).join(schedule.select("camp_id", *SEGMENT, COHORT), "camp_id")
-        .join(enrolment_values(prepared, dims), ["member_id", "camp_id"])
+        paid.join(schedule.select("camp_id", *SEGMENT, COHORT), "camp_id")
+        .join(enrolment_values(buyers, dims), ["member_id", "camp_id"])
         .groupBy(*SEGMENT, COHORT, "day", *dims).agg(F.sum("amount").alias("amount"))
     )
     slice_ = ("school_subject", "lesson_type", "path_id", "key")
