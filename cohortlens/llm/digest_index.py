@@ -74,8 +74,9 @@ class DigestIndex:
         new = stages.cut(
             _first_of_each(rows).join(self.entries.hint("merge"), "digest", "left_anti")
             .select("digest", F.col("first.doc_id").alias("keep_id"), "first.delivery"), "new")
-        # One file for each bucket, however many tasks found the new texts.
-        new.repartition(self.buckets, "digest").sortWithinPartitions("digest").write.insertInto(self.table)
+        # A bucket is written by one task, as one file, however many tasks there are.
+        bucket = F.pmod(F.hash("digest"), F.lit(self.buckets))
+        new.repartitionById(self.buckets, bucket).sortWithinPartitions("digest").write.insertInto(self.table)
         stages.drop()
 
     def copies(self, rows: DataFrame) -> DataFrame:

@@ -43,6 +43,18 @@ def test_copies_name_the_document_that_stays(spark, tmp_path):
     assert got == expected
 
 
+def test_a_delivery_adds_one_file_to_a_bucket(spark, tmp_path, monkeypatch):
+    frame = type(spark.range(0))
+    for name in ("repartition", "repartitionById"):  # a session that deals rows to more tasks than asked for
+        monkeypatch.setattr(frame, name, lambda self, n, *keys, f=getattr(frame, name): f(self, n + 3, *keys))
+    index = DigestIndex(spark, str(tmp_path / "index"), 4)
+    for delivery in ("monday", "tuesday"):
+        docs = spark.range(200).select(F.col("id").alias("doc_id"), F.concat(F.lit(delivery), "id").alias("text"))
+        index.add(digest_index.digest_rows(docs, F.lit(delivery)))
+    assert index.entries.count() == 400
+    assert len(list((tmp_path / "index").glob("part-*"))) == 2 * 4
+
+
 def _near(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b, strict=True)) == 1
