@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ from cohortlens.stages import StageWriter, shared_dir
 
 # Snapshots that one run of the backfill covers.
 SNAPSHOTS_AT_ONCE = 4
+# Runs of the backfill that share the cluster: one plans its next step while the other computes.
+RUNS_AT_ONCE = 2
 
 
 def write_read_back(spark: SparkSession, run: AttributionRun, path: str) -> DataFrame:
@@ -38,20 +42,29 @@ def attribution_backfill(spark: SparkSession, source: DataFrame, labels: DataFra
     """Run the weekly attribution for every snapshot not yet written.
 
     Up to ``SNAPSHOTS_AT_ONCE`` snapshots, oldest first, share one staged run,
-    which writes a partition for each of them; a stop costs at most the
-    snapshots of its own run.  Beside the exported text, each reason keeps its
+    which writes a partition for each of them.  ``RUNS_AT_ONCE`` runs go on at
+    the same time; a stop costs at most their snapshots.  Beside the exported text, each reason keeps its
     ``path_id`` and ``key``, which tell reasons with equal labels apart.
     """
     days = sorted(r[0] for r in source.select(SNAPSHOT).distinct().collect())
     done = written(spark, path, SNAPSHOT)
     left = [day for day in days if day not in done]
-    stages = StageWriter(spark)
-    for together in (left[i:i + SNAPSHOTS_AT_ONCE] for i in range(0, len(left), SNAPSHOTS_AT_ONCE)):
+
+    def export(together: list[str]) -> tuple[StageWriter, DataFrame]:
+        stages = StageWriter(spark)
         run = run_of_snapshots(spark, source.where(F.col(SNAPSHOT).isin(together)), labels, paths, spec, stages)
-        text = stages.cut(export_strings(by_snapshot(run.report), keep=("path_id", "key")), "text")
-        for day in together:
-            write_partition(text.where(F.col(SNAPSHOT) == day), path, SNAPSHOT, day)
-        stages.drop()
+        return stages, stages.cut(export_strings(by_snapshot(run.report), keep=("path_id", "key")), "text")
+
+    groups = [left[i:i + SNAPSHOTS_AT_ONCE] for i in range(0, len(left), SNAPSHOTS_AT_ONCE)]
+    for i in range(0, len(groups), RUNS_AT_ONCE):
+        at_once = groups[i:i + RUNS_AT_ONCE]
+        with ThreadPoolExecutor(RUNS_AT_ONCE) as pool:
+            exports = [pool.submit(inheritable_thread_target(spark)(export), together) for together in at_once]
+        for together, export_of_run in zip(at_once, exports, strict=True):
+            stages, text = export_of_run.result()
+            for day in together:
+                write_partition(text.where(F.col(SNAPSHOT) == day), path, SNAPSHOT, day)
+            stages.drop()
     return read_partitions(spark, path, SNAPSHOT)
 
 

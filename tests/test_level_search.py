@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import threading
+from types import SimpleNamespace
+
 from pyspark.sql import functions as F
 
 from cohortlens import queries
@@ -38,3 +41,19 @@ def test_snapshots_of_a_backfill_share_runs(spark, small_dir, tmp_path, monkeypa
     newest = queries.export_strings(spark, small_dir)
     same = found.where("ftime = '20260823'").select(*newest.columns)
     assert sorted(map(str, same.collect())) == sorted(map(str, newest.collect())) != []
+
+
+def test_runs_of_a_backfill_go_on_at_the_same_time(spark, tmp_path, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def run(_, rows, *others):
+        both.wait()
+        return SimpleNamespace(report=rows)
+
+    monkeypatch.setattr(backfill, "run_of_snapshots", run)
+    monkeypatch.setattr(backfill, "by_snapshot", lambda found: found)
+    monkeypatch.setattr(backfill, "export_strings", lambda found, keep: found)
+    days = [(f"2026080{i}", i) for i in range(2 * backfill.SNAPSHOTS_AT_ONCE)]
+    source = spark.createDataFrame(days, "ftime string, reasons long")
+    found = backfill.attribution_backfill(spark, source, None, None, str(tmp_path / "backfill")).collect()
+    assert sorted((r["ftime"], r["reasons"]) for r in found) == days
