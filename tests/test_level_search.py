@@ -5,10 +5,11 @@ from __future__ import annotations
 import threading
 from types import SimpleNamespace
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from cohortlens import queries
-from cohortlens.operators import search
+from cohortlens.operators import cube, search
 from cohortlens.plans import backfill
 from cohortlens.plans.attribution import AttributionRun
 from cohortlens.sources import tables
@@ -57,3 +58,18 @@ def test_runs_of_a_backfill_go_on_at_the_same_time(spark, tmp_path, monkeypatch)
     source = spark.createDataFrame(days, "ftime string, reasons long")
     found = backfill.attribution_backfill(spark, source, None, None, str(tmp_path / "backfill")).collect()
     assert sorted((r["ftime"], r["reasons"]) for r in found) == days
+
+
+def test_the_search_takes_few_steps_however_deep_the_paths_are(spark, small_dir):
+    run = _run(spark, small_dir)
+    written, cut = [], run.stages.cut
+    run.stages.cut = lambda df, name: written.append(name) or cut(df, name)
+    assert run.reasons.agg(F.max("lvl")).first()[0] > 3
+    assert [name for name in written if name.startswith("cells_")] == ["cells_2", "cells_3", "cells_6"]
+
+
+def test_rows_merge_by_the_dims_that_the_next_paths_use(spark):
+    # Made-up rows: two that differ only in a dim that no path uses.
+    rows = spark.createDataFrame([("a", "x", 0, 1, 1), ("a", "y", 0, 1, 0), (None, "y", 0, 1, 1)], "site string, team string, path_id long, n int, t int")
+    found = cube.merged(rows, ["site", "team"], [Row(dims=["site"])]).select("site", "n", "t").collect()
+    assert sorted(map(tuple, found), key=str) == [("a", 2, 1), (None, 1, 1)]
