@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from cohortlens import stages
+from cohortlens import queries, stages
 from cohortlens.operators.history import new_and_vanished_values
+from cohortlens.sources.tables import SOURCE_COLUMNS
 
 
 def test_more_rows_make_more_tasks(spark, monkeypatch):
@@ -16,6 +17,18 @@ def test_more_rows_make_more_tasks(spark, monkeypatch):
     assert places.count() == 50
 
 
+def test_rows_of_a_snapshot_are_dealt_to_all_cores(spark, tmp_path):
+    # Made-up enrolments: ten snapshots of eight files, each with one row.
+    columns = [F.floor(F.col("id") / 8).cast("string").alias("ftime"), *[F.lit("x").alias(c) for c in SOURCE_COLUMNS[1:]]]
+    spark.range(0, 80, 1, 80).select(*columns).write.parquet(str(tmp_path / "camp_enrolments.parquet"))
+    for name, schema in {"dim_labels": "domain string, code string, label string", "attribution_paths": "path_id long"}.items():
+        spark.createDataFrame([], schema).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for snapshot in (None, "4"):
+        tasks = queries._run(spark, str(tmp_path), snapshot).rows.select("ftime", F.spark_partition_id().alias("task")).collect()
+        assert sorted(r["task"] for r in tasks) == list(range(8))
+        assert {r["ftime"] for r in tasks} == {snapshot or "9"}
+
+
 def test_new_and_vanished_keys_by_window(spark):
     cells = spark.createDataFrame(
         [("art", "exp", 2, 1, ["new"], [3, None, None]), ("art", "exp", 2, 1, ["older"], [4, None, 5]), ("art", "exp", 2, 1, ["gone"], [None, 6, 7])],
