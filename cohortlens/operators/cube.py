Count similar cells together in cell_shares so that its tasks don't spill

Symptom: cell_shares spilled 194 MB to disk on 0.1 GB of tables while it counted the keys of all paths.
Evidence: 622,145 finest cells were dealt at random to 8 tasks, sized by the cells and not by the up to 77 keys each gets; one task held 466 MB, and 13.0 million half-summed rows were shuffled for 7.4 million results.
Fix: the finest cells are written once and dealt by segment, cohort and the dims most paths use, to as many tasks as the keys to come need; a task then holds few keys and sums them almost fully before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2484 -> 1537 s, shuffle 10.71 -> 8.16 GB, spill 2.28 -> 0.00 GB, read 0.91 -> 1.01 GB, longest task 125 -> 10 s, peak JVM execution memory of a task 1317 -> 268 MB; at 6 GB of input CPU 9796 -> 6159 s, shuffle 41.77 -> 27.50 GB, spill 14.71 -> 0.33 GB, read 3.39 -> 3.72 GB, longest task 198 -> 38 s, peak JVM execution memory of a task 2819 -> 940 MB; with hot keys, at 1 GB of input CPU 2144 -> 1618 s, shuffle 10.72 -> 8.16 GB, spill 2.27 -> 0.00 GB, read 0.91 -> 1.00 GB, longest task 100 -> 10 s, peak JVM execution memory of a task 1317 -> 268 MB.

@@ -11,6 +11,7 @@ paths and for the cohort total).
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 from operator import or_
 
@@ -21,6 +22,7 @@ from cohortlens.functions.metrics import path_parent
 from cohortlens.operators.catalogue import LINKED_PATHS_SQL, ROOT_PATH_ID, catalogue_dims
 from cohortlens.operators.prepare import PREPARED_ROWS_SQL
 from cohortlens.sources.tables import COHORT, SEGMENT
+from cohortlens.stages import StageWriter, gather
 
 CELL_KEY = (*SEGMENT, COHORT, "path_id", "key")
 
@@ -125,6 +127,19 @@ def cells_below(members: DataFrame, paths: list[Row], level: int | None = None)
     return members.select(*kept, F.explode(cells).alias("cell")).select(*kept, "cell.*").where(F.col("key").isNotNull())
 
 
+def gathered_cells(fine: DataFrame, paths: DataFrame) -> DataFrame:
+    """Finest-grain cells with similar ones in one task, ready for ``path_cells``.
+
+    Similar cells share most of their keys.  A task that has them together holds
+    fewer keys at a time and sums them almost fully before the shuffle.  Each cell
+    gets a key for every path of its lesson type, so tasks are cut by these.
+    """
+    listed = paths.select("lesson_type", "dims").collect()  # configuration
+    copies = max(Counter(p["lesson_type"] for p in listed).values(), default=1)
+    most_used = Counter(d for p in listed for d in p["dims"]).most_common()
+    return gather(fine, *SEGMENT, COHORT, *[d for d, _ in most_used], copies=copies)
+
+
 def path_cells(fine: DataFrame, paths: DataFrame) -> DataFrame:
     """Cube cells of every catalogue path from finest-grain cells."""
     return keyed_cells(fine, paths).groupBy(*SEGMENT, COHORT, "path_id", "lvl", "key").agg(
@@ -137,11 +152,13 @@ def path_cube(prepared: DataFrame, paths: DataFrame, success: str = "is_transfer
     return path_cells(finest_cells(prepared, dims, success), paths)
 
 
-def cube_with_totals(prepared: DataFrame, paths: DataFrame, success: str = "is_transfer", dims=None) -> DataFrame:
+def cube_with_totals(prepared: DataFrame, paths: DataFrame, success: str = "is_transfer", dims=None,
+                     stages: StageWriter | None = None) -> DataFrame:
     """Cube cells plus the root cell of every segment and cohort."""
     dims = dims or catalogue_dims(paths)
-    fine = finest_cells(prepared, dims, success)
-    return path_cells(fine, paths).unionByName(cohort_totals_cells(fine))
+    stages = stages or StageWriter(prepared.sparkSession)
+    fine = stages.cut(finest_cells(prepared, dims, success), "fine")
+    return path_cells(gathered_cells(fine, paths), paths).unionByName(cohort_totals_cells(fine))
 
 
 def cell_shares(cells: DataFrame, links: DataFrame) -> DataFrame:

@@ -106,7 +106,8 @@ class AttributionRun:
         """Cube cells with parent shares for the cohorts the run needs."""
         rows = self.needed_rows if self.prune_cohorts else self.prepared
         # the cube feeds both sides of the parent join, so it is written once
-        cells = self.stages.cut(cube.cube_with_totals(rows, self.paths, self.success, self.dims), "cells")
+        cells = self.stages.cut(cube.cube_with_totals(rows, self.paths, self.success, self.dims, self.stages), "cells")
+        self.stages.drop("fine")
         return cube.cell_shares(cells, self.links)
 
     @cached_property

@@ -65,11 +65,23 @@ class StageWriter:
 ROWS_IN_TASK = 1_000_000
 
 
+def _tasks(rows: DataFrame, copies: int = 1) -> int:
+    return max(rows.count() * copies // ROWS_IN_TASK + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Rows with equal keys in one task, in more tasks the more rows there are.
 
     Groupings and joins by these keys, or by these and others, need no other
     shuffle, and the memory of a task does not grow with the table.
     """
-    tasks = max(rows.count() // ROWS_IN_TASK + 1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(_tasks(rows), *keys)
+
+
+def gather(rows: DataFrame, *keys: str, copies: int = 1) -> DataFrame:
+    """Rows with near keys in one task, in more tasks the more rows there are.
+
+    ``copies`` is the number of rows that the next step makes of each; tasks are
+    cut by these.  The rows are counted first, so they should be a stage's.
+    """
+    return rows.repartitionByRange(_tasks(rows, copies), *keys)
