Count similar cells together in path_cube so that its tasks don't spill

Symptom: path_cube spilled 192 MB to disk on 0.1 GB of tables.
Evidence: the counting of the keys ran in 8 tasks of up to 475 MB, whose 622,145 cells were dealt at random, so that 13.0 million half-summed rows were shuffled for 7.4 million results.
Fix: the finest cells are written once and dealt like those of cell_shares: similar ones together, in as many tasks as the keys to come need; parent_child_pairs gains by it too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1857 -> 1215 s, shuffle 4.73 -> 3.28 GB, spill 2.27 -> 0.00 GB, read 0.08 -> 0.17 GB, longest task 120 -> 7 s, peak JVM execution memory of a task 1317 -> 268 MB; at 6 GB of input CPU 8115 -> 5348 s, shuffle 22.21 -> 11.83 GB, spill 14.29 -> 0.33 GB, read 0.44 -> 0.93 GB, longest task 194 -> 43 s, peak JVM execution memory of a task 3456 -> 940 MB; with hot keys, at 1 GB of input CPU 1657 -> 1103 s, shuffle 4.73 -> 3.29 GB, spill 2.26 -> 0.00 GB, read 0.08 -> 0.17 GB, longest task 108 -> 5 s, peak JVM execution memory of a task 1317 -> 268 MB.

@@ -146,10 +146,13 @@ def path_cells(fine: DataFrame, paths: DataFrame) -> DataFrame:
         F.sum("n").alias("n"), F.sum("t").alias("t"))
 
 
-def path_cube(prepared: DataFrame, paths: DataFrame, success: str = "is_transfer", dims=None) -> DataFrame:
+def path_cube(prepared: DataFrame, paths: DataFrame, success: str = "is_transfer", dims=None,
+              stages: StageWriter | None = None) -> DataFrame:
     """Cube cells of every path (no root rows)."""
     dims = dims or catalogue_dims(paths)
-    return path_cells(finest_cells(prepared, dims, success), paths)
+    stages = stages or StageWriter(prepared.sparkSession)
+    fine = stages.cut(finest_cells(prepared, dims, success), "fine")
+    return path_cells(gathered_cells(fine, paths), paths)
 
 
 def cube_with_totals(prepared: DataFrame, paths: DataFrame, success: str = "is_transfer", dims=None,

@@ -136,7 +136,7 @@ def path_catalogue_check(spark: SparkSession, base_dir: str) -> DataFrame:
 def path_cube(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
     run = _run(spark, base_dir, snapshot)
     validate_catalogue(run.paths)
-    return cube.path_cube(run.prepared, run.paths, dims=run.dims)
+    return cube.path_cube(run.prepared, run.paths, dims=run.dims, stages=run.stages)
 
 
 def cube_null_keys(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
@@ -153,7 +153,7 @@ def cell_shares(spark: SparkSession, base_dir: str, snapshot: str | None = None)
 
 def parent_child_pairs(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
     run = _run(spark, base_dir, snapshot)
-    return cube.parent_child_pairs(cube.path_cube(run.prepared, run.paths, dims=run.dims))
+    return cube.parent_child_pairs(cube.path_cube(run.prepared, run.paths, dims=run.dims, stages=run.stages))
 
 
 # -- history --------------------------------------------------------------

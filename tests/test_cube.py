@@ -44,8 +44,9 @@ def _counted(cells) -> dict:
 @pytest.mark.parametrize("rows", [ENROLMENTS, []], ids=["odd rows", "no rows"])
 def test_cells_and_totals_of_odd_rows(spark, monkeypatch, rows):
     monkeypatch.setattr(stages, "ROWS_IN_TASK", 2)
-    cells = cube.cube_with_totals(spark.createDataFrame(rows, ROWS), _paths(spark))
-    assert _counted(cells) == _expected(rows, root=True)
+    prepared = spark.createDataFrame(rows, ROWS)
+    assert _counted(cube.cube_with_totals(prepared, _paths(spark))) == _expected(rows, root=True)
+    assert _counted(cube.path_cube(prepared, _paths(spark))) == _expected(rows, root=False)
 
 
 def test_similar_cells_are_counted_in_one_task(spark, monkeypatch):
@@ -61,6 +62,7 @@ def test_similar_cells_are_counted_in_one_task(spark, monkeypatch):
     assert held.agg(F.sum("sites")).first()[0] < 120
 
 
-def test_the_cube_gathers_its_cells(spark):
-    cells = cube.cube_with_totals(spark.createDataFrame(ENROLMENTS, ROWS), _paths(spark))
+@pytest.mark.parametrize("made", [cube.cube_with_totals, cube.path_cube])
+def test_the_cube_gathers_its_cells(spark, made):
+    cells = made(spark.createDataFrame(ENROLMENTS, ROWS), _paths(spark))
     assert "rangepartitioning(school_subject" in cells._jdf.queryExecution().executedPlan().toString()
