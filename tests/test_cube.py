@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortlens import stages
 from cohortlens.operators import cube
+from cohortlens.plans.attribution import AttributionRun
 
 ROWS = "school_subject string, lesson_type string, start_dayno string, site string, channel string, is_transfer int"
 PATHS = [(1, "exp", 1, ["site"]), (2, "exp", 2, ["site", "channel"]), (3, "exp", 2, ["site", "channel"]), (4, "train", 1, ["channel"])]
@@ -66,3 +67,19 @@ def test_similar_cells_are_counted_in_one_task(spark, monkeypatch):
 def test_the_cube_gathers_its_cells(spark, made):
     cells = made(spark.createDataFrame(ENROLMENTS, ROWS), _paths(spark))
     assert "rangepartitioning(school_subject" in cells._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("rows", [ENROLMENTS, []], ids=["odd rows", "no rows"])
+def test_newest_keys_of_odd_rows_beside_their_history(spark, monkeypatch, rows):
+    monkeypatch.setattr(stages, "ROWS_IN_TASK", 2)
+    run = AttributionRun(spark, None, None, _paths(spark), "")
+    run.prepared = spark.createDataFrame(rows, ROWS)
+    plans = []
+    monkeypatch.setattr(run.stages, "cut", lambda df, name, cut=run.stages.cut: plans.append(df) or cut(df, name))
+    found = {(r["path_id"], *r["key"]): (r["users"][:2], r["successes"][:2]) for r in run.newest.collect()}
+    assert found == ({
+        (0,): ([2, 4], [1, 3]), (1, "north"): ([1, 3], [0, 2]), (1, ""): ([1, None], [1, None]),
+        (2, "", ""): ([1, None], [1, None]), (3, "", ""): ([1, None], [1, None])} if rows else {})
+    # One key's cohorts are summed in the same task, so the cells are not dealt by cohort.
+    assert "rangepartitioning(school_subject#" in (plan := plans[-1]._jdf.queryExecution().executedPlan().toString())
+    assert "start_dayno" not in plan.split("rangepartitioning(")[1].split("\n")[0]
